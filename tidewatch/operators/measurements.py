@@ -8,7 +8,7 @@ spaces make different names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewatch.functions.noise import COVARIATE_NORMALS, normal_draw
@@ -21,10 +21,11 @@ from tidewatch.operators.spatial import OPEN_WATER_NAME
 DEFAULT_SEED = 42
 
 
-def micros(c) -> "F.Column":
+def micros(c) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp,
     independent of the session time zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(c))
+    x = F.col(c) if isinstance(c, str) else c
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), x)
 
 
 def dataset_summary(m: DataFrame) -> DataFrame:

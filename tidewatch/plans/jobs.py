@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.operators import (context, grid, incidents, measurements, replies, requests,
-                                 spatial)
+from tidewatch.operators import (approx, context, grid, incidents, measurements, ml, replies,
+                                 requests, spatial)
 from tidewatch.operators import explain
 from tidewatch.plans import build
 from tidewatch.sources.grid import grid_flatten as _grid_flatten
@@ -287,3 +287,36 @@ def resume_model_requests(spark, data_dir):
 
 def answer_report(spark, data_dir):
     return replies.answer_report(risk_context(spark, data_dir), _t(spark, data_dir, "model_replies"))
+
+
+# --- groups, sketches and models -------------------------------------------
+
+def bloom_patches(spark, data_dir):
+    from tidewatch.operators.graph import bloom_patches as patches
+    cells = grid.daily_cells(_t(spark, data_dir, "chl_tiles"))
+    return patches(cells)
+
+
+def incident_location_groups(spark, data_dir):
+    from tidewatch.operators.graph import incident_location_groups as groups
+    return groups(_inc(spark, data_dir))
+
+
+def approx_top_locations(spark, data_dir):
+    return approx.approx_top_locations(_inc(spark, data_dir))
+
+
+def approx_site_quantiles(spark, data_dir):
+    return approx.approx_site_quantiles(_m(spark, data_dir))
+
+
+def approx_daily_cells(spark, data_dir):
+    return approx.approx_daily_cells(_m(spark, data_dir))
+
+
+def bloom_label_classifier(spark, data_dir):
+    return ml.bloom_label_classifier(_m(spark, data_dir))
+
+
+def next_day_bloom_forecast(spark, data_dir):
+    return ml.next_day_bloom_forecast(_m(spark, data_dir), _t(spark, data_dir, "monitoring_sites"))
