@@ -26,7 +26,7 @@ def norm(v):
             return 0.0
         return f
     if isinstance(v, int):
-        return float(v)
+        return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -37,7 +37,7 @@ def norm(v):
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, f"{x:.4g}") if isinstance(x, float)
+    return tuple((0, "") if x is None else (1, f"{x:.6g}") if isinstance(x, float)
                  else (2, repr(x)) for x in row)
 
 
@@ -47,7 +47,8 @@ def canon(rows):
 
 
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) \
+            and not isinstance(a, bool) and not isinstance(b, bool):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
