@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timeparse import parse_report_date
+from tidewatch.sources.measurements import KEEP_SPACES
 
 INCIDENT_COLUMNS = [
     ("incident_id", "bigint"), ("locationText", "string"), ("initialDate", "string"),
@@ -36,7 +37,7 @@ def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     name and cast afterwards."""
     raw = (spark.read.option("header", True).option("encoding", "ISO-8859-1")
            .option("multiLine", True).option("escape", '"').option("inferSchema", False)
-           .csv(path))
+           .options(**KEEP_SPACES).csv(path))
     cols = []
     for name, typ in INCIDENT_COLUMNS:
         c = F.col(name) if name in raw.columns else F.lit(None).cast("string")
@@ -46,4 +47,4 @@ def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_incidents_csv(df: DataFrame, path: str) -> None:
     (df.write.mode("overwrite").option("header", True).option("encoding", "ISO-8859-1")
-     .option("escape", '"').option("quoteAll", True).csv(path))
+     .option("escape", '"').option("quoteAll", True).options(**KEEP_SPACES).csv(path))

@@ -21,6 +21,9 @@ DOUBLE_COLUMNS = [n for n, t in MEASUREMENT_COLUMNS if t == "double"]
 # The backend's name for the temperature column.
 RENAMES = {"sst": "sea_surface_temperature"}
 
+# CSV options that keep leading and trailing spaces of text fields.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 # Text the backend's CSV reader treats as a missing value.
 NA_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "NaT", "-NaN", "-nan"]
 
@@ -51,7 +54,8 @@ def read_measurements_csv(spark: SparkSession, path: str, missing_ok: bool = Fal
     Without an ``obs_seq`` column, file order is taken from the scan."""
     if missing_ok and not path_exists(spark, path):
         return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in MEASUREMENT_COLUMNS))
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .options(**KEEP_SPACES).csv(path))
     if "obs_seq" not in raw.columns:
         raw = raw.withColumn("obs_seq", F.monotonically_increasing_id())
     out = []
@@ -65,5 +69,7 @@ def read_measurements_csv(spark: SparkSession, path: str, missing_ok: bool = Fal
 
 
 def write_measurements_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a header CSV (a folder of part files)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Overwrite ``path`` with a header CSV (a folder of part files).  Text
+    is written exactly: Spark's CSV writer would otherwise trim surrounding
+    spaces, which are part of some site names."""
+    df.write.mode("overwrite").option("header", True).options(**KEEP_SPACES).csv(path)
