@@ -1,9 +1,10 @@
 """Strict, time-zone-free parsing of the date text found in the inputs.
 
-Every parser builds the timestamp from regex-extracted parts with
-``try_make_timestamp_ntz``, so an impossible date (2024-04-31, 2019-02-30)
-becomes NULL instead of rolling over, no session time zone or daylight-saving
-gap is involved, and the whole expression stays inside whole-stage codegen.
+Every parser checks the layout with one regular expression, then builds the
+timestamp from fixed-position digits with ``try_make_timestamp_ntz``, so an
+impossible date (2024-04-31, 2019-02-30) becomes NULL instead of rolling
+over, no session time zone or daylight-saving gap is involved, and the whole
+expression stays inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -23,14 +24,10 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _part(text: Column, pattern: str, idx: int) -> Column:
-    return F.regexp_extract(text, pattern, idx).cast("int")
-
-
-def _opt_part(text: Column, pattern: str, idx: int) -> Column:
-    return F.coalesce(
-        F.nullif(F.regexp_extract(text, pattern, idx), F.lit("")).cast("int"),
-        F.lit(0))
+def _num(text: Column, pos: int, length: int) -> Column:
+    """Digits at a fixed position (1-based) of text already checked by a
+    pattern; a plain substring, so only the pattern check runs a regex."""
+    return F.substring(text, pos, length).cast("int")
 
 
 def _make(y, mo, d, h=None, mi=None, s=None) -> Column:
@@ -40,16 +37,21 @@ def _make(y, mo, d, h=None, mi=None, s=None) -> Column:
         (s if s is not None else zero).cast("decimal(8,6)"))
 
 
+def _iso(t: Column) -> Column:
+    with_time = F.length(t) == 19
+    return _make(_num(t, 1, 4), _num(t, 6, 2), _num(t, 9, 2),
+                 F.when(with_time, _num(t, 12, 2)).otherwise(0),
+                 F.when(with_time, _num(t, 15, 2)).otherwise(0),
+                 F.when(with_time, _num(t, 18, 2)).otherwise(0))
+
+
 def parse_iso_timestamp(c) -> Column:
     """``YYYY-MM-DD`` (midnight) or ``YYYY-MM-DD HH:MM:SS`` naming a real
     calendar date and time; anything else, including surrounding spaces,
     gives NULL.  This is the rule for measurement timestamps and request
     bounds."""
     t = _col(c)
-    p = ISO_DATE_TIME
-    parsed = _make(_part(t, p, 1), _part(t, p, 2), _part(t, p, 3),
-                   _opt_part(t, p, 4), _opt_part(t, p, 5), _opt_part(t, p, 6))
-    return F.when(t.rlike(p), parsed)
+    return F.when(t.rlike(ISO_DATE_TIME), _iso(t))
 
 
 def parse_report_date(c) -> Column:
@@ -57,10 +59,9 @@ def parse_report_date(c) -> Column:
     ``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS``, ``DD/MM/YYYY`` or a bare year
     (January 1).  Unreal dates and any other text give NULL."""
     t = F.trim(_col(c))
-    dmy = _make(_part(t, DAY_MONTH_YEAR, 3), _part(t, DAY_MONTH_YEAR, 2),
-                _part(t, DAY_MONTH_YEAR, 1))
-    year = _make(_part(t, BARE_YEAR, 1), F.lit(1), F.lit(1))
-    return (F.when(t.rlike(ISO_DATE_TIME), parse_iso_timestamp(t))
+    dmy = _make(_num(t, 7, 4), _num(t, 4, 2), _num(t, 1, 2))
+    year = _make(_num(t, 1, 4), F.lit(1), F.lit(1))
+    return (F.when(t.rlike(ISO_DATE_TIME), _iso(t))
             .when(t.rlike(DAY_MONTH_YEAR), dmy)
             .when(t.rlike(BARE_YEAR), year))
 

@@ -34,35 +34,40 @@ def _blank(c: str) -> Column:
     return F.col(c).isNull() | (F.col(c) == "")
 
 
-def validate_requests(requests: DataFrame) -> DataFrame:
-    """Per request: missing_fields (a required field NULL or empty; blank
-    text counts as present), the parsed bounds, invalid_date (a given bound
-    that does not parse) and reversed (start after end)."""
+def validation_columns() -> dict[str, Column]:
+    """The checks of a request as column expressions over its own fields:
+    missing_fields (a required field NULL or empty; blank text counts as
+    present), the parsed bounds, invalid_date (a given bound that does not
+    parse) and reversed (start after end).  Computed in the same projection
+    as the request, never by joining the request table to itself."""
     missing = _blank("site")
     for c in REQUEST_FIELDS[1:]:
         missing = missing | _blank(c)
     start = parse_iso_timestamp("start_date")
     end = parse_iso_timestamp("end_date")
     bad = ((~_blank("start_date") & start.isNull()) | (~_blank("end_date") & end.isNull()))
-    return requests.select(
-        "request_id", missing.alias("missing_fields"), start.alias("start_ts"), end.alias("end_ts"),
-        bad.alias("invalid_date"),
-        F.coalesce(start > end, F.lit(False)).alias("reversed"))
+    return {"missing_fields": missing, "start_ts": start, "end_ts": end,
+            "invalid_date": bad, "reversed": F.coalesce(start > end, F.lit(False))}
+
+
+def validate_requests(requests: DataFrame) -> DataFrame:
+    """Per request: missing_fields, start_ts, end_ts, invalid_date, reversed."""
+    return requests.select("request_id", *[c.alias(n) for n, c in validation_columns().items()])
 
 
 def request_status(requests: DataFrame) -> DataFrame:
-    """Validation plus the request's own columns and a status of the first
-    failing check: missing_fields, invalid_date, else NULL (checked later
-    against the data)."""
-    v = validate_requests(requests)
+    """The request's columns, its checks and a status of the first failing
+    check: missing_fields, invalid_date, else NULL (checked later against
+    the data)."""
+    v = requests.withColumns(validation_columns())
     status = (F.when(F.col("missing_fields"), F.lit("missing_fields"))
               .when(F.col("invalid_date"), F.lit("invalid_date")))
-    return requests.join(v, "request_id").withColumn("pre_status", status)
+    return v.withColumn("pre_status", status)
 
 
 def request_daily_volume(requests: DataFrame) -> DataFrame:
     """Requests per day of arrival, with how many fail each check."""
-    v = requests.select("request_id", "submitted_at").join(validate_requests(requests), "request_id")
+    v = requests.select("submitted_at", *[c.alias(n) for n, c in validation_columns().items()])
     missing = F.col("missing_fields")
     invalid = F.col("invalid_date") & ~missing
     rev = F.col("reversed") & ~missing & ~F.col("invalid_date")
@@ -125,13 +130,11 @@ def request_site_resolution(requests: DataFrame, m: DataFrame) -> DataFrame:
 def answerable_requests(requests: DataFrame) -> DataFrame:
     """Requests with a site and two parseable, ordered bounds: request_id,
     site, start_ts, end_ts."""
-    v = validate_requests(requests)
+    v = validation_columns()
     ok = (~_blank("site") & ~_blank("start_date") & ~_blank("end_date")
-          & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
-          & (F.col("start_ts") <= F.col("end_ts")))
-    return (requests.select("request_id", "site", "start_date", "end_date")
-            .join(v.select("request_id", "start_ts", "end_ts"), "request_id")
-            .where(ok).select("request_id", "site", "start_ts", "end_ts"))
+          & v["start_ts"].isNotNull() & v["end_ts"].isNotNull() & ~v["reversed"])
+    return requests.where(ok).select("request_id", "site", v["start_ts"].alias("start_ts"),
+                                     v["end_ts"].alias("end_ts"))
 
 
 def request_days(reqs: DataFrame, key: str, lo: Column, hi: Column) -> DataFrame:

@@ -23,7 +23,8 @@ SITE_FIELDS = ["site_ord", "site_id", "site_name", "site_lat", "site_lon"]
 
 def site_candidates(sites: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Bucket the plane into squares at least ``radius`` wide and list, per
-    bucket, every site whose own bucket is one of its 3 x 3 neighbours.  Any
+    bucket and in ``site_ord`` order, every site whose own bucket is one of
+    its 3 x 3 neighbours.  Any
     site strictly within ``radius`` of a point is among the candidates of the
     point's bucket, so the nearest site within the radius is found exactly.
     Rows: at most nine per site."""
@@ -37,15 +38,19 @@ def site_candidates(sites: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFra
             .select(*SITE_FIELDS, (F.col("_bi") + F.col("_di")).alias("_cbi"),
                     (F.col("_bj") + F.col("_dj")).alias("_cbj"))
             .groupBy("_cbi", "_cbj")
-            .agg(F.collect_list(F.struct(*SITE_FIELDS)).alias("_cands")))
+            .agg(F.array_sort(F.collect_list(F.struct(*SITE_FIELDS))).alias("_cands")))
 
 
 def _best(cands: Column, lat: Column, lon: Column) -> Column:
-    """Least (distance, site_ord) struct over a candidate array."""
-    return F.array_min(F.transform(cands, lambda s: F.struct(
-        planar_distance(lat, lon, s["site_lat"], s["site_lon"]).alias("distance"),
-        s["site_ord"].alias("site_ord"), s["site_id"].alias("site_id"),
-        s["site_name"].alias("site_name"))))
+    """The nearest candidate of an array sorted by ``site_ord``, with its
+    distance.  Only a plain array of distances is built per row; the first
+    position holding the least distance is the nearest site with the lowest
+    ``site_ord`` (distances are compared exactly, as computed)."""
+    dists = F.transform(cands, lambda s: planar_distance(lat, lon, s["site_lat"], s["site_lon"]))
+    least = F.array_min(dists)
+    site = F.element_at(cands, F.array_position(dists, least).cast("int"))
+    return F.struct(least.alias("distance"), site["site_id"].alias("site_id"),
+                    site["site_name"].alias("site_name"))
 
 
 def assign_nearest_site(df: DataFrame, sites: DataFrame, radius: float = DEFAULT_RADIUS,
@@ -77,7 +82,7 @@ def site_array(sites: DataFrame) -> Column:
     a scalar subquery and shipped with the plan."""
     if not fits_broadcast(sites):
         raise ValueError(f"site catalog exceeds {MAX_BROADCAST_ROWS} rows")
-    return sites.agg(F.collect_list(F.struct(*SITE_FIELDS))).scalar()
+    return sites.agg(F.array_sort(F.collect_list(F.struct(*SITE_FIELDS)))).scalar()
 
 
 def nearest_site_positions(cells: DataFrame, sites: DataFrame,
