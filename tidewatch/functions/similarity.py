@@ -65,4 +65,7 @@ def gestalt_score(a, b, cutoff: float = 0.0) -> Column:
     def _udf(x: pd.Series, y: pd.Series) -> pd.Series:
         return _scores(x, y, cutoff)
 
-    return _udf(a, b)
+    # Declared non-deterministic only so the optimizer evaluates it once: a
+    # filter on the score would otherwise be pushed below the projection with
+    # a second copy of the UDF.
+    return _udf.asNondeterministic()(a, b)

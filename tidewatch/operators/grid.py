@@ -74,13 +74,19 @@ def resolve_variable(tiles: DataFrame) -> DataFrame:
                                          F.element_at(names, F.col("_r").cast("int"))).alias("variable")))
 
 
+def chlorophyll_tiles(tiles: DataFrame) -> DataFrame:
+    """Tiles of each product's own resolved chlorophyll variable.  The
+    semi-join runs on tile rows against one row per product, before any
+    tile is exploded into cells."""
+    resolved = F.broadcast(resolve_variable(tiles).where(F.col("variable").isNotNull()))
+    return tiles.join(resolved, ["product_id", "variable"], "left_semi")
+
+
 def chlorophyll_cells(tiles: DataFrame, as_of: str = DEFAULT_AS_OF, box: dict | None = None,
                       products: list[str] | None = None) -> DataFrame:
     """In-box, in-period cells with a present value, of each product's own
     resolved chlorophyll variable."""
-    resolved = F.broadcast(resolve_variable(tiles).where(F.col("variable").isNotNull()))
-    cells = subset_cells(tiles, as_of, box, products=products, keep_missing=False)
-    return cells.join(resolved, ["product_id", "variable"], "left_semi")
+    return subset_cells(chlorophyll_tiles(tiles), as_of, box, products=products, keep_missing=False)
 
 
 def source_fallback(tiles: DataFrame, products: DataFrame, as_of: str = DEFAULT_AS_OF,

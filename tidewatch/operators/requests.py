@@ -259,3 +259,18 @@ def request_incident_counts(requests: DataFrame, incidents: DataFrame, typed: Da
             .select("request_id", "matched_location", "score",
                     F.when(bounds_ok, F.coalesce("_cnt", F.lit(0))).cast("bigint")
                     .alias("incident_count")))
+
+
+MEASUREMENT_VIEW = ["timestamp", "latitude", "longitude", "chlorophyll_a", "sea_surface_temperature",
+                    "turbidity", "bloom_label", "bloom_probability"]
+
+
+def site_period_filter(m: DataFrame, site: str, start: str, end: str) -> DataFrame:
+    """Rows of one exact site name in a closed period, for a single request.
+    Bounds are parsed by the request rule; the literal filter reaches the
+    scan, and a date-only end means midnight."""
+    bounds = m.sparkSession.createDataFrame([(start, end)], "s string, e string").select(
+        parse_iso_timestamp("s").alias("s"), parse_iso_timestamp("e").alias("e"))
+    lo, hi = bounds.select("s").scalar(), bounds.select("e").scalar()
+    return (m.where((F.col("site_name") == F.lit(site)) & F.col("timestamp").between(lo, hi))
+            .select("obs_seq", *MEASUREMENT_VIEW))

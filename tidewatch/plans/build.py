@@ -46,6 +46,7 @@ def build_measurements(tiles: DataFrame, products: DataFrame, sites: DataFrame,
     """The measurement table: cells of the single most preferred product
     that has chlorophyll in box and period, each product read under its own
     resolved variable."""
-    chosen = source_fallback(tiles, products, as_of).select("product_id")
-    cells = chlorophyll_cells(tiles, as_of).join(F.broadcast(chosen), "product_id", "left_semi")
+    chosen = F.broadcast(source_fallback(tiles, products, as_of).select("product_id"))
+    # one row at most: the chosen product restricts the tiles before they explode
+    cells = chlorophyll_cells(tiles.join(chosen, "product_id", "left_semi"), as_of)
     return measurements_from_cells(cells, sites, radius, seed)
