@@ -54,8 +54,8 @@ def test_answers_stream_matches_batch(spark, data_root):
 def test_alert_stream_matches_batch(spark, data_root):
     d = os.path.join(data_root, "sf0.001")
     raw = spark.read.parquet(f"{d}/bloom_measurements.parquet")
-    log, ck = os.path.join(fresh(), "log"), os.path.join(fresh(), "ck")
-    two_rounds(spark, raw, "obs_seq", lambda s: sjobs.critical_alerts_stream(s, log, ck))
+    log, ck, alerts = os.path.join(fresh(), "log"), os.path.join(fresh(), "ck"), os.path.join(fresh(), "al")
+    two_rounds(spark, raw, "obs_seq", lambda s: sjobs.critical_alerts_stream(s, log, ck, alerts))
     got = current(spark.read.parquet(log), ["site_name", "day"]).select(
         "site_name", "day", "first_obs_seq", "critical_rows")
     from tidewatch.sources.measurements import load_measurements
@@ -65,3 +65,5 @@ def test_alert_stream_matches_batch(spark, data_root):
             .groupBy("site_name", F.to_date("timestamp").alias("day"))
             .agg(F.min("obs_seq").alias("first_obs_seq"), F.count(F.lit(1)).alias("critical_rows")))
     assert sorted(got.collect()) == sorted(want.collect())
+    raised = spark.read.parquet(alerts).select("site_name", "day")
+    assert raised.count() == raised.distinct().count() == want.count()

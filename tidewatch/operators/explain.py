@@ -116,16 +116,19 @@ def _caller(client_factory: Callable[[], object], timeout: float):
 
 
 def call_model(payloads: DataFrame, client_factory: Callable[[], object],
-               timeout: float = TIMEOUT_SECONDS) -> DataFrame:
+                timeout: float = TIMEOUT_SECONDS, concurrency: int | None = None) -> DataFrame:
     """One call per payload row; adds the raw response body and an error
-    name.  Concurrency is bounded by the number of partitions."""
+    name.  Concurrent calls equal the number of partitions; ``concurrency``
+    sets it (a round-robin repartition) to respect a rate limit."""
+    if concurrency:
+        payloads = payloads.repartition(concurrency)
     return payloads.mapInPandas(_caller(client_factory, timeout),
                                 "request_id bigint, body string, error string")
 
 
 def answer_requests(contexts: DataFrame, client_factory: Callable[[], object], model: str,
                     answers_path: str, template: str = DEFAULT_TEMPLATE,
-                    timeout: float = TIMEOUT_SECONDS) -> DataFrame:
+                    timeout: float = TIMEOUT_SECONDS, concurrency: int | None = None) -> DataFrame:
     """Answer every ok context once and report every request.
 
     Calls are made only for ok requests without a row at ``answers_path``;
@@ -137,7 +140,7 @@ def answer_requests(contexts: DataFrame, client_factory: Callable[[], object], m
     if path_exists(spark, answers_path):
         todo = prompts.join(spark.read.parquet(answers_path).select("request_id"),
                             "request_id", "left_anti")
-    results = call_model(model_request_payloads(todo, model), client_factory, timeout)
+    results = call_model(model_request_payloads(todo, model), client_factory, timeout, concurrency)
     (results.select("request_id", reply_text("body").alias("answer"),
                     F.col("error").isNotNull().alias("failed"))
      .write.mode("append").parquet(answers_path))

@@ -16,6 +16,7 @@ from tidewatch.functions.scoring import (RISK_LEVELS, bloom_label, bloom_probabi
                                          level_rank, level_table, risk_level)
 from tidewatch.functions.text import fixed
 from tidewatch.functions.timeparse import present
+from tidewatch.operators.ranking import rank_rows
 from tidewatch.operators.spatial import OPEN_WATER_NAME
 
 DEFAULT_SEED = 42
@@ -49,14 +50,14 @@ def dataset_summary(m: DataFrame) -> DataFrame:
 def site_coverage(m: DataFrame) -> DataFrame:
     """Per non-null site name: first and last measured date (YYYY-MM-DD),
     NULL when it has no parseable timestamp, and its rank in code-point
-    order.  The rank window runs over the aggregated listing only."""
+    order.  Ranking runs over the aggregated listing (see ``rank_rows``)."""
     agg = (m.where(F.col("site_name").isNotNull()).groupBy("site_name")
            .agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi")))
-    return agg.select(
+    listing = agg.select(
         F.col("site_name").alias("site"),
         F.date_format("_lo", "yyyy-MM-dd").alias("start_date"),
-        F.date_format("_hi", "yyyy-MM-dd").alias("end_date"),
-        F.row_number().over(Window.orderBy("site_name")).alias("site_rank"))
+        F.date_format("_hi", "yyyy-MM-dd").alias("end_date"))
+    return rank_rows(listing, ["site"], "site_rank")
 
 
 def risk_counts(m: DataFrame) -> DataFrame:

@@ -50,3 +50,11 @@ def build_measurements(tiles: DataFrame, products: DataFrame, sites: DataFrame,
     # one row at most: the chosen product restricts the tiles before they explode
     cells = chlorophyll_cells(tiles.join(chosen, "product_id", "left_semi"), as_of)
     return measurements_from_cells(cells, sites, radius, seed)
+
+
+def write_measurement_table(measurements: DataFrame, path: str) -> None:
+    """Replace the measurement table at ``path``.  Rows are sorted by
+    ``obs_seq`` within each output file so file order survives a reader
+    that ignores the column."""
+    from tidewatch.sources.sinks import replace_table
+    replace_table(measurements, path, sort_within=["obs_seq"])

@@ -62,13 +62,15 @@ def tile_measurements_stream(tiles: DataFrame, sites: DataFrame, output: str, ch
 
 
 def critical_alerts_stream(measurements: DataFrame, log: str, checkpoint: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           alerts: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Stateful count of critical rows per exact site name and day.
 
     The aggregation state (site, day -> first obs_seq, count) lives in the
     checkpoint; every batch writes the updated groups to its own partition
-    of the log, so the newest row per key is the current value and the
-    oldest one marks when the alert was first raised."""
+    of the log, so the newest row per key is the current value.  When
+    ``alerts`` is given, site-days seen for the first time in a batch are
+    written there as alerts, once: a replayed batch overwrites its own
+    partition and earlier batches are excluded by key."""
     rows = (measurements.where((F.col("risk_level") == "critical") & F.col("site_name").isNotNull())
             .withColumn("ts", parse_iso_timestamp("timestamp"))
             .where(F.col("ts").isNotNull()))
@@ -76,6 +78,14 @@ def critical_alerts_stream(measurements: DataFrame, log: str, checkpoint: str,
            .agg(F.min("obs_seq").alias("first_obs_seq"), F.count(F.lit(1)).alias("critical_rows")))
 
     def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if alerts is not None:
+            fresh = df
+            if path_exists(spark, log):
+                earlier = (spark.read.parquet(log).where(F.col("batch_id") < batch_id)
+                           .select("site_name", "day"))
+                fresh = df.join(earlier, ["site_name", "day"], "left_anti")
+            write_batch(fresh.withColumn("raised_in_batch", F.lit(batch_id)), alerts, batch_id)
         write_batch(df, log, batch_id)
 
     return _start(agg, batch, checkpoint, available_now, "critical_alerts", mode="update")
