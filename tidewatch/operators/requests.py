@@ -152,8 +152,9 @@ def _in_period(ts: str = "timestamp") -> Column:
 
 
 def _day_extent(df: DataFrame, ts: str) -> tuple[Column, Column]:
-    ext = df.agg(F.min(F.to_date(ts)).alias("lo"), F.max(F.to_date(ts)).alias("hi"))
-    return ext.select("lo").scalar(), ext.select("hi").scalar()
+    """First and last day of ``df`` as one scalar subquery (one scan)."""
+    ext = df.agg(F.struct(F.min(F.to_date(ts)).alias("lo"), F.max(F.to_date(ts)).alias("hi"))).scalar()
+    return ext["lo"], ext["hi"]
 
 
 def request_measurements(requests: DataFrame, m: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.operators import (approx, context, grid, incidents, measurements, ml, replies,
-                                 requests, spatial)
+from tidewatch.operators import (approx, context, grid, incidents, measurements, ml, overview,
+                                 replies, requests, spatial)
 from tidewatch.operators import explain
 from tidewatch.plans import build
 from tidewatch.sources.grid import grid_flatten as _grid_flatten
@@ -320,3 +320,18 @@ def bloom_label_classifier(spark, data_dir):
 
 def next_day_bloom_forecast(spark, data_dir):
     return ml.next_day_bloom_forecast(_m(spark, data_dir), _t(spark, data_dir, "monitoring_sites"))
+
+
+# --- dashboard views -------------------------------------------------------
+
+def request_answer_latency(spark, data_dir):
+    return overview.request_answer_latency(_req(spark, data_dir), _t(spark, data_dir, "model_replies"))
+
+
+def coast_daily_risk(spark, data_dir):
+    return overview.coast_daily_risk(_m(spark, data_dir), _t(spark, data_dir, "monitoring_sites"))
+
+
+def site_risk_overview(spark, data_dir):
+    return overview.site_risk_overview(_m(spark, data_dir), _t(spark, data_dir, "monitoring_sites"),
+                                       _inc(spark, data_dir))
