@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.session import ship_package
+
 QUANTILES = [0.5, 0.9, 0.99]
 
 
@@ -65,6 +67,7 @@ def approx_top_locations(incidents: DataFrame, support: float = 0.01,
     it by at most n / ``counters``.  Texts estimated at ``support`` of the
     non-null rows or more are reported; a text absent from every summary
     has at most n / ``counters`` rows, so no heavy text is missed."""
+    ship_package(incidents.sparkSession)
     vals = incidents.select(F.col("locationText").alias("v")).where(F.col("v").isNotNull())
     summ = vals.mapInPandas(_partition_summary(counters),
                             "v string, c bigint, floor bigint, n bigint, first boolean")

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import fixed, whole
+from tidewatch.session import checkpoint_root, ship_package
 from tidewatch.sources.sinks import path_exists
 from tidewatch.operators.replies import reply_text
 
@@ -120,6 +121,7 @@ def call_model(payloads: DataFrame, client_factory: Callable[[], object],
     """One call per payload row; adds the raw response body and an error
     name.  Concurrent calls equal the number of partitions; ``concurrency``
     sets it (a round-robin repartition) to respect a rate limit."""
+    ship_package(payloads.sparkSession)
     if concurrency:
         payloads = payloads.repartition(concurrency)
     return payloads.mapInPandas(_caller(client_factory, timeout),
@@ -135,6 +137,9 @@ def answer_requests(contexts: DataFrame, client_factory: Callable[[], object], m
     their results are appended there (one row per request), then the report
     is read back: request_id, context_status, status, prompt, answer."""
     spark = contexts.sparkSession
+    checkpoint_root(spark)
+    # contexts feed the calls, the prompts and the report: computed once
+    contexts = contexts.checkpoint()
     prompts = render_prompts(contexts, template)
     todo = prompts
     if path_exists(spark, answers_path):

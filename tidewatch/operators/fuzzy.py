@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.similarity import DEFAULT_CUTOFF, gestalt_score, length_bound
 from tidewatch.operators.catalog import fits_broadcast
+from tidewatch.session import ship_package
 
 SALT_BUCKETS = 32
 
@@ -36,6 +37,7 @@ def similar_pairs(names: DataFrame, locations: DataFrame, cutoff: float = DEFAUL
 
     ``names`` and ``locations`` hold distinct, non-null strings.  Output:
     name, location_text, score."""
+    ship_package(names.sparkSession)
     steps = F.array(*[F.lit(k) for k in (-2, -1, 0, 1, 2)])
     n = (names.select(F.col(name_col).alias("name"))
          .where(F.col("name").isNotNull())

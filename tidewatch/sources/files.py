@@ -15,6 +15,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewatch.session import ship_package
+
 TILE_SCHEMA = ("path string, product_id string, variable string, time timestamp_ntz, "
                "lat array<double>, lon array<double>, `values` array<array<double>>, "
                "seq_base bigint, error string")
@@ -61,6 +63,7 @@ def scan_grid_files(spark: SparkSession, path: str, decoder: Decoder = npz_decod
     """Tile rows decoded from every file under ``path`` matching ``glob``;
     failures appear as rows with ``error`` set.  Each file is read whole by
     one task (the ``binaryFile`` source does not split files)."""
+    ship_package(spark)
     files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
     return files.mapInPandas(_decode_partitions(decoder), TILE_SCHEMA)
