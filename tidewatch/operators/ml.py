@@ -19,7 +19,7 @@ DEFAULT_SPLIT = "2024-05-16"
 
 
 def bloom_label_classifier(m: DataFrame, split_day: str = DEFAULT_SPLIT, seed: int = 42,
-                           max_iter: int = 40, max_depth: int = 5) -> DataFrame:
+                           max_iter: int = 20, max_depth: int = 5) -> DataFrame:
     """Gradient-boosted trees predicting the bloom label from water
     covariates, position and season (never from chlorophyll or its scores).
     Trains on rows before ``split_day`` and scores every row from it on:
