@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timeparse import present
+from tidewatch.operators.catalog import maybe_broadcast
 from tidewatch.sources.grid import (BOX, CHLOROPHYLL_NAMES, DEFAULT_AS_OF, PERIOD_END_DAYS,
                                     PERIOD_START_DAYS, flatten_tiles, tile_overlaps)
 
@@ -77,8 +77,9 @@ def resolve_variable(tiles: DataFrame) -> DataFrame:
 def chlorophyll_tiles(tiles: DataFrame) -> DataFrame:
     """Tiles of each product's own resolved chlorophyll variable.  The
     semi-join runs on tile rows against one row per product, before any
-    tile is exploded into cells."""
-    resolved = F.broadcast(resolve_variable(tiles).where(F.col("variable").isNotNull()))
+    tile is exploded into cells; adaptive execution broadcasts that side
+    once its measured size is known."""
+    resolved = resolve_variable(tiles).where(F.col("variable").isNotNull())
     return tiles.join(resolved, ["product_id", "variable"], "left_semi")
 
 
@@ -95,7 +96,7 @@ def source_fallback(tiles: DataFrame, products: DataFrame, as_of: str = DEFAULT_
     product_id, priority and its number of such cells.  Zero or one row."""
     counts = (chlorophyll_cells(tiles, as_of, box).groupBy("product_id")
               .agg(F.count(F.lit(1)).alias("cell_count")))
-    listed = F.broadcast(products.select("product_id", F.col("priority").cast("int")))
+    listed = maybe_broadcast(products.select("product_id", F.col("priority").cast("int")))
     best = (counts.join(listed, "product_id")
             .agg(F.min(F.struct("priority", "product_id", "cell_count")).alias("_b")))
     return best.where(F.col("_b").isNotNull()).select("_b.product_id", "_b.priority", "_b.cell_count")
@@ -174,9 +175,9 @@ def monthly_daily_agreement(tiles: DataFrame, products: DataFrame,
     same position and calendar month.  The daily side is pre-aggregated to
     one row per position and month before the join, so the join input is
     bounded by positions x months rather than by days."""
-    monthly_ids = products.where(F.col("cadence") == "P1M").select("product_id")
+    monthly_ids = maybe_broadcast(products.where(F.col("cadence") == "P1M").select("product_id"))
     cells = subset_cells(tiles, as_of, keep_missing=False)
-    monthly = (cells.join(F.broadcast(monthly_ids), "product_id", "left_semi")
+    monthly = (cells.join(monthly_ids, "product_id", "left_semi")
                .select("product_id", "time", "latitude", "longitude",
                        F.col("chl").alias("monthly_chl"),
                        F.trunc(F.to_date("time"), "month").alias("_month")))

@@ -24,13 +24,33 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for large clusters (hundreds of executors, tens of terabytes): start
+# with many shuffle partitions and let adaptive execution coalesce them to
+# about 256 MB each; read Parquet in splits of the same size; split skewed
+# join partitions above 512 MB; broadcast only sides measured under 64 MB.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.python.worker.reuse": "true",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tidewatch",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library's defaults applied."""
+                  conf: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create (or reuse) a session with the library's defaults applied;
+    ``cluster`` adds the large-cluster sizing of ``CLUSTER_CONF``."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
+    base = {**DEFAULT_CONF, **(CLUSTER_CONF if cluster else {})}
+    for key, value in {**base, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ship_package(spark)
