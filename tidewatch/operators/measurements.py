@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.noise import COVARIATE_NORMALS, normal_draw
 from tidewatch.functions.scoring import (RISK_LEVELS, bloom_label, bloom_probability,
-                                         level_rank, level_table, risk_level)
+                                         level_table, risk_level)
 from tidewatch.functions.text import fixed
 from tidewatch.functions.timeparse import present
 from tidewatch.operators.ranking import rank_rows
@@ -241,7 +241,3 @@ def fill_covariates(m: DataFrame, seed: int = DEFAULT_SEED, key: str = "obs_seq"
     for f in flags[1:]:
         flag = flag | f
     return m.withColumns({**filled, "covariates_synthetic": flag})
-
-
-def add_level_rank(df: DataFrame, col: str = "risk_level") -> DataFrame:
-    return df.withColumn("level_ord", level_rank(col))

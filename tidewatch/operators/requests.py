@@ -189,13 +189,11 @@ def latest_readings(requests: DataFrame, m: DataFrame, order_by: str = "obs_seq"
     """Per request with matches: the matching row last in file order
     (``order_by="obs_seq"``) or newest (``order_by="timestamp"``, ties to the
     later row).  Rows are first reduced to one per site and timestamp."""
-    row = F.struct(*READING)
-    if order_by == "obs_seq":
-        per = _per_timestamp(m, [F.max_by(row, F.col("obs_seq")).alias("_r")])
-        order = F.col("_r.obs_seq")
-    else:
-        per = _per_timestamp(m, [F.max_by(row, F.col("obs_seq")).alias("_r")])
-        order = F.struct(F.col("_r.timestamp"), F.col("_r.obs_seq"))
+    if order_by not in ("obs_seq", "timestamp"):
+        raise ValueError("order_by must be 'obs_seq' or 'timestamp'")
+    per = _per_timestamp(m, [F.max_by(F.struct(*READING), F.col("obs_seq")).alias("_r")])
+    order = (F.col("_r.obs_seq") if order_by == "obs_seq"
+             else F.struct(F.col("_r.timestamp"), F.col("_r.obs_seq")))
     return (_join_requests(per, requests).groupBy("request_id")
             .agg(F.max_by(F.col("_r"), order).alias("_r")).select("request_id", "_r.*"))
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.operators import (approx, context, grid, incidents, measurements, ml, overview,
-                                 replies, requests, spatial)
+from tidewatch.operators import (approx, context, graph, grid, incidents, measurements, ml,
+                                 overview, replies, requests, spatial)
 from tidewatch.operators import explain
 from tidewatch.plans import build
 from tidewatch.sources.grid import grid_flatten as _grid_flatten
@@ -292,14 +292,11 @@ def answer_report(spark, data_dir):
 # --- groups, sketches and models -------------------------------------------
 
 def bloom_patches(spark, data_dir):
-    from tidewatch.operators.graph import bloom_patches as patches
-    cells = grid.daily_cells(_t(spark, data_dir, "chl_tiles"))
-    return patches(cells)
+    return graph.bloom_patches(grid.daily_cells(_t(spark, data_dir, "chl_tiles")))
 
 
 def incident_location_groups(spark, data_dir):
-    from tidewatch.operators.graph import incident_location_groups as groups
-    return groups(_inc(spark, data_dir))
+    return graph.incident_location_groups(_inc(spark, data_dir))
 
 
 def approx_top_locations(spark, data_dir):

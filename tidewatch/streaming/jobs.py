@@ -12,7 +12,6 @@ from tidewatch.functions.timeparse import parse_iso_timestamp
 from tidewatch.operators.context import risk_context
 from tidewatch.operators.replies import reply_text
 from tidewatch.plans.build import measurements_from_cells
-from tidewatch.sources.grid import flatten_tiles
 from tidewatch.sources.sinks import path_exists
 from tidewatch.streaming.keyed import write_batch
 
