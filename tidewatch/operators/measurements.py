@@ -174,7 +174,7 @@ def site_coverage_gaps(m: DataFrame) -> DataFrame:
 
 
 def late_measurement_rows(m: DataFrame, lag_hours: float = 24.0,
-                          block_rows: int = 1 << 20) -> DataFrame:
+                          block_rows: int = 1 << 18) -> DataFrame:
     """Rows whose time is more than ``lag_hours`` before the greatest time of
     any earlier row in file order, with that lag in hours.
 
