@@ -76,3 +76,19 @@ def test_noise_is_repeatable_under_repartitioning(spark):
     sd = math.sqrt(sum((v - mean) ** 2 for v in vals) / (len(vals) - 1))
     assert abs(mean - 14.0) < 0.15 * 2.0
     assert abs(sd - 2.0) < 0.2
+
+
+def test_covariate_draws_moments_and_independence(spark):
+    from tidewatch.functions.noise import COVARIATE_NORMALS, covariate_draws
+    df = spark.range(20000).withColumnRenamed("id", "obs_seq")
+    draws = covariate_draws(42, "obs_seq")
+    cols = [c.alias(n) for n, c in draws.items()]
+    a = df.select("obs_seq", *cols)
+    b = df.repartition(5).select("obs_seq", *cols)
+    assert sorted(a.collect()) == sorted(b.collect())
+    stats = a.agg(*[F.avg(n).alias(f"m_{n}") for n in draws], *[F.stddev(n).alias(f"s_{n}") for n in draws],
+                  F.corr("sst", "turbidity").alias("c12"), F.corr("sst", "salinity").alias("c13")).first()
+    for name, (mean, sd) in COVARIATE_NORMALS.items():
+        assert abs(stats[f"m_{name}"] - mean) < 0.15 * sd
+        assert abs(stats[f"s_{name}"] - sd) < 0.1 * sd
+    assert abs(stats["c12"]) < 0.03 and abs(stats["c13"]) < 0.03

@@ -1,7 +1,7 @@
 """Repeatable normal draws keyed by row, independent of partitioning.
 
-Each value comes from Box-Muller over two uniforms read from the md5 of
-``seed:column:k:key``; the same seed, column and key always give the same
+Values come from Box-Muller over uniforms read from an md5 digest of the
+seed and the row key; the same seed, column and key always give the same
 draw, on any cluster layout and on every retry of a task.
 """
 
@@ -33,3 +33,27 @@ def normal_draw(seed: int, column: str, key, mean: float, sd: float) -> Column:
     u2 = _uniform(seed, column, 2, k)
     z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
     return F.round(F.lit(mean) + F.lit(sd) * z, 6)
+
+
+def _digest_uniform(digest: Column, k: int) -> Column:
+    h = F.conv(F.substring(digest, 8 * k + 1, 8), 16, 10).cast("double")
+    return (h + F.lit(0.5)) / F.lit(float(2 ** 32))
+
+
+def covariate_draws(seed: int, key) -> dict[str, Column]:
+    """One draw per covariate of ``COVARIATE_NORMALS`` for the row ``key``.
+
+    A single md5 of ``seed:key`` gives four 32-bit uniforms; Box-Muller turns
+    each pair into two independent standard normals (cosine and sine), so
+    three covariates cost one digest per row instead of one per uniform.
+    Draws are rounded to 6 places."""
+    k = F.col(key) if isinstance(key, str) else key
+    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), k.cast("string")))
+    u = [_digest_uniform(digest, i) for i in range(4)]
+    r1 = F.sqrt(F.lit(-2.0) * F.log(u[0]))
+    r2 = F.sqrt(F.lit(-2.0) * F.log(u[2]))
+    t1 = F.lit(2.0 * math.pi) * u[1]
+    t2 = F.lit(2.0 * math.pi) * u[3]
+    z = [r1 * F.cos(t1), r1 * F.sin(t1), r2 * F.cos(t2), r2 * F.sin(t2)]
+    return {name: F.round(F.lit(mean) + F.lit(sd) * z[i], 6)
+            for i, (name, (mean, sd)) in enumerate(COVARIATE_NORMALS.items())}

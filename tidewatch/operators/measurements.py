@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.functions.noise import COVARIATE_NORMALS, normal_draw
+from tidewatch.functions.noise import covariate_draws
 from tidewatch.functions.scoring import (RISK_LEVELS, bloom_label, bloom_probability,
                                          level_table, risk_level)
 from tidewatch.functions.text import fixed
@@ -231,11 +231,11 @@ def fill_covariates(m: DataFrame, seed: int = DEFAULT_SEED, key: str = "obs_seq"
     (seed, column, key) and flag rows holding any synthetic value.
     ``columns`` maps a covariate's normal name to its column in ``m``."""
     columns = columns or {"sst": "sst", "turbidity": "turbidity", "salinity": "salinity"}
+    draws = covariate_draws(seed, key)
     filled, flags = {}, []
     for name, colname in columns.items():
-        mean, sd = COVARIATE_NORMALS[name]
         c = F.col(colname)
-        filled[colname] = F.when(present(c), c).otherwise(normal_draw(seed, name, key, mean, sd))
+        filled[colname] = F.when(present(c), c).otherwise(draws[name])
         flags.append(~present(c))
     flag = flags[0]
     for f in flags[1:]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.functions.noise import COVARIATE_NORMALS, normal_draw
+from tidewatch.functions.noise import covariate_draws
 from tidewatch.functions.scoring import score
 from tidewatch.operators.grid import chlorophyll_cells, source_fallback
 from tidewatch.operators.spatial import DEFAULT_RADIUS, assign_nearest_site
@@ -35,8 +35,7 @@ def measurements_from_cells(cells: DataFrame, sites: DataFrame, radius: float =
     rows = cells.select("obs_seq", F.col("time").cast("timestamp_ntz").alias("timestamp"),
                         "latitude", "longitude", F.col("chl").alias("chlorophyll_a"))
     rows = score(assign_nearest_site(rows, sites, radius))
-    noise = {name: normal_draw(seed, name, "obs_seq", mean, sd)
-             for name, (mean, sd) in COVARIATE_NORMALS.items()}
+    noise = covariate_draws(seed, "obs_seq")
     return rows.withColumns({"data_source": F.lit(data_source), **noise}).select(*OUTPUT_COLUMNS)
 
 

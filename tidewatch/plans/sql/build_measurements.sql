@@ -39,7 +39,7 @@ chosen AS (
 SELECT obs_seq, "timestamp", latitude, longitude, chlorophyll_a, site_id, site_name, bloom_probability,
        CASE WHEN bloom_probability > 0e0 AND bloom_probability <= 0.3e0 THEN 'low' WHEN bloom_probability > 0.3e0 AND bloom_probability <= 0.6e0 THEN 'medium' WHEN bloom_probability > 0.6e0 AND bloom_probability <= 0.8e0 THEN 'high' WHEN bloom_probability > 0.8e0 AND bloom_probability <= 1e0 THEN 'critical' END AS risk_level, CAST(chlorophyll_a > 10e0 AS INTEGER) AS bloom_label,
        'copernicus_satellite' AS data_source,
-       round(14e0 + 2e0 * sqrt(-2e0 * ln(((CAST('0x' || substr(md5('42:sst:1:' || CAST(obs_seq AS VARCHAR)), 1, 8) AS BIGINT) + 0.5e0) / 4294967296e0))) * cos(2e0 * pi() * ((CAST('0x' || substr(md5('42:sst:2:' || CAST(obs_seq AS VARCHAR)), 1, 8) AS BIGINT) + 0.5e0) / 4294967296e0)), 6) AS sst,
-       round(3e0 + 1e0 * sqrt(-2e0 * ln(((CAST('0x' || substr(md5('42:turbidity:1:' || CAST(obs_seq AS VARCHAR)), 1, 8) AS BIGINT) + 0.5e0) / 4294967296e0))) * cos(2e0 * pi() * ((CAST('0x' || substr(md5('42:turbidity:2:' || CAST(obs_seq AS VARCHAR)), 1, 8) AS BIGINT) + 0.5e0) / 4294967296e0)), 6) AS turbidity,
-       round(34e0 + 1e0 * sqrt(-2e0 * ln(((CAST('0x' || substr(md5('42:salinity:1:' || CAST(obs_seq AS VARCHAR)), 1, 8) AS BIGINT) + 0.5e0) / 4294967296e0))) * cos(2e0 * pi() * ((CAST('0x' || substr(md5('42:salinity:2:' || CAST(obs_seq AS VARCHAR)), 1, 8) AS BIGINT) + 0.5e0) / 4294967296e0)), 6) AS salinity
+       round(14e0 + 2e0 * sqrt(-2e0 * ln(((CAST('0x' || substr(md5('42:' || CAST(obs_seq AS VARCHAR)), 1, 8) AS BIGINT) + 0.5e0) / 4294967296e0))) * cos(2e0 * pi() * ((CAST('0x' || substr(md5('42:' || CAST(obs_seq AS VARCHAR)), 9, 8) AS BIGINT) + 0.5e0) / 4294967296e0)), 6) AS sst,
+       round(3e0 + 1e0 * sqrt(-2e0 * ln(((CAST('0x' || substr(md5('42:' || CAST(obs_seq AS VARCHAR)), 1, 8) AS BIGINT) + 0.5e0) / 4294967296e0))) * sin(2e0 * pi() * ((CAST('0x' || substr(md5('42:' || CAST(obs_seq AS VARCHAR)), 9, 8) AS BIGINT) + 0.5e0) / 4294967296e0)), 6) AS turbidity,
+       round(34e0 + 1e0 * sqrt(-2e0 * ln(((CAST('0x' || substr(md5('42:' || CAST(obs_seq AS VARCHAR)), 17, 8) AS BIGINT) + 0.5e0) / 4294967296e0))) * cos(2e0 * pi() * ((CAST('0x' || substr(md5('42:' || CAST(obs_seq AS VARCHAR)), 25, 8) AS BIGINT) + 0.5e0) / 4294967296e0)), 6) AS salinity
 FROM scored
