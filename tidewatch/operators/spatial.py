@@ -20,6 +20,10 @@ OPEN_WATER_NAME = "Open Water"
 
 SITE_FIELDS = ["site_ord", "site_id", "site_name", "site_lat", "site_lon"]
 
+# Square size (degrees, a power of two) for the exact nearest-site search of
+# ``nearest_site_positions``: small squares keep few candidates per square.
+NEAREST_BUCKET = 0.25
+
 
 def site_candidates(sites: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Bucket the plane into squares at least ``radius`` wide and list, per
@@ -85,18 +89,56 @@ def site_array(sites: DataFrame) -> Column:
     return sites.agg(F.array_sort(F.collect_list(F.struct(*SITE_FIELDS)))).scalar()
 
 
+def _bucket_candidates(buckets: DataFrame, sites: DataFrame, width: float) -> DataFrame:
+    """Per square bucket, the sites that can be nearest to some point in it.
+
+    With ``D`` the least, over all sites, of a site's farthest distance to the
+    square, any point's nearest site lies within ``D`` of it, so only sites
+    whose closest distance to the square is at most ``D`` can win.  The test
+    keeps a small margin, which only ever adds candidates; the exact choice is
+    made per point afterwards.  Work is buckets x sites, independent of the
+    number of points."""
+    lo_i, lo_j = F.col("_bi") * F.lit(width), F.col("_bj") * F.lit(width)
+    hi_i, hi_j = lo_i + F.lit(width), lo_j + F.lit(width)
+
+    def far(s):
+        dlat = F.greatest(F.abs(s["site_lat"] - lo_i), F.abs(s["site_lat"] - hi_i))
+        dlon = F.greatest(F.abs(s["site_lon"] - lo_j), F.abs(s["site_lon"] - hi_j))
+        return F.sqrt(dlat * dlat + dlon * dlon)
+
+    def near(s):
+        dlat = F.greatest(lo_i - s["site_lat"], F.lit(0.0), s["site_lat"] - hi_i)
+        dlon = F.greatest(lo_j - s["site_lon"], F.lit(0.0), s["site_lon"] - hi_j)
+        return F.sqrt(dlat * dlat + dlon * dlon)
+
+    every = F.col("_sites")
+    bound = F.array_min(F.transform(every, far)) + F.lit(1e-9)
+    # the one-element transform binds the bound once per bucket; written as
+    # a separate column, the optimizer would inline it into the filter and
+    # recompute it for every site
+    cands = F.transform(F.array(bound), lambda b: F.filter(every, lambda s: near(s) <= b))[0]
+    return (buckets.withColumn("_sites", site_array(sites))
+            .select("_bi", "_bj", cands.alias("_cands")))
+
+
 def nearest_site_positions(cells: DataFrame, sites: DataFrame,
                            radius: float = DEFAULT_RADIUS) -> DataFrame:
     """One row per distinct (latitude, longitude) with the nearest catalog
     site and the least distance to any site, active or not.
 
     Positions are de-duplicated first (partial aggregation before the
-    shuffle); their number is set by the grid geometry, not by time, so each
-    is compared with the whole catalog once."""
-    pos = cells.select("latitude", "longitude").distinct().withColumn("_sites", site_array(sites))
-    best = _best(F.col("_sites"), F.col("latitude"), F.col("longitude"))
-    near = best["distance"] < F.lit(radius)
-    return pos.withColumn("_best", best).select(
+    shuffle); their number is set by the grid geometry, not by time.  Each
+    position is then compared only with the candidates of its bucket (see
+    ``_bucket_candidates``), which are exact for the nearest site and its
+    distance."""
+    w = NEAREST_BUCKET
+    pos = (cells.select("latitude", "longitude").distinct()
+           .withColumns({"_bi": bucket_of(F.col("latitude"), w), "_bj": bucket_of(F.col("longitude"), w)}))
+    cands = _bucket_candidates(pos.select("_bi", "_bj").distinct()
+                               .where(F.col("_bi").isNotNull() & F.col("_bj").isNotNull()), sites, w)
+    best = _best(F.col("_cands"), F.col("latitude"), F.col("longitude"))
+    near = F.coalesce(best["distance"] < F.lit(radius), F.lit(False))
+    return pos.join(cands, ["_bi", "_bj"], "left").withColumn("_best", best).select(
         "latitude", "longitude",
         F.when(near, F.col("_best.site_id")).otherwise(F.lit(OPEN_WATER_ID)).alias("site_id"),
         F.when(near, F.col("_best.site_name")).otherwise(F.lit(OPEN_WATER_NAME)).alias("site_name"),
