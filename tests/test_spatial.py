@@ -45,3 +45,22 @@ def test_positions_and_overlaps(spark):
     want = {(a[1], b[1]) for a in SITES for b in SITES
             if a[0] < b[0] and math.dist(a[3:], b[3:]) < 1.0}
     assert pairs == want
+
+
+def test_positions_exact_over_wide_grid(spark):
+    import random
+    rng = random.Random(7)
+    sites = [(i + 1, f"S{i + 1:03d}", f"N{i + 1}", round(rng.uniform(51, 55.5), 2), round(rng.uniform(-11, -5.5), 2))
+             for i in range(60)]
+    sites.append((61, "S061", "N61", sites[3][3], sites[3][4]))  # shares a position with S004
+    sdf = spark.createDataFrame(sites, "site_ord int, site_id string, site_name string, "
+                                       "site_lat double, site_lon double")
+    pts = [(40.0 + i * 0.37, -20.0 + j * 0.41) for i in range(70) for j in range(60)]
+    pts += [(s[3] + 0.25, s[4]) for s in sites[:10]] + [(s[3], s[4] - 0.5) for s in sites[10:20]]
+    cells = spark.createDataFrame(pts, "latitude double, longitude double")
+    got = {(r[0], r[1]): (r[2], r[4]) for r in nearest_site_positions(cells, sdf).collect()}
+    assert len(got) == len(set(pts))
+    for p in set(pts):
+        sid, d = brute(p[0], p[1], sites)
+        assert got[p][0] == sid, p
+        assert math.isclose(got[p][1], d, rel_tol=0, abs_tol=1e-12), p
