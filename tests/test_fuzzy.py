@@ -80,8 +80,9 @@ def parse_report(t):
     return None
 
 
-def test_request_incident_counts_brute_force(spark, data_root):
-    d = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_request_incident_counts_brute_force(spark, data_root, folder):
+    d = os.path.join(data_root, folder)
     inc = table(d, "hab_incidents")
     locs = sorted({r["locationText"] for r in inc if r["locationText"] is not None})
     got = {r[0]: (r[1], r[2], r[3]) for r in jobs.request_incident_counts(spark, d).collect()}
