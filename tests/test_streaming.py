@@ -67,3 +67,16 @@ def test_alert_stream_matches_batch(spark, data_root):
     assert sorted(got.collect()) == sorted(want.collect())
     raised = spark.read.parquet(alerts).select("site_name", "day")
     assert raised.count() == raised.distinct().count() == want.count()
+
+
+def test_alert_stream_with_bounded_state(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    raw = spark.read.parquet(f"{d}/bloom_measurements.parquet")
+    a_log, a_ck = os.path.join(fresh(), "log"), os.path.join(fresh(), "ck")
+    b_log, b_ck = os.path.join(fresh(), "log"), os.path.join(fresh(), "ck")
+    two_rounds(spark, raw, "obs_seq", lambda s: sjobs.critical_alerts_stream(s, a_log, a_ck))
+    two_rounds(spark, raw, "obs_seq", lambda s: sjobs.critical_alerts_stream(s, b_log, b_ck, state_days=400))
+    keys = ["site_name", "day"]
+    a = current(spark.read.parquet(a_log), keys).select(*keys, "first_obs_seq", "critical_rows")
+    b = current(spark.read.parquet(b_log), keys).select(*keys, "first_obs_seq", "critical_rows")
+    assert sorted(a.collect()) == sorted(b.collect())

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.timeparse import parse_iso_timestamp
 from tidewatch.operators.context import risk_context
+from tidewatch.operators.measurements import micros
 from tidewatch.operators.replies import reply_text
 from tidewatch.plans.build import measurements_from_cells
 from tidewatch.sources.sinks import path_exists
@@ -61,7 +62,8 @@ def tile_measurements_stream(tiles: DataFrame, sites: DataFrame, output: str, ch
 
 
 def critical_alerts_stream(measurements: DataFrame, log: str, checkpoint: str,
-                           alerts: str | None = None, available_now: bool = True) -> StreamingQuery:
+                           alerts: str | None = None, available_now: bool = True,
+                           state_days: int | None = None) -> StreamingQuery:
     """Stateful count of critical rows per exact site name and day.
 
     The aggregation state (site, day -> first obs_seq, count) lives in the
@@ -69,12 +71,30 @@ def critical_alerts_stream(measurements: DataFrame, log: str, checkpoint: str,
     of the log, so the newest row per key is the current value.  When
     ``alerts`` is given, site-days seen for the first time in a batch are
     written there as alerts, once: a replayed batch overwrites its own
-    partition and earlier batches are excluded by key."""
+    partition and earlier batches are excluded by key.
+
+    By default no watermark is set, so rows appended long after their day
+    still count and state holds one entry per site and day.  ``state_days``
+    bounds the state with a watermark instead: site-days older than that
+    behind the newest timestamp seen are finalised and later rows for them
+    are ignored."""
     rows = (measurements.where((F.col("risk_level") == "critical") & F.col("site_name").isNotNull())
             .withColumn("ts", parse_iso_timestamp("timestamp"))
             .where(F.col("ts").isNotNull()))
-    agg = (rows.groupBy("site_name", F.to_date("ts").alias("day"))
-           .agg(F.min("obs_seq").alias("first_obs_seq"), F.count(F.lit(1)).alias("critical_rows")))
+    stats = [F.min("obs_seq").alias("first_obs_seq"), F.count(F.lit(1)).alias("critical_rows")]
+    if state_days is None:
+        agg = rows.groupBy("site_name", F.to_date("ts").alias("day")).agg(*stats)
+    else:
+        # event time as an instant whose UTC wall clock is the zoneless time,
+        # so day windows and dates do not depend on the session time zone
+        day_us = F.lit(86_400_000_000)
+        agg = (rows.withColumn("_et", F.timestamp_micros(micros("ts")))
+               .withWatermark("_et", f"{state_days} days")
+               .groupBy("site_name", F.window("_et", "1 day").alias("_w")).agg(*stats)
+               .select("site_name",
+                       F.date_from_unix_date(F.floor(F.unix_micros(F.col("_w.start")) / day_us)
+                                             .cast("int")).alias("day"),
+                       "first_obs_seq", "critical_rows"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
