@@ -51,9 +51,15 @@ def build_measurements(tiles: DataFrame, products: DataFrame, sites: DataFrame,
     return measurements_from_cells(cells, sites, radius, seed)
 
 
-def write_measurement_table(measurements: DataFrame, path: str) -> None:
+def write_measurement_table(measurements: DataFrame, path: str, by_day: bool = False) -> None:
     """Replace the measurement table at ``path``.  Rows are sorted by
     ``obs_seq`` within each output file so file order survives a reader
-    that ignores the column."""
+    that ignores the column.  ``by_day`` partitions the files by calendar
+    day (a ``day`` column), so period filters and joins on the day prune
+    whole partitions."""
     from tidewatch.sources.sinks import replace_table
-    replace_table(measurements, path, sort_within=["obs_seq"])
+    if by_day:
+        replace_table(measurements.withColumn("day", F.to_date("timestamp")), path,
+                      sort_within=["obs_seq"], partition_by=["day"])
+    else:
+        replace_table(measurements, path, sort_within=["obs_seq"])

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewatch.sources.sinks import path_exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -20,14 +19,16 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def read_log(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    if not path_exists(spark, path):
-        return None
-    return spark.read.parquet(path)
-
-
 def current(log: DataFrame, keys: list[str], order: list[str] | None = None) -> DataFrame:
     """Newest row per key (greatest batch id, then ``order``)."""
     order_cols = [F.col("batch_id").desc()] + [F.col(c).desc() for c in (order or [])]
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
+
+
+def compact(spark: SparkSession, log: str, keys: list[str], target: str,
+            order: list[str] | None = None) -> DataFrame:
+    """Materialise the current table (newest row per key) at ``target``,
+    replacing what was there, and return it as read back."""
+    current(spark.read.parquet(log), keys, order).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
