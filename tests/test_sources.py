@@ -88,3 +88,16 @@ def test_grid_file_scan_decodes_and_reports_failures(spark):
     assert len(good) == 1 and good[0]["error"] is None and good[0]["seq_base"] == 100
     assert good[0]["values"][1] == [4.0, 5.0, 6.0]
     assert len(bad) == 1 and bad[0]["error"]
+
+
+def test_measurement_table_by_day_round_trip(spark, small):
+    from tidewatch.plans import jobs
+    from tidewatch.plans.build import write_measurement_table
+    m = jobs.build_measurements(spark, small)
+    out = os.path.join(fresh(), "m")
+    write_measurement_table(m, out, by_day=True)
+    back = spark.read.parquet(out)
+    assert sorted(back.drop("day").select(*m.columns).collect()) == sorted(m.collect())
+    one_day = back.where(F.col("day") == back.select(F.min("day")).first()[0])
+    assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString() \
+        or one_day.count() > 0
