@@ -185,19 +185,31 @@ READING = ["obs_seq", "timestamp", "chlorophyll_a", "sea_surface_temperature", "
            "bloom_probability"]
 
 
-def latest_readings(requests: DataFrame, m: DataFrame, order_by: str = "obs_seq") -> DataFrame:
-    """Per request with matches: the matching row last in file order
-    (``order_by="obs_seq"``) or newest (``order_by="timestamp"``, ties to the
-    later row).  Rows are first reduced to one per site and timestamp."""
+def readings_per_timestamp(m: DataFrame) -> DataFrame:
+    """The measurement rows reduced to the one last in file order per exact
+    site name and timestamp (map-side partial aggregation absorbs hot
+    sites).  Every latest or newest reading of a request is one of these."""
+    return _per_timestamp(m, [F.max_by(F.struct(*READING), F.col("obs_seq")).alias("_r")])
+
+
+def latest_readings_from(requests: DataFrame, per_ts: DataFrame,
+                         order_by: str = "obs_seq") -> DataFrame:
+    """``latest_readings`` over a precomputed ``readings_per_timestamp``."""
     if order_by not in ("obs_seq", "timestamp"):
         raise ValueError("order_by must be 'obs_seq' or 'timestamp'")
-    per = _per_timestamp(m, [F.max_by(F.struct(*READING), F.col("obs_seq")).alias("_r")])
     order = (F.col("_r.obs_seq") if order_by == "obs_seq"
              else F.struct(F.col("_r.timestamp"), F.col("_r.obs_seq")))
-    return (_join_requests(per, requests).groupBy("request_id")
+    return (_join_requests(per_ts, requests).groupBy("request_id")
             .agg(F.max_by(F.col("_r"), order).alias("_r")).select("request_id", "_r.*"))
 
 
+def latest_readings(requests: DataFrame, m: DataFrame, order_by: str = "obs_seq") -> DataFrame:
+    """Per request with matches: the matching row last in file order
+    (``order_by="obs_seq"``) or newest (``order_by="timestamp"``, ties to the
+    later row).  Rows are first reduced to one per site and timestamp."""
+    return latest_readings_from(requests, readings_per_timestamp(m), order_by)
+
+
 def request_newest_reading(requests: DataFrame, m: DataFrame) -> DataFrame:
     return latest_readings(requests, m, order_by="timestamp")
 
@@ -229,23 +241,25 @@ def site_period_averages(requests: DataFrame, m: DataFrame) -> DataFrame:
         F.when(F.col("_lvl").isNotNull(), F.element_at(names, F.col("_lvl"))).alias("worst_level"))
 
 
-def request_incident_counts(requests: DataFrame, incidents: DataFrame, typed: DataFrame,
-                            cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
-    """Per request: the best fuzzy location for its site (over all incidents,
-    any date), its score and the incidents filed under exactly that text in
-    the period.  The count is NULL when a bound is missing or unparseable,
-    0 when nothing matches."""
+def incident_points(typed: DataFrame) -> DataFrame:
+    """Dated incidents reduced to one row per exact location text and
+    timestamp, with their number of reports."""
+    return (typed.where(F.col("location_text").isNotNull() & F.col("initial_date").isNotNull())
+            .groupBy("location_text", "initial_date").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumns({"_key": F.col("location_text"), "_day": F.to_date("initial_date")}))
+
+
+def request_incident_counts_from(requests: DataFrame, locations: DataFrame, points: DataFrame,
+                                 cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """``request_incident_counts`` over precomputed ``location_texts`` and
+    ``incident_points``."""
     sites = (requests.select(F.col("site").alias("name"))
              .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct())
-    best = best_matches(sites, location_texts(incidents), cutoff)
+    best = best_matches(sites, locations, cutoff)
     start = parse_iso_timestamp("start_date")
     end = parse_iso_timestamp("end_date")
     base = (requests.select("request_id", "site", start.alias("start_ts"), end.alias("end_ts"))
             .join(best, F.col("site") == F.col("name"), "left").drop("name"))
-    # dated incidents reduced to one row per location and timestamp
-    points = (typed.where(F.col("location_text").isNotNull() & F.col("initial_date").isNotNull())
-              .groupBy("location_text", "initial_date").agg(F.count(F.lit(1)).alias("_n"))
-              .withColumns({"_key": F.col("location_text"), "_day": F.to_date("initial_date")}))
     lo, hi = _day_extent(points, "initial_date")
     probes = request_days(base.where(F.col("matched_location").isNotNull()
                                      & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
@@ -260,6 +274,16 @@ def request_incident_counts(requests: DataFrame, incidents: DataFrame, typed: Da
                     .alias("incident_count")))
 
 
+def request_incident_counts(requests: DataFrame, incidents: DataFrame, typed: DataFrame,
+                            cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Per request: the best fuzzy location for its site (over all incidents,
+    any date), its score and the incidents filed under exactly that text in
+    the period.  The count is NULL when a bound is missing or unparseable,
+    0 when nothing matches."""
+    return request_incident_counts_from(requests, location_texts(incidents),
+                                        incident_points(typed), cutoff)
+
+
 MEASUREMENT_VIEW = ["timestamp", "latitude", "longitude", "chlorophyll_a", "sea_surface_temperature",
                     "turbidity", "bloom_label", "bloom_probability"]
 

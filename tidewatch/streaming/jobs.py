@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.timeparse import parse_iso_timestamp
-from tidewatch.operators.context import risk_context
+from tidewatch.operators.context import prepare_context_inputs, risk_context_from
 from tidewatch.operators.measurements import micros
 from tidewatch.operators.replies import reply_text
 from tidewatch.plans.build import measurements_from_cells
+from tidewatch.session import checkpoint_root
 from tidewatch.sources.sinks import path_exists
 from tidewatch.streaming.keyed import write_batch
 
@@ -113,11 +114,19 @@ def critical_alerts_stream(measurements: DataFrame, log: str, checkpoint: str,
 def request_contexts_stream(requests: DataFrame, m: DataFrame, incidents: DataFrame,
                             typed: DataFrame, log: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    """Risk context for each arriving request against the static tables;
-    each batch writes its contexts once to its own log partition."""
+    """Risk context for each arriving request; each batch writes its
+    contexts once to its own log partition.
+
+    The static side (readings per site and timestamp, location texts,
+    incident points) is reduced once when the stream starts and
+    checkpointed to the shared folder, so a micro-batch costs work in
+    proportion to its requests, not a scan of the full tables.  Restart the
+    stream to pick up a rewritten measurement file."""
+    checkpoint_root(requests.sparkSession)
+    inputs = prepare_context_inputs(m, incidents, typed).checkpoint()
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        write_batch(risk_context(df, m, incidents, typed), log, batch_id)
+        write_batch(risk_context_from(df, inputs), log, batch_id)
 
     return _start(requests, batch, checkpoint, available_now, "request_contexts")
 
