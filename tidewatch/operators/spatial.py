@@ -28,10 +28,9 @@ NEAREST_BUCKET = 0.25
 def site_candidates(sites: DataFrame, radius: float = DEFAULT_RADIUS) -> DataFrame:
     """Bucket the plane into squares at least ``radius`` wide and list, per
     bucket and in ``site_ord`` order, every site whose own bucket is one of
-    its 3 x 3 neighbours.  Any
-    site strictly within ``radius`` of a point is among the candidates of the
-    point's bucket, so the nearest site within the radius is found exactly.
-    Rows: at most nine per site."""
+    its 3 x 3 neighbours.  Any site strictly within ``radius`` of a point is
+    among the candidates of the point's bucket, so the nearest site within
+    the radius is found exactly.  Rows: at most nine per site."""
     w = bucket_width(radius)
     offsets = F.array(*[F.lit(k) for k in (-1, 0, 1)])
     return (sites.select(*SITE_FIELDS,
