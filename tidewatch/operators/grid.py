@@ -37,11 +37,13 @@ def _in_box(box: dict) -> Column:
 
 def subset_cells(tiles: DataFrame, as_of: str = DEFAULT_AS_OF, box: dict | None = None,
                  variables: list[str] | None = None, products: list[str] | None = None,
-                 keep_missing: bool = True) -> DataFrame:
+                 keep_missing: bool = True, dedup: bool = True) -> DataFrame:
     """Cells of the given chlorophyll variables inside the box and period.
 
     Columns: obs_seq, product_id, variable, time, latitude, longitude, chl
-    (NULL where the cell holds NULL or NaN unless ``keep_missing`` is off)."""
+    (NULL where the cell holds NULL or NaN unless ``keep_missing`` is off).
+    ``dedup=False`` skips merging re-delivered tiles, for callers that only
+    test whether a cell exists."""
     box = box or BOX
     start, end = trailing_period(as_of)
     t = tiles.where(F.col("variable").isin(variables or CHLOROPHYLL_NAMES)
@@ -49,7 +51,7 @@ def subset_cells(tiles: DataFrame, as_of: str = DEFAULT_AS_OF, box: dict | None
                     & tile_overlaps(box["lat_min"], box["lat_max"], box["lon_min"], box["lon_max"]))
     if products is not None:
         t = t.where(F.col("product_id").isin(products))
-    cells = flatten_tiles(t).where(_in_box(box))
+    cells = flatten_tiles(t, dedup=dedup).where(_in_box(box))
     if not keep_missing:
         cells = cells.where(F.col("value").isNotNull())
     return cells.select("obs_seq", "product_id", "variable",
@@ -84,10 +86,23 @@ def chlorophyll_tiles(tiles: DataFrame) -> DataFrame:
 
 
 def chlorophyll_cells(tiles: DataFrame, as_of: str = DEFAULT_AS_OF, box: dict | None = None,
-                      products: list[str] | None = None) -> DataFrame:
+                      products: list[str] | None = None, dedup: bool = True) -> DataFrame:
     """In-box, in-period cells with a present value, of each product's own
     resolved chlorophyll variable."""
-    return subset_cells(chlorophyll_tiles(tiles), as_of, box, products=products, keep_missing=False)
+    return subset_cells(chlorophyll_tiles(tiles), as_of, box, products=products,
+                        keep_missing=False, dedup=dedup)
+
+
+def preferred_product(tiles: DataFrame, products: DataFrame, as_of: str = DEFAULT_AS_OF,
+                      box: dict | None = None) -> DataFrame:
+    """The single most preferred listed product with at least one kept
+    chlorophyll cell (zero or one row: product_id).  Existence does not
+    depend on re-deliveries, so tiles are not de-duplicated here and their
+    content is never shuffled; only distinct product ids are."""
+    present = chlorophyll_cells(tiles, as_of, box, dedup=False).select("product_id").distinct()
+    listed = maybe_broadcast(products.select("product_id", F.col("priority").cast("int")))
+    best = present.join(listed, "product_id").agg(F.min(F.struct("priority", "product_id")).alias("_b"))
+    return best.where(F.col("_b").isNotNull()).select(F.col("_b.product_id").alias("product_id"))
 
 
 def source_fallback(tiles: DataFrame, products: DataFrame, as_of: str = DEFAULT_AS_OF,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.noise import covariate_draws
 from tidewatch.functions.scoring import score
-from tidewatch.operators.grid import chlorophyll_cells, source_fallback
+from tidewatch.operators.grid import chlorophyll_cells, preferred_product
 from tidewatch.operators.spatial import DEFAULT_RADIUS, assign_nearest_site
 from tidewatch.sources.grid import CHLOROPHYLL_NAMES, DEFAULT_AS_OF, flatten_tiles
 
@@ -45,8 +45,9 @@ def build_measurements(tiles: DataFrame, products: DataFrame, sites: DataFrame,
     """The measurement table: cells of the single most preferred product
     that has chlorophyll in box and period, each product read under its own
     resolved variable."""
-    chosen = F.broadcast(source_fallback(tiles, products, as_of).select("product_id"))
-    # one row at most: the chosen product restricts the tiles before they explode
+    # at most one row; it restricts the tiles before they are de-duplicated
+    # and exploded, so only the chosen product's tile content is shuffled
+    chosen = F.broadcast(preferred_product(tiles, products, as_of))
     cells = chlorophyll_cells(tiles.join(chosen, "product_id", "left_semi"), as_of)
     return measurements_from_cells(cells, sites, radius, seed)
 
