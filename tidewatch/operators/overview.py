@@ -66,3 +66,26 @@ def site_risk_overview(m: DataFrame, sites: DataFrame, incidents: DataFrame,
                     F.coalesce("episodes", F.lit(0)).cast("bigint").alias("episodes"),
                     "longest_episode_days", "latest_level", "matched_location",
                     F.coalesce("incident_count", F.lit(0)).cast("bigint").alias("incident_count")))
+
+
+def critical_to_report_lag(m: DataFrame, sites: DataFrame, incidents: DataFrame, typed: DataFrame,
+                           cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Per catalog site with critical measurements and a matched incident
+    location: the first day with a critical row under its exact name, the
+    first dated incident filed under the matched text on or after that day,
+    and the days in between (NULL when no later report exists).  Shows
+    whether reports follow what the satellite flagged."""
+    first_critical = (m.where((F.col("risk_level") == "critical") & F.col("timestamp").isNotNull())
+                      .groupBy("site_name").agg(F.to_date(F.min("timestamp")).alias("first_critical_day")))
+    match = (fuzzy_location_match(sites, incidents, cutoff)
+             .where(F.col("matched_location").isNotNull()).select("site_name", "matched_location"))
+    base = sites.select("site_name").join(first_critical, "site_name").join(match, "site_name")
+    # one row per catalog site at most: small by construction
+    reports = typed.where(F.col("initial_date").isNotNull()).select(
+        F.col("location_text").alias("matched_location"), F.to_date("initial_date").alias("_d"))
+    later = (reports.join(F.broadcast(base), "matched_location")
+             .where(F.col("_d") >= F.col("first_critical_day"))
+             .groupBy("site_name").agg(F.min("_d").alias("next_report_day")))
+    return (base.join(later, "site_name", "left")
+            .select("site_name", "matched_location", "first_critical_day", "next_report_day",
+                    F.datediff("next_report_day", "first_critical_day").alias("lag_days")))

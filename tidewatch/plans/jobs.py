@@ -332,3 +332,8 @@ def coast_daily_risk(spark, data_dir):
 def site_risk_overview(spark, data_dir):
     return overview.site_risk_overview(_m(spark, data_dir), _t(spark, data_dir, "monitoring_sites"),
                                        _inc(spark, data_dir))
+
+
+def critical_to_report_lag(spark, data_dir):
+    return overview.critical_to_report_lag(_m(spark, data_dir), _t(spark, data_dir, "monitoring_sites"),
+                                           _inc(spark, data_dir), _typed(spark, data_dir))
