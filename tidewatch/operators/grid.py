@@ -135,7 +135,7 @@ def product_daily_coverage(tiles: DataFrame, as_of: str = DEFAULT_AS_OF) -> Data
     cells = subset_cells(tiles, as_of)
     return (cells.groupBy("product_id", "time")
             .agg(F.count(F.lit(1)).alias("cells"), F.count("chl").alias("valid_cells"))
-            .withColumn("valid_fraction", F.col("valid_cells") / F.col("cells")))
+            .withColumn("valid_fraction", F.try_divide(F.col("valid_cells"), F.col("cells"))))
 
 
 def tile_deliveries(tiles: DataFrame, late_hours: int = 72) -> DataFrame:

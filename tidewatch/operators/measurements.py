@@ -77,7 +77,7 @@ def risk_distribution(m: DataFrame) -> DataFrame:
     c = risk_counts(m)
     return c.select(
         "risk_level", "n",
-        (F.lit(100.0) * F.col("n") / F.col("_total")).alias("share_pct"),
+        F.try_divide(F.lit(100.0) * F.col("n"), F.col("_total")).alias("share_pct"),
         F.row_number().over(Window.orderBy(F.desc("n"), "level_ord")).alias("level_rank"))
 
 

@@ -58,8 +58,8 @@ def site_day_history(m: DataFrame) -> DataFrame:
     return d.select(
         "site_name", "day",
         (F.col("bloom_rows") > 0).cast("double").alias("bloom_today"),
-        (F.sum("bloom_rows").over(w3) / F.sum("n").over(w3)).alias("bloom_share_3d"),
-        (F.sum("bloom_rows").over(w7) / F.sum("n").over(w7)).alias("bloom_share_7d"),
+        F.try_divide(F.sum("bloom_rows").over(w3), F.sum("n").over(w3)).alias("bloom_share_3d"),
+        F.try_divide(F.sum("bloom_rows").over(w7), F.sum("n").over(w7)).alias("bloom_share_7d"),
         F.coalesce(F.col("chl_mean"), F.lit(0.0)).alias("chl_mean"),
         F.coalesce(F.col("chl_max"), F.lit(0.0)).alias("chl_max"),
         F.dayofyear("day").cast("double").alias("day_of_year"),

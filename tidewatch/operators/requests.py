@@ -234,10 +234,10 @@ def site_period_averages(requests: DataFrame, m: DataFrame) -> DataFrame:
     names = F.array(*[F.lit(x) for x in RISK_LEVELS])
     return g.select(
         "request_id", "n",
-        *[(F.col(f"_s_{k}") / F.col(f"_c_{k}")).alias(out) for k, out in
+        *[F.try_divide(F.col(f"_s_{k}"), F.col(f"_c_{k}")).alias(out) for k, out in
           [("chl", "chl_mean"), ("sst", "sst_mean"), ("turb", "turbidity_mean"),
            ("prob", "probability_mean")]],
-        (F.col("_lab") / F.col("_labn")).alias("label_share"),
+        F.try_divide(F.col("_lab"), F.col("_labn")).alias("label_share"),
         F.when(F.col("_lvl").isNotNull(), F.element_at(names, F.col("_lvl"))).alias("worst_level"))
 
 
