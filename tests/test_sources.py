@@ -101,3 +101,19 @@ def test_measurement_table_by_day_round_trip(spark, small):
     one_day = back.where(F.col("day") == back.select(F.min("day")).first()[0])
     assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString() \
         or one_day.count() > 0
+
+
+def test_csv_without_position_numbers_rows_in_file_order(spark):
+    # made-up rows spread over three files of different sizes
+    folder = fresh()
+    rows, k = [], 0
+    for f, n in (("a.csv", 5), ("b.csv", 40), ("c.csv", 12)):
+        with open(os.path.join(folder, f), "w") as out:
+            out.write("timestamp,site_name,chlorophyll_a\n")
+            for _ in range(n):
+                out.write(f"2024-03-01 00:00:00,Site {k},{k}.5\n")
+                rows.append(k)
+                k += 1
+    df = read_measurements_csv(spark, folder)
+    got = sorted((r["obs_seq"], r["site_name"]) for r in df.collect())
+    assert got == [(i, f"Site {i}") for i in rows]

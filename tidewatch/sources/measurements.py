@@ -57,17 +57,33 @@ def read_measurements_csv(spark: SparkSession, path: str, missing_ok: bool = Fal
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .options(**KEEP_SPACES).csv(path))
     if "obs_seq" not in raw.columns:
-        raw = raw.withColumn("obs_seq", F.monotonically_increasing_id())
+        raw = with_file_order(raw)
     out = []
     for name, typ in MEASUREMENT_COLUMNS:
         if name not in raw.columns:
             out.append(F.lit(None).cast("string" if name == "timestamp" else typ).alias(name))
             continue
+        if dict(raw.dtypes)[name] != "string":
+            out.append(F.col(name).cast(typ).alias(name))
+            continue
         c = F.when(~F.col(name).isin(NA_TOKENS), F.col(name))
         out.append((c if name == "timestamp" else c.try_cast(typ)).alias(name))
     return raw.select(*out)
 
 
+def with_file_order(raw: DataFrame, name: str = "obs_seq") -> DataFrame:
+    """Number rows in file order, 0-based.  Splits are packed into tasks by
+    size, not by position, so the order is taken from each row's file path,
+    the start of its split and its position within the task (captured at the
+    scan), then turned into consecutive numbers by a distributed rank."""
+    from tidewatch.operators.ranking import rank_rows
+    keyed = raw.select("*", F.col("_metadata.file_path").alias("_fp"),
+                       F.col("_metadata.file_block_start").alias("_fb"),
+                       F.monotonically_increasing_id().alias("_mi"))
+    ranked = rank_rows(keyed, ["_fp", "_fb", "_mi"], "_rank")
+    return ranked.withColumn(name, (F.col("_rank") - 1).cast("bigint")).drop("_fp", "_fb", "_mi", "_rank")
+
+
 def write_measurements_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with a header CSV (a folder of part files).  Text
     is written exactly: Spark's CSV writer would otherwise trim surrounding
