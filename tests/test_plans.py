@@ -34,3 +34,9 @@ def test_tile_filters_reach_the_scan(spark, small):
     assert "GreaterThanOrEqual(time," in pushed and "LessThanOrEqual(time," in pushed
     schema = [line for line in plan.split("\n") if line.startswith("ReadSchema")][0]
     assert "tile_id" not in schema and "ingested_at" not in schema
+
+
+def test_request_join_is_on_name_and_day(spark, small):
+    plan = formatted(spark, jobs.request_measurements(spark, small))
+    joins = [line for line in plan.split("\n") if line.startswith("Left keys")]
+    assert any("_key" in line and "_day" in line for line in joins), joins
