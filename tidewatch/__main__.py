@@ -43,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--master", default=None)
     args = ap.parse_args(argv)
     if args.cmd == "list":
-        print("\n".join(job_names()))
+        for name in job_names():
+            doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
+            print(f"{name:28s} {doc}")
         return 0
     spark = build_session(args.master)
     df = getattr(jobs, args.job)(spark, args.data)
