@@ -58,3 +58,14 @@ def test_answer_requests_once(spark):
     again = {r[0]: r for r in answer_requests(contexts(spark), Exploding, "m1", path).collect()}
     assert again == out
     assert spark.read.parquet(path).groupBy("request_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_credentials_stay_out_of_columns(spark, monkeypatch):
+    from tidewatch.operators.explain import MessagesClient
+    # made-up key, only for this test
+    monkeypatch.setenv("TIDEWATCH_TEST_KEY", "made-up-secret-123")
+    client = MessagesClient("http://localhost:9/unused", "TIDEWATCH_TEST_KEY")
+    assert client.headers["x-api-key"] == "made-up-secret-123"
+    bodies = model_request_payloads(render_prompts(contexts(spark)), "m1").collect()
+    assert bodies and all("made-up-secret-123" not in r["payload"] for r in bodies)
+    assert all("x-api-key" not in r["payload"] for r in bodies)
