@@ -147,6 +147,17 @@ def request_days(reqs: DataFrame, key: str, lo: Column, hi: Column) -> DataFrame
             .withColumnRenamed(key, "_key"))
 
 
+def spread(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` when its input has fewer splits than
+    the session's parallelism (a small or unsplittable file), so the fan-out
+    join that follows runs on every core; inputs with enough splits are left
+    as they are and add no shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, *keys)
+    return df
+
+
 def _in_period(ts: str = "timestamp") -> Column:
     return F.col(ts).between(F.col("start_ts"), F.col("end_ts"))
 
@@ -163,7 +174,8 @@ def request_measurements(requests: DataFrame, m: DataFrame) -> DataFrame:
     rows = m.where(F.col("site_name").isNotNull() & F.col("timestamp").isNotNull())
     lo, hi = _day_extent(rows, "timestamp")
     reqs = request_days(answerable_requests(requests), "site", lo, hi)
-    keyed = rows.withColumns({"_key": F.col("site_name"), "_day": F.to_date("timestamp")})
+    keyed = spread(rows.withColumns({"_key": F.col("site_name"), "_day": F.to_date("timestamp")}),
+                   ["_key", "_day"])
     j = keyed.join(reqs, ["_key", "_day"]).where(_in_period())
     return j.select("request_id", "obs_seq", "timestamp", "latitude", "longitude", "chlorophyll_a",
                     "sea_surface_temperature", "turbidity", "bloom_label", "bloom_probability")
