@@ -1,7 +1,7 @@
 """Run a named job over a data folder and write its result.
 
     python -m tidewatch list
-    python -m tidewatch run JOB --data DIR --out PATH [--format parquet|json|csv]
+    python -m tidewatch run JOB --data DIR --out PATH [--format parquet|json|csv] [--cluster]
 
 Parquet output replaces the table at PATH (the measurement table keeps
 obs_seq so file order survives); ``json`` writes JSON Lines with NULL
@@ -41,13 +41,15 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", required=True, help="output folder")
     run.add_argument("--format", choices=["parquet", "json", "csv"], default=None)
     run.add_argument("--master", default=None)
+    run.add_argument("--cluster", action="store_true",
+                     help="apply the large-cluster sizing profile (see tidewatch.session.CLUSTER_CONF)")
     args = ap.parse_args(argv)
     if args.cmd == "list":
         for name in job_names():
             doc = (getattr(jobs, name).__doc__ or "").strip().split("\n")[0]
             print(f"{name:28s} {doc}")
         return 0
-    spark = build_session(args.master)
+    spark = build_session(args.master, cluster=args.cluster)
     df = getattr(jobs, args.job)(spark, args.data)
     fmt = args.format or ("json" if args.job in JSON_JOBS else "parquet")
     if fmt == "json":
