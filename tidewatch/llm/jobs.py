@@ -3,10 +3,13 @@ its production parameters."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import mixing, quality_rules
+from tidewatch.llm import decontaminate, mixing, quality_rules, token_files
+from tidewatch.session import scratch_path
 from tidewatch.sources.tables import read_table
 
 #: Sources weigh 5, 2 and 1 in turn; the mix holds half as many words again as all sources.
@@ -24,3 +27,29 @@ def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Words that the mix takes from every document."""
     return mixing.mix_report(read_table(spark, sf_dir, "documents"), MIX_WEIGHTS, MIX_SHARE)
+
+
+def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Words and items of the benchmark found in every document."""
+    found = decontaminate.find_items(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def tokenizer_spec(name: str = "word_bpe_49k.json") -> str:
+    """The content of a tokenizer file in the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Place, number and checksum of every document's token ids, read back
+    from the files that hold the whole corpus."""
+    return tokens_of(spark, read_table(spark, sf_dir, "documents"))
+
+
+def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """As ``token_ids``, for any documents."""
+    folder = scratch_path(spark, "tokens")
+    return token_files.read_token_files(token_files.write_token_files(docs, folder, tokenizer_spec(), end_id=1), folder)
