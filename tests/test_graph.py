@@ -1,11 +1,13 @@
 """Connected-component jobs against union-find over brute-force edges."""
 
 import os
+import random
 from difflib import SequenceMatcher
 
 import duckdb
 
 from tests.compare import duck_rows
+from tidewatch.operators.graph import connected_components
 from tidewatch.plans import jobs
 from tidewatch.plans.reference import reference_sql
 
@@ -25,6 +27,21 @@ def components(nodes, edges):
     return {n: find(n) for n in nodes}
 
 
+def test_long_chain_with_low_ids_at_both_ends(spark):
+    order = [*range(0, 2000, 2), *range(1999, 0, -2)]
+    edges = spark.createDataFrame(list(zip(order, order[1:])), "src long, dst long")
+    got = connected_components(spark.range(2001), edges)
+    assert {r["label"] for r in got.where("id < 2000").collect()} == {0}
+    assert got.where("id = 2000").first()["label"] == 2000
+
+
+def test_random_graphs(spark):
+    rng = random.Random(5)
+    edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(230)]
+    got = connected_components(spark.range(400), spark.createDataFrame(edges, "src long, dst long"))
+    assert {r["id"]: r["label"] for r in got.collect()} == components(range(400), edges)
+
+
 def test_bloom_patches(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     sql = reference_sql()["grid_subset"]

@@ -1,13 +1,13 @@
 """Connected components over an edge table, and the two grouping jobs that
 use them (bloom patches on the grid, spelling groups of locations).
 
-Components are found by min-label propagation with pointer jumping: every
-node repeatedly takes the least label among itself and its neighbours, then
-the label of that label.  Each round is two joins and an aggregation on the
-node key; the loop stops when no label changes, after a number of rounds
-that grows with the logarithm of the component diameter rather than with
-the data.  Lineage is cut every few rounds with a checkpoint in the shared
-checkpoint folder, so a lost executor recomputes at most a few rounds.
+Components are found by turning every component into a star.  Two steps take
+turns: each node links its larger neighbours to the least node it knows, then
+each node links its smaller neighbours and itself to the least of them.  Whole
+trees are hooked together at once, so long chains shrink quickly whatever
+their numbering, and the loop ends only when no edge changes.  Each step is an
+aggregation and a join on the node; its result is written to the shared
+checkpoint folder, so a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
@@ -17,38 +17,49 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.geo import bucket_of, bucket_width
 from tidewatch.operators.fuzzy import similar_pairs
-from tidewatch.session import checkpoint_root
+from tidewatch.session import stored
 
-CHECKPOINT_EVERY = 3
-MAX_ROUNDS = 200
+
+def _least(edges: DataFrame) -> DataFrame:
+    """Every edge with ``least``, the least neighbour of its ``src``."""
+    return edges.join(edges.groupBy("src").agg(F.min("dst").alias("least")), "src")
+
+
+def _to_larger(edges: DataFrame) -> DataFrame:
+    """Edges (src > dst): each node links its larger neighbours to the least
+    node among itself and all its neighbours."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return (_least(both).where(F.col("dst") > F.col("src"))
+            .select(F.col("dst").alias("src"), F.least("src", "least").alias("dst")).distinct())
+
+
+def _to_smaller(edges: DataFrame) -> DataFrame:
+    """Edges (src > dst): each node links its smaller neighbours and itself to
+    the least of them."""
+    found = _least(edges)
+    return (found.where(F.col("dst") != F.col("least")).select(F.col("dst").alias("src"), F.col("least").alias("dst"))
+            .unionByName(found.select("src", F.col("least").alias("dst"))).distinct())
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """Undirected ``edges(src, dst)`` to ``(id, label)`` for every node that is
+    not itself the least of its component; ``label`` is that least node."""
+    edges = edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct()
+    edges, before = stored(edges, "edges"), None
+    while True:
+        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
+            return edges.select(F.col("src").alias("id"), F.col("dst").alias("label"))
+        before = state
+        edges = stored(_to_smaller(_to_larger(edges)), "edges")
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)`` and undirected ``edges(src, dst)`` to ``(id, label)``,
     where label is the least id of the node's component."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .where(F.col("src") != F.col("dst")).distinct())
-    both = both.checkpoint()
-    labels = nodes.select("id", F.col("id").alias("label")).distinct().checkpoint()
-    for round_no in range(1, MAX_ROUNDS + 1):
-        via = (both.join(labels.withColumnRenamed("id", "dst"), "dst")
-               .groupBy(F.col("src").alias("id")).agg(F.min("label").alias("nbr")))
-        step = (labels.join(via, "id", "left")
-                .select("id", F.least("label", F.coalesce("nbr", "label")).alias("label")))
-        parent = step.select(F.col("id").alias("label"), F.col("label").alias("grand"))
-        jumped = (step.join(parent, "label", "left")
-                  .select("id", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        jumped = jumped.checkpoint() if round_no % CHECKPOINT_EVERY == 0 else jumped.cache()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "id")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels.unpersist()
-        labels = jumped
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+    return (nodes.select("id").distinct().join(component_stars(edges), "id", "left")
+            .select("id", F.coalesce("label", "id").alias("label")))
 
 
 def bloom_patches(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
@@ -56,8 +67,8 @@ def bloom_patches(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05
     adjacent when within ``reach`` degrees in both latitude and longitude
     (diagonals included).  Candidate neighbours come from an equi-join on
     (time, bucket) with buckets at least ``reach`` wide, never all pairs."""
-    hot = cells.where(F.col("chl") > F.lit(threshold)).select(
-        "obs_seq", "time", "latitude", "longitude", "chl")
+    hot = stored(cells.where(F.col("chl") > F.lit(threshold)).select(
+        "obs_seq", "time", "latitude", "longitude", "chl"), "hot-cells")
     w = bucket_width(reach)
     offs = F.array(*[F.lit(k) for k in (-1, 0, 1)])
     a = hot.select(F.col("obs_seq").alias("src"), "time", F.col("latitude").alias("la"),
