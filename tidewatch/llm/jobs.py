@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import decontaminate, mixing, quality_rules, token_files
+from tidewatch.llm import decontaminate, mixing, near_duplicates, quality_rules, token_files
 from tidewatch.session import scratch_path
 from tidewatch.sources.tables import read_table
 
@@ -53,3 +53,8 @@ def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """As ``token_ids``, for any documents."""
     folder = scratch_path(spark, "tokens")
     return token_files.read_token_files(token_files.write_token_files(docs, folder, tokenizer_spec(), end_id=1), folder)
+
+
+def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The component of near-duplicate documents that every document is in."""
+    return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))

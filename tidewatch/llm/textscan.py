@@ -17,6 +17,10 @@ _SHIFT = np.uint64(32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
+#: Words hashed in one step, which bounds the memory it takes.
+HASHED_AT_ONCE = 1 << 18
+
+
 def byte_table(excluded: bytes) -> np.ndarray:
     """Flags of the bytes that belong to words: all but ``excluded``.  Bytes
     of non-ASCII characters are always part of a word."""
@@ -78,16 +82,18 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
-    if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
-    lengths = ends - starts
-    powers = np.full(int(lengths.max()), _BASE, dtype=np.uint64)
-    powers[0] = 1
-    powers = np.cumprod(powers, dtype=np.uint64)
-    before = np.cumsum(lengths) - lengths
-    place = np.arange(int(lengths.sum())) - np.repeat(before, lengths)
-    letters = data[place + np.repeat(starts, lengths)]
-    return mix(np.add.reduceat(_BYTE_VALUES[letters] * powers[place], before) + lengths.astype(np.uint64))
+    hashes = np.empty(len(starts), dtype=np.uint64)
+    for k in range(0, len(starts), HASHED_AT_ONCE):
+        begin, lengths = starts[k:k + HASHED_AT_ONCE], (ends - starts)[k:k + HASHED_AT_ONCE]
+        powers = np.full(int(lengths.max()), _BASE, dtype=np.uint64)
+        powers[0] = 1
+        powers = np.cumprod(powers, dtype=np.uint64)
+        before = np.cumsum(lengths) - lengths
+        place = np.arange(int(lengths.sum())) - np.repeat(before, lengths)
+        letters = data[place + np.repeat(begin, lengths)]
+        total = np.add.reduceat(_BYTE_VALUES[letters] * powers[place], before)
+        hashes[k:k + HASHED_AT_ONCE] = mix(total + lengths.astype(np.uint64))
+    return hashes
 
 
 def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
