@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import decontaminate, mixing, near_duplicates, quality_rules, token_files
+from tidewatch.llm import compression_score, decontaminate, mixing, near_duplicates, quality_rules, token_files
 from tidewatch.session import scratch_path
 from tidewatch.sources.tables import read_table
 
@@ -58,3 +58,13 @@ def tokens_of(spark: SparkSession, docs: DataFrame) -> DataFrame:
 def duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The component of near-duplicate documents that every document is in."""
     return near_duplicates.near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document as the labels would mark it.  A fifth of the
+    documents, by a checksum of the key, is never learned from."""
+    docs, labels = read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = compression_score.fit_on_table(docs, labels, ~held_out)
+    return compression_score.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
