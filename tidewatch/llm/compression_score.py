@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 
 #: Labelled texts of each kind that the model is fitted on, at most.
 SAMPLE = 1500
-#: Bytes of a dictionary, and of it from one text.
-DICTIONARY_BYTES, FROM_ONE_TEXT = 110_000, 500
+#: Bytes of a dictionary.
+DICTIONARY_BYTES = 60_000
 #: Texts are compressed in pieces of so many bytes, or a long text would
 #: outweigh the dictionary.
 PIECE = 2048
@@ -47,13 +47,13 @@ class Model:
                    for d in self._dictionaries()]
         result = np.zeros(len(texts))
         for k, text in enumerate(texts):
-            raw = (text or "").encode("utf-8", "surrogatepass")
-            good, bad = (sum(len(p.compress(raw[i:i + PIECE])) for i in range(0, len(raw), PIECE)) for p in packers)
+            pieces = _pieces(text)
+            good, bad = (sum(len(p.compress(piece)) for piece in pieces) for p in packers)
             result[k] = (bad - good) / max(1, bad + good)
         return result
 
     def _dictionaries(self) -> list[zstandard.ZstdCompressionDict]:
-        made = [zstandard.ZstdCompressionDict(d, dict_type=zstandard.DICT_TYPE_RAWCONTENT) for d in (self.good, self.bad)]
+        made = [zstandard.ZstdCompressionDict(d) for d in (self.good, self.bad)]
         for d in made:
             d.precompute_compress(level=3)
         return made
@@ -62,14 +62,19 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * self.difference(texts) + self.offset, -30, 30)))
 
 
+def _pieces(text: str | None) -> list[bytes]:
+    raw = (text or "").encode("utf-8", "surrogatepass")
+    return [raw[i:i + PIECE] for i in range(0, len(raw), PIECE)]
+
+
 def _dictionary(texts: list[str]) -> bytes:
-    """Pieces from the middle of as many texts as fit."""
-    pieces = []
-    for text in texts:
-        raw = text.encode("utf-8", "surrogatepass")
-        at = max(0, len(raw) - FROM_ONE_TEXT) // 2
-        pieces.append(raw[at:at + FROM_ONE_TEXT])
-    return b"\n".join(pieces)[:DICTIONARY_BYTES]
+    """A trained dictionary, or the texts themselves where they are too few to
+    train one."""
+    pieces = [piece for text in texts for piece in _pieces(text)]
+    try:
+        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces, k=200, d=8).as_bytes()
+    except zstandard.ZstdError:
+        return b"\n".join(pieces)[:DICTIONARY_BYTES]
 
 
 def fit(good: list[str], bad: list[str]) -> Model:

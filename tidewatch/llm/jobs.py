@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.llm import compression_score, decontaminate, mixing, near_duplicates, quality_rules, token_files
+from tidewatch.llm import personal_data as personal_data_model
 from tidewatch.session import scratch_path
 from tidewatch.sources.tables import read_table
 
@@ -68,3 +69,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = compression_score.fit_on_table(docs, labels, ~held_out)
     return compression_score.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Personal data found in every document."""
+    field = personal_data_model.ChainField().fit(personal_data_model.labelled_examples())
+    return personal_data_model.find_personal_data(read_table(spark, sf_dir, "documents"), field)
