@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import compression_score, decontaminate, mixing, near_duplicates, quality_rules, token_files
+from tidewatch.llm import compression_score, decontaminate, line_dedup, mixing, near_duplicates, quality_rules, token_files
 from tidewatch.llm import personal_data as personal_data_model
 from tidewatch.session import scratch_path
 from tidewatch.sources.tables import read_table
@@ -75,3 +75,9 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Personal data found in every document."""
     field = personal_data_model.ChainField().fit(personal_data_model.labelled_examples())
     return personal_data_model.find_personal_data(read_table(spark, sf_dir, "documents"), field)
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Lines of every document that repeat an earlier line, exactly or nearly."""
+    found = line_dedup.repeated_lines(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")

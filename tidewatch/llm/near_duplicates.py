@@ -38,6 +38,8 @@ from tidewatch.session import stored
 COUNT_BITS = 17
 #: Bits of the sketch by which the suffix filter bounds the difference of two sets.
 SKETCH_BITS = 512
+#: Size of the filter for documents whose sets are needed again.
+FILTER_SLOTS = 1 << 22
 
 
 def _windows(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -97,15 +99,42 @@ def _signatures(docs: DataFrame, width: int, percent: int, commonness: np.ndarra
     return docs.select("key", "text").mapInArrow(sign, f"key {key_type}, n long, mark binary, prefix array<long>, sketch array<long>")
 
 
-def _sets(docs: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets."""
+def marked_slots(slots: DataFrame, count: int) -> np.ndarray:
+    """Which of ``count`` hash slots occur in ``slots``: a filter of a fixed
+    size that executors apply to rows before these are shuffled."""
+    marked = np.zeros(count, dtype=bool)
+    marked[slots.distinct().toPandas().iloc[:, 0].to_numpy(dtype=np.int64)] = True
+    return marked
+
+
+def _slot(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
+
+
+def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets of the wanted keys.  Texts stay where they are;
+    those in none of the wanted keys' slots are not looked at."""
+    sent = docs.sparkSession.sparkContext.broadcast(marked_slots(wanted.select(_slot(F.col("key"))), FILTER_SLOTS))
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(sent.value[batch.column(2).to_numpy()]))
             sets = [np.unique(s).view(np.int64) for s in _windows(batch.column(1), width)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
 
     key_type = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text").mapInArrow(read, f"key {key_type}, shingles array<long>")
+    sets = docs.select("key", "text", _slot(F.col("key")).alias("slot")).mapInArrow(read, f"key {key_type}, shingles array<long>")
+    return sets.join(wanted, "key", "left_semi").dropDuplicates(["key"])
+
+
+def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets (key, shingles) have a Jaccard similarity of
+    ``percent`` per cent or more, as edges (src, dst)."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+    both = F.size(F.array_intersect("a_set", "b_set"))
+    return pairs.where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select(
+        F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
@@ -129,15 +158,10 @@ def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int,
     total = F.col("a_set.n") + F.col("b_set.n")
     pairs = stored(pairs.where(differ <= total - 2 * _need(percent, F.col("a_set.n"), F.col("b_set.n"))).select("a", "b"), "pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    sets = stored(_sets(docs.join(wanted, "key", "left_semi"), width).dropDuplicates(["key"]), "sets")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select(
-        F.col("a").alias("src"), F.col("b").alias("dst"))
+    return similar(pairs, stored(_sets(docs, wanted, width), "sets"), percent)
 
 
-def _pivot_pairs(postings: DataFrame) -> DataFrame:
+def pivot_pairs(postings: DataFrame) -> DataFrame:
     """Every posting with a few pivots of its shingle: those with the least and
     the greatest key, and the first by a hash of the key."""
     pivots = postings.groupBy("shingle").agg(F.array_distinct(F.array(
@@ -145,7 +169,7 @@ def _pivot_pairs(postings: DataFrame) -> DataFrame:
     return postings.join(pivots, "shingle").select("x", F.explode("pivots").alias("y"))
 
 
-def _open_pairs(postings: DataFrame, stars: DataFrame) -> DataFrame:
+def open_pairs(postings: DataFrame, stars: DataFrame) -> DataFrame:
     """Pairs of postings of a shingle whose documents are in different
     components.  One side leaves out the shingle's most frequent component, so
     the members of a large component never meet each other."""
@@ -173,8 +197,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
     postings = stored(postings.join(common, "shingle", "left_semi"), "postings")
 
-    links = stored(_verified(_candidates(_pivot_pairs(postings), percent), signed, docs, width, percent), "links")
-    rest = _candidates(_open_pairs(postings, component_stars(links)), percent)
+    links = stored(_verified(_candidates(pivot_pairs(postings), percent), signed, docs, width, percent), "links")
+    rest = _candidates(open_pairs(postings, component_stars(links)), percent)
     links = links.unionByName(_verified(rest, signed, docs, width, percent))
     copies = filled.join(classes, "mark").where(F.col("key") != F.col("first")).select(
         F.col("key").alias("src"), F.col("first").alias("dst"))
