@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import compression_score, decontaminate, line_dedup, mixing, near_duplicates, quality_rules, token_files
+from tidewatch.llm import compression_score, decontaminate, line_dedup, mixing, near_duplicates, quality_rules, repeat_removal, token_files
 from tidewatch.llm import personal_data as personal_data_model
 from tidewatch.session import scratch_path
 from tidewatch.sources.tables import read_table
@@ -81,3 +81,9 @@ def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Lines of every document that repeat an earlier line, exactly or nearly."""
     found = line_dedup.repeated_lines(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_lines", F.size("removed").cast("long").alias("n_removed"), "removed")
+
+
+def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without passages that occurred before."""
+    found = repeat_removal.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 _RNG = np.random.default_rng(20240301)
-_BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
+BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
 _BASE = int(_RNG.integers(1, 2**62)) * 2 + 1
 _SHIFT = np.uint64(32)
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -91,7 +91,7 @@ def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         before = np.cumsum(lengths) - lengths
         place = np.arange(int(lengths.sum())) - np.repeat(before, lengths)
         letters = data[place + np.repeat(begin, lengths)]
-        total = np.add.reduceat(_BYTE_VALUES[letters] * powers[place], before)
+        total = np.add.reduceat(BYTE_VALUES[letters] * powers[place], before)
         hashes[k:k + HASHED_AT_ONCE] = mix(total + lengths.astype(np.uint64))
     return hashes
 
