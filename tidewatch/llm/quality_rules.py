@@ -121,8 +121,10 @@ def keep_good(docs: DataFrame, policy: str = "standard", text: str = "text") ->
     """The documents that pass the policy, all columns as they were."""
     measures = unused(docs, "measures")
     df = _measured(docs, text, measures)
-    failures = _failures({m: F.col(measures)[m] for m in MEASURES})
-    return df.where(kept(failures, policy)).drop(measures)
+    good = kept(_failures({m: F.col(measures)[m] for m in MEASURES}), policy)
+    # as a generated row the verdict is computed once; a plain column's terms would be repeated in the filter
+    return df.select("*", F.explode(F.array(good)).alias(unused(df, "good"))).where(F.col(unused(df, "good"))).select(
+        *[F.col(f"`{c}`") for c in docs.columns])
 
 
 def ablation(rows: DataFrame, policy: str = "standard") -> DataFrame:
