@@ -21,7 +21,7 @@ null component; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -161,28 +161,43 @@ def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int,
     return similar(pairs, stored(_sets(docs, wanted, width), "sets"), percent)
 
 
-def pivot_pairs(postings: DataFrame) -> DataFrame:
-    """Every posting with a few pivots of its shingle: those with the least and
-    the greatest key, and the first by a hash of the key."""
+def pivot_pairs(postings: DataFrame, salts: range) -> DataFrame:
+    """Every posting with a few pivots of its shingle: for each salt, the one
+    whose key has the least hash.  Related shingles mostly get the same pivots."""
     pivots = postings.groupBy("shingle").agg(F.array_distinct(F.array(
-        F.min("x"), F.max("x"), F.min_by("x", F.xxhash64("x.key")))).alias("pivots"))
+        *[F.min_by("x", F.xxhash64("x.key", F.lit(salt))) for salt in salts])).alias("pivots"))
     return postings.join(pivots, "shingle").select("x", F.explode("pivots").alias("y"))
 
 
-def open_pairs(postings: DataFrame, stars: DataFrame) -> DataFrame:
-    """Pairs of postings of a shingle whose documents are in different
-    components.  One side leaves out the shingle's most frequent component, so
-    the members of a large component never meet each other."""
+def open_postings(postings: DataFrame, stars: DataFrame) -> DataFrame:
+    """The postings of shingles whose documents are in more than one component
+    so far, with their component (``part``) and the shingle's most frequent one
+    (``main``)."""
     member = stars.select(F.col("id").alias("member"), "label")
     parts = postings.join(member, F.col("x.key") == F.col("member"), "left").select(
         "shingle", "x", F.coalesce("label", "x.key").alias("part"))
     counts = parts.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("n"))
     main = counts.groupBy("shingle").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    parts = stored(parts.join(main.where("parts > 1"), "shingle"), "parts")
+    return stored(parts.join(main.where("parts > 1").drop("parts"), "shingle"), "parts")
+
+
+def open_pairs(parts: DataFrame) -> DataFrame:
+    """Pairs of postings of a shingle whose documents are in different
+    components.  One side leaves out the shingle's most frequent component, so
+    the members of a large component never meet each other."""
     rare = parts.where(F.col("part") != F.col("main")).select("shingle", "x", F.col("part").alias("x_part"))
     return rare.join(parts.select("shingle", F.col("x").alias("y"), F.col("part").alias("y_part")), "shingle").where("x_part != y_part")
 
 
+def link_all(postings: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Edges (src, dst) that join all documents linked through ``postings``
+    (shingle, x).  ``verified`` turns pairs of postings (x, y) into edges.
+    Pivots join most members of large groups; then every pair still in
+    different components is compared."""
+    links = stored(verified(pivot_pairs(postings, range(3))), "links")
+    return links.unionByName(verified(open_pairs(open_postings(postings, component_stars(links)))))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, the size of its set of ``width``-word
     shingles (``n_shingles``), and ``component_id``, the least key among the
@@ -197,9 +212,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
     postings = stored(postings.join(common, "shingle", "left_semi"), "postings")
 
-    links = stored(_verified(_candidates(pivot_pairs(postings), percent), signed, docs, width, percent), "links")
-    rest = _candidates(open_pairs(postings, component_stars(links)), percent)
-    links = links.unionByName(_verified(rest, signed, docs, width, percent))
+    links = link_all(postings, lambda pairs: _verified(_candidates(pairs, percent), signed, docs, width, percent))
     copies = filled.join(classes, "mark").where(F.col("key") != F.col("first")).select(
         F.col("key").alias("src"), F.col("first").alias("dst"))
     stars = component_stars(links.unionByName(copies))
