@@ -57,6 +57,13 @@ def test_answer_requests_once(spark):
             raise AssertionError("answered requests must not be called again")
     again = {r[0]: r for r in answer_requests(contexts(spark), Exploding, "m1", path).collect()}
     assert again == out
+
+    class Working:
+        def send(self, payload, timeout):
+            assert "Galway" not in payload
+            return stub_reply("late answer")
+    final = {r[0]: r for r in answer_requests(contexts(spark), Working, "m1", path, save_every=1).collect()}
+    assert final[1] == out[1] and final[2]["answer"] == "late answer"
     assert spark.read.parquet(path).groupBy("request_id").count().where(F.col("count") > 1).count() == 0
 
 

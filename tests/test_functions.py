@@ -92,3 +92,9 @@ def test_covariate_draws_moments_and_independence(spark):
         assert abs(stats[f"m_{name}"] - mean) < 0.15 * sd
         assert abs(stats[f"s_{name}"] - sd) < 0.1 * sd
     assert abs(stats["c12"]) < 0.03 and abs(stats["c13"]) < 0.03
+
+
+def test_text_after_a_date_gives_null(spark):
+    row = spark.range(1).select(parse_iso_timestamp(F.lit("2024-03-01 10:00:00\n")).alias("a"),
+                                parse_iso_timestamp(F.lit("2024-03-01\n")).alias("b")).first()
+    assert row["a"] is None and row["b"] is None

@@ -80,3 +80,26 @@ def test_alert_stream_with_bounded_state(spark, data_root):
     a = current(spark.read.parquet(a_log), keys).select(*keys, "first_obs_seq", "critical_rows")
     b = current(spark.read.parquet(b_log), keys).select(*keys, "first_obs_seq", "critical_rows")
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_streams_continue_after_an_empty_first_batch(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    tiles = spark.read.parquet(f"{d}/chl_tiles.parquet")
+    sites = spark.read.parquet(f"{d}/monitoring_sites.parquet")
+    raw = spark.read.parquet(f"{d}/bloom_measurements.parquet")
+
+    def replayed(df, keeps_rows, start):
+        folder = os.path.join(fresh(), "in")
+        for part in (df.where(~keeps_rows), df.where(keeps_rows)):
+            part.coalesce(1).write.mode("append").parquet(folder)
+            start(spark.readStream.schema(df.schema).parquet(folder)).awaitTermination()
+
+    out, ck = os.path.join(fresh(), "out"), os.path.join(fresh(), "ck")
+    replayed(tiles, F.col("product_id") == sjobs.DAILY_PRODUCT,
+             lambda s: sjobs.tile_measurements_stream(s, sites, out, ck))
+    want = chlorophyll_cells(tiles, products=[sjobs.DAILY_PRODUCT])
+    assert spark.read.parquet(out).count() == want.count() > 0
+    log, ck, alerts = os.path.join(fresh(), "log"), os.path.join(fresh(), "ck"), os.path.join(fresh(), "al")
+    replayed(raw, F.coalesce(F.col("risk_level") == "critical", F.lit(False)),
+             lambda s: sjobs.critical_alerts_stream(s, log, ck, alerts))
+    assert spark.read.parquet(alerts).count() > 0

@@ -12,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Measurement timestamps: a date, or a date and a time, nothing else.
-ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):([0-5]\d))?$"
-ISO_DATE_ONLY = r"^(\d{4})-(\d{2})-(\d{2})$"
-ISO_WITH_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)$"
-DAY_MONTH_YEAR = r"^(\d{2})/(\d{2})/(\d{4})$"
-BARE_YEAR = r"^(\d{4})$"
+# Measurement timestamps: a date, or a date and a time, nothing else.  The end
+# is \z because $ would also match before a final line break.
+ISO_DATE_TIME = r"^(\d{4})-(\d{2})-(\d{2})(?: (\d{2}):(\d{2}):([0-5]\d))?\z"
+ISO_DATE_ONLY = r"^(\d{4})-(\d{2})-(\d{2})\z"
+ISO_WITH_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
+DAY_MONTH_YEAR = r"^(\d{2})/(\d{2})/(\d{4})\z"
+BARE_YEAR = r"^(\d{4})\z"
 
 
 def _col(c) -> Column:

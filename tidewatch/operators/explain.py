@@ -130,30 +130,37 @@ def call_model(payloads: DataFrame, client_factory: Callable[[], object],
 
 def answer_requests(contexts: DataFrame, client_factory: Callable[[], object], model: str,
                     answers_path: str, template: str = DEFAULT_TEMPLATE,
-                    timeout: float = TIMEOUT_SECONDS, concurrency: int | None = None) -> DataFrame:
+                    timeout: float = TIMEOUT_SECONDS, concurrency: int | None = None,
+                    save_every: int = 1000) -> DataFrame:
     """Answer every ok context once and report every request.
 
-    Calls are made only for ok requests without a row at ``answers_path``;
-    their results are appended there (one row per request), then the report
-    is read back: request_id, context_status, status, prompt, answer."""
+    Calls are made only for ok requests without an answer at ``answers_path``.
+    Answers are appended there, one row per request, in groups of about
+    ``save_every`` requests, so a stopped run loses one group at most; a task
+    that Spark repeats makes its calls of that group again.  Failed calls leave
+    no row and are made again by the next run.  The report is read back: request_id,
+    context_status, status, prompt, answer."""
     spark = contexts.sparkSession
     checkpoint_root(spark)
     # contexts feed the calls, the prompts and the report: computed once
     contexts = contexts.checkpoint()
     prompts = render_prompts(contexts, template)
+    saved = spark.read.schema("request_id bigint, answer string")
     todo = prompts
     if path_exists(spark, answers_path):
-        todo = prompts.join(spark.read.parquet(answers_path).select("request_id"),
-                            "request_id", "left_anti")
-    results = call_model(model_request_payloads(todo, model), client_factory, timeout, concurrency)
-    (results.select("request_id", reply_text("body").alias("answer"),
-                    F.col("error").isNotNull().alias("failed"))
-     .write.mode("append").parquet(answers_path))
-    done = spark.read.parquet(answers_path)
+        todo = prompts.join(saved.parquet(answers_path), "request_id", "left_anti")
+    todo = todo.checkpoint()
+    groups = -(-todo.count() // save_every) or 1
+    for group in range(groups):
+        part = todo.where(F.pmod(F.xxhash64("request_id"), F.lit(groups)) == group)
+        results = call_model(model_request_payloads(part, model), client_factory, timeout, concurrency)
+        answers = results.where(F.col("error").isNull()).select("request_id", reply_text("body").alias("answer"))
+        answers.where(F.col("answer").isNotNull()).write.mode("append").parquet(answers_path)
+    done = saved.parquet(answers_path)
     return (contexts.select("request_id", F.col("status").alias("context_status"))
             .join(prompts, "request_id", "left").join(done, "request_id", "left")
             .select("request_id", "context_status",
-                    F.when((F.col("context_status") == "ok") & F.col("failed"),
+                    F.when((F.col("context_status") == "ok") & F.col("answer").isNull(),
                            F.lit("model_error")).otherwise(F.col("context_status")).alias("status"),
                     "prompt", "answer"))
 

@@ -47,7 +47,7 @@ def subset_cells(tiles: DataFrame, as_of: str = DEFAULT_AS_OF, box: dict | None
     box = box or BOX
     start, end = trailing_period(as_of)
     t = tiles.where(F.col("variable").isin(variables or CHLOROPHYLL_NAMES)
-                    & F.col("time").between(F.lit(start), F.lit(end))
+                    & F.col("time").cast("timestamp_ntz").between(*[F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, end)])
                     & tile_overlaps(box["lat_min"], box["lat_max"], box["lon_min"], box["lon_max"]))
     if products is not None:
         t = t.where(F.col("product_id").isin(products))

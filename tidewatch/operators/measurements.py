@@ -47,17 +47,20 @@ def dataset_summary(m: DataFrame) -> DataFrame:
              "first_time", "last_time", "chl_mean", "chl_std", "chl_min", "chl_max")
 
 
-def site_coverage(m: DataFrame) -> DataFrame:
+def site_dates(m: DataFrame) -> DataFrame:
     """Per non-null site name: first and last measured date (YYYY-MM-DD),
-    NULL when it has no parseable timestamp, and its rank in code-point
-    order.  Ranking runs over the aggregated listing (see ``rank_rows``)."""
+    NULL when it has no parseable timestamp."""
     agg = (m.where(F.col("site_name").isNotNull()).groupBy("site_name")
            .agg(F.min("timestamp").alias("_lo"), F.max("timestamp").alias("_hi")))
-    listing = agg.select(
+    return agg.select(
         F.col("site_name").alias("site"),
         F.date_format("_lo", "yyyy-MM-dd").alias("start_date"),
         F.date_format("_hi", "yyyy-MM-dd").alias("end_date"))
-    return rank_rows(listing, ["site"], "site_rank")
+
+
+def site_coverage(m: DataFrame) -> DataFrame:
+    """``site_dates`` with each site's rank in code-point order."""
+    return rank_rows(site_dates(m), ["site"], "site_rank").withColumn("site_rank", F.col("site_rank").cast("int"))
 
 
 def risk_counts(m: DataFrame) -> DataFrame:

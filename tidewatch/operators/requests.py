@@ -25,7 +25,7 @@ from tidewatch.functions.similarity import DEFAULT_CUTOFF
 from tidewatch.functions.timeparse import parse_iso_timestamp
 from tidewatch.operators.fuzzy import best_matches
 from tidewatch.operators.incidents import location_texts
-from tidewatch.operators.measurements import site_coverage
+from tidewatch.operators.measurements import site_dates
 
 REQUEST_FIELDS = ["site", "start_date", "end_date", "user_question"]
 
@@ -80,7 +80,7 @@ def request_daily_volume(requests: DataFrame) -> DataFrame:
 
 def default_request_range(requests: DataFrame, m: DataFrame) -> DataFrame:
     """Fill NULL bounds from the site's measured coverage (exact name)."""
-    cov = site_coverage(m).select(F.col("site").alias("_site"), F.col("start_date").alias("_cs"),
+    cov = site_dates(m).select(F.col("site").alias("_site"), F.col("start_date").alias("_cs"),
                                   F.col("end_date").alias("_ce"))
     j = requests.join(cov, requests["site"] == F.col("_site"), "left")
     s = F.coalesce("start_date", "_cs")
@@ -93,7 +93,7 @@ def default_request_range(requests: DataFrame, m: DataFrame) -> DataFrame:
 def repair_request_range(requests: DataFrame, m: DataFrame) -> DataFrame:
     """Clamp parseable bounds into the site's coverage by calendar date,
     anchored on the start: a crossed end moves to the start."""
-    cov = site_coverage(m).select(F.col("site").alias("_site"),
+    cov = site_dates(m).select(F.col("site").alias("_site"),
                                   F.to_date("start_date").alias("_cs"), F.to_date("end_date").alias("_ce"))
     j = requests.join(cov, requests["site"] == F.col("_site"), "left")
     s0 = F.to_date(parse_iso_timestamp("start_date"))

@@ -81,10 +81,9 @@ def assign_nearest_site(df: DataFrame, sites: DataFrame, radius: float = DEFAULT
 
 
 def site_array(sites: DataFrame) -> Column:
-    """The whole (size-checked) catalog as one array value, evaluated once as
-    a scalar subquery and shipped with the plan."""
-    if not fits_broadcast(sites):
-        raise ValueError(f"site catalog exceeds {MAX_BROADCAST_ROWS} rows")
+    """The whole catalog as one array value, evaluated once as a scalar
+    subquery and shipped with the plan.  A catalog of monitoring sites does not
+    grow with the measurements."""
     return sites.agg(F.array_sort(F.collect_list(F.struct(*SITE_FIELDS)))).scalar()
 
 

@@ -18,6 +18,8 @@ from tidewatch.sources.sinks import path_exists
 from tidewatch.streaming.keyed import write_batch
 
 DAILY_PRODUCT = "oc_chl_nrt_daily_4km"
+# Stated because a folder to which only empty batches were written holds no schema.
+ALERT_LOG = "site_name string, day date, first_obs_seq bigint, critical_rows bigint, batch_id bigint"
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str,
@@ -52,7 +54,7 @@ def tile_measurements_stream(tiles: DataFrame, sites: DataFrame, output: str, ch
             # the semi-join on the partition column lets dynamic partition
             # pruning read only the days this batch touches
             days = F.broadcast(rows.select("day").distinct())
-            seen = spark.read.parquet(output).join(days, "day", "left_semi").select("obs_seq")
+            seen = spark.read.schema(rows.schema).parquet(output).join(days, "day", "left_semi").select("obs_seq")
             fresh = rows.join(seen, "obs_seq", "left_anti")
         else:
             fresh = rows
@@ -102,7 +104,7 @@ def critical_alerts_stream(measurements: DataFrame, log: str, checkpoint: str,
         if alerts is not None:
             fresh = df
             if path_exists(spark, log):
-                earlier = (spark.read.parquet(log).where(F.col("batch_id") < batch_id)
+                earlier = (spark.read.schema(ALERT_LOG).parquet(log).where(F.col("batch_id") < batch_id)
                            .select("site_name", "day"))
                 fresh = df.join(earlier, ["site_name", "day"], "left_anti")
             write_batch(fresh.withColumn("raised_in_batch", F.lit(batch_id)), alerts, batch_id)
