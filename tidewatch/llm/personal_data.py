@@ -224,7 +224,7 @@ def find_personal_data(docs: DataFrame, field: ChainField, key: str = "doc_id",
     sent = docs.sparkSession.sparkContext.broadcast(field)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textscan.small_batches(batches):
             counts, sums, listed = [], [], []
             for text, more in zip(batch.column(1).to_pylist(), model_spans(batch.column(1), sent.value)):
                 spans = pattern_spans(text or "")

@@ -7,6 +7,8 @@ word gets a 64-bit hash.  A null text counts as an empty one.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,6 +39,14 @@ ALPHANUMERIC = byte_table(bytes(c for c in range(128) if not (48 <= c <= 57 or 9
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time, which bounds the memory that arrays
+    over their bytes and words take."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def flat_bytes(column: pa.Array, translate: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts (one more
     entry for the end)."""

@@ -31,7 +31,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.llm.textscan import flat_bytes
+from tidewatch.llm.textscan import flat_bytes, small_batches
 
 #: A word's ids are remembered for at most so many different words at once.
 WORDS_KEPT = 400_000
@@ -50,6 +50,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(spec)
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), dtype=bool)
+        self.ends_word[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.places: dict[str, int] = {}
         self.ids, self.ends = array("I"), array("q", [0])
 
@@ -57,12 +59,29 @@ class WordEncoder:
         if len(self.places) > WORDS_KEPT:
             self.places, self.ids, self.ends = {}, array("I"), array("q", [0])
         new = [p for p in pieces if p not in self.places]
+        words = [p for p in new if p[0] == " " and p[1:].isalpha()]
+        for k in range(0, len(words), 1000):
+            self._add_words(words[k:k + 1000])
+        new = [p for p in new if p not in self.places]
         for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.places[piece] = len(self.places)
-            self.ids.extend(found.ids)
-            self.ends.append(len(self.ids))
+            self._add(piece, found.ids)
         return np.fromiter(map(self.places.__getitem__, pieces), dtype=np.int64, count=len(pieces))
 
+    def _add(self, piece: str, ids: list[int]) -> None:
+        self.places[piece] = len(self.places)
+        self.ids.extend(ids)
+        self.ends.append(len(self.ids))
+
+    def _add_words(self, words: list[str]) -> None:
+        """Encode plain words together, which is faster, and part them where a
+        token ends a word.  If that gives another number of words, because a
+        letter's lower case is not one letter, they are left to be encoded alone."""
+        ids = self.tokenizer.encode("".join(words), add_special_tokens=False).ids
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) == len(words):
+            for word, a, b in zip(words, [0, *ends.tolist()], ends.tolist()):
+                self._add(word, ids[a:b])
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids with ``end_id`` after each text, and how many each text has."""
         data, bounds = flat_bytes(texts, _TO_SPACE)
@@ -105,7 +124,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
         partition = TaskContext.get().partitionId()
         name = f"part-{partition:06d}-{uuid.uuid4().hex}"
         keys, counts, ids_file = None, [np.zeros(1, dtype=np.int64)], None
-        for batch in batches:
+        for batch in small_batches(batches):
             if ids_file is None:
                 ids_file = store.open_output_stream(f"{path}/{name}.ids")
                 keys_file = store.open_output_stream(f"{path}/{name}.keys")
