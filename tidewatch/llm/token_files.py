@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.textscan import flat_bytes, small_batches
 
 #: A word's ids are remembered for at most so many different words at once.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 1_000_000
 
 _TO_SPACE = bytes(32 if c in b"\t\n\r" else c for c in range(256))
 _LETTER = np.array([chr(c).isascii() and chr(c).isalpha() for c in range(256)])
