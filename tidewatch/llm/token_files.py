@@ -23,6 +23,7 @@ import uuid
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from tidewatch.llm.textscan import flat_bytes, small_batches
 
 #: A word's ids are remembered for at most so many different words at once.
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 500_000
 
 _TO_SPACE = bytes(32 if c in b"\t\n\r" else c for c in range(256))
 _LETTER = np.array([chr(c).isascii() and chr(c).isalpha() for c in range(256)])
@@ -104,6 +105,12 @@ class WordEncoder:
         return np.insert(ids, upto[1:], end_id), np.diff(upto) + 1
 
 
+@lru_cache(maxsize=1)
+def _encoder(spec: str) -> WordEncoder:
+    """One encoder for all tasks of a Python process, with the words it knows."""
+    return WordEncoder(spec)
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(folder if "://" in folder or folder.startswith("file:") else f"file://{folder}")
 
@@ -117,7 +124,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     spark = docs.sparkSession
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         width = 2 if max(encoder.tokenizer.get_vocab_size(with_added_tokens=True) - 1, end_id) < 2**16 else 4
         store, path = _open(folder)
         store.create_dir(path)
