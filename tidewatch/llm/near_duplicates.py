@@ -5,7 +5,8 @@ threshold.  Every set is put in one order, rare shingles first.  Sets that are
 similar enough then share a shingle among their first few, the prefix, so
 documents are joined on prefix shingles.  Length, position and a bound on how
 much the rest of the sets differs (the suffix filter) drop most candidates,
-and each pair left is verified once on the whole sets.
+and each pair left is verified once on the whole sets.  The bound comes from
+sketches: a short one of fixed size first, then one that grows with the set.
 
 Only one document of those with equal sets takes part.  Where many documents
 share a prefix shingle, they are first compared with a few pivots among them.
@@ -27,6 +28,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidewatch.llm import textscan
 from tidewatch.llm.columns import unused
@@ -36,7 +38,8 @@ from tidewatch.session import stored
 #: Shingles are counted in so many hash buckets to tell common from rare ones.
 #: The counts order the sets; any counts give the same links.
 COUNT_BITS = 17
-#: Bits of the sketch by which the suffix filter bounds the difference of two sets.
+#: Bits of the short sketch by which the suffix filter bounds the difference of
+#: two sets.  The long one has four to eight bits for each shingle.
 SKETCH_BITS = 512
 #: Size of the filter for documents whose sets are needed again.
 FILTER_SLOTS = 1 << 22
@@ -75,28 +78,32 @@ def _need(percent: int, a: Column, b: Column) -> Column:
 
 def _signatures(docs: DataFrame, width: int, percent: int, commonness: np.ndarray) -> DataFrame:
     """For each document: the size of its set, a 128-bit fingerprint of it, its
-    prefix and its sketch."""
+    prefix and its two sketches."""
     key_type = docs.schema["key"].dataType.simpleString()
     sent = docs.sparkSession.sparkContext.broadcast(commonness)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, marks, prefixes, sketches = [], [], [], []
+            sizes, marks, prefixes, sketches, long_sketches = [], [], [], [], []
             for shingles in _windows(batch.column(1), width):
                 own = np.unique(shingles)
                 n = len(own)
                 order = np.argsort(sent.value[(own >> np.uint64(64 - COUNT_BITS)).astype(np.int64)], kind="stable")
                 prefixes.append(own[order[:n - (percent * n + 99) // 100 + 1]].view(np.int64) if n else own.view(np.int64))
-                flips = np.bincount((own % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
-                sketches.append(np.packbits(flips.astype(np.uint8)).view(np.int64))
+                bits = max(SKETCH_BITS, 1 << (4 * n).bit_length())
+                flips = np.bincount((own % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+                long_sketches.append(np.packbits(flips.astype(np.uint8)).view(np.int64))
+                sketches.append(np.bitwise_xor.reduce(long_sketches[-1].reshape(-1, SKETCH_BITS // 64), axis=0))
                 marks.append(own.sum(dtype=np.uint64).tobytes() + textscan.mix(own).sum(dtype=np.uint64).tobytes())
                 sizes.append(n)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(marks, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
-                ["key", "n", "mark", "prefix", "sketch"])
+                 pa.array(prefixes, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64())),
+                 pa.array(long_sketches, pa.list_(pa.int64()))],
+                ["key", "n", "mark", "prefix", "sketch", "long_sketch"])
 
-    return docs.select("key", "text").mapInArrow(sign, f"key {key_type}, n long, mark binary, prefix array<long>, sketch array<long>")
+    return docs.select("key", "text").mapInArrow(
+        sign, f"key {key_type}, n long, mark binary, prefix array<long>, sketch array<long>, long_sketch array<long>")
 
 
 def marked_slots(slots: DataFrame, count: int) -> np.ndarray:
@@ -112,8 +119,8 @@ def _slot(key: Column) -> Column:
 
 
 def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of the wanted keys.  Texts stay where they are;
-    those in none of the wanted keys' slots are not looked at."""
+    """The whole shingle sets of the wanted keys, and few others.  Texts stay
+    where they are; those in none of the wanted keys' slots are not looked at."""
     sent = docs.sparkSession.sparkContext.broadcast(marked_slots(wanted.select(_slot(F.col("key"))), FILTER_SLOTS))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,8 +130,7 @@ def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
 
     key_type = docs.schema["key"].dataType.simpleString()
-    sets = docs.select("key", "text", _slot(F.col("key")).alias("slot")).mapInArrow(read, f"key {key_type}, shingles array<long>")
-    return sets.join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    return docs.select("key", "text", _slot(F.col("key")).alias("slot")).mapInArrow(read, f"key {key_type}, shingles array<long>")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -148,17 +154,58 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
         F.least(x["key"], y["key"]).alias("a"), F.greatest(x["key"], y["key"]).alias("b")).distinct()
 
 
+def _side_by_side(pairs: DataFrame, values: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the arrays that ``values`` (key, value) has for
+    both.  Each array is sent once for every pair it is in; of several arrays
+    of one key the greatest counts."""
+    found = pairs.select("*", F.explode(F.array("a", "b")).alias("key")).join(values, "key")
+    return found.groupBy(*pairs.columns).agg(*[
+        F.max(F.when(F.col("key") == F.col(side), F.col("value"))).alias(f"{side}_value") for side in ("a", "b")])
+
+
+def _differ(p: Column, q: Column) -> Column:
+    """The bits in which two sketches differ.  Each shingle that only one set
+    has flips one bit, so the sets differ in as many shingles at least."""
+    return F.aggregate(F.zip_with(p, q, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, bits: total + bits)
+
+
+def _folded(sketch: Column, other: Column) -> Column:
+    """``sketch`` at half its size if it is longer than ``other``."""
+    half = F.floor(F.size(sketch) / 2).cast("int")
+    halves = F.zip_with(F.slice(sketch, 1, half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))
+    return F.when(F.size(sketch) > F.size(other), halves).otherwise(sketch)
+
+
 def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough, as edges (src, dst)."""
     for side in ("a", "b"):
         pairs = pairs.join(signed.select(F.col("key").alias(side), F.struct("n", "sketch").alias(f"{side}_set")), side)
-    # each shingle that only one set has flips one bit of the sketch, so the sets differ in as many at least
-    differ = F.aggregate(F.zip_with(F.col("a_set.sketch"), F.col("b_set.sketch"), lambda p, q: F.bit_count(p.bitwiseXOR(q))),
-                         F.lit(0), lambda total, bits: total + bits)
-    total = F.col("a_set.n") + F.col("b_set.n")
-    pairs = stored(pairs.where(differ <= total - 2 * _need(percent, F.col("a_set.n"), F.col("b_set.n"))).select("a", "b"), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    return similar(pairs, stored(_sets(docs, wanted, width), "sets"), percent)
+    room = F.col("a_set.n") + F.col("b_set.n") - 2 * _need(percent, F.col("a_set.n"), F.col("b_set.n"))
+    pairs = stored(pairs.where(_differ(F.col("a_set.sketch"), F.col("b_set.sketch")) <= room).select(
+        "a", "b", room.alias("room")), "pairs")
+    sketches = _side_by_side(pairs, signed.select("key", F.col("long_sketch").alias("value")))
+    a, b = F.col("a_value"), F.col("b_value")
+    near = F.coalesce(_differ(_folded(a, b), _folded(b, a)) <= F.col("room"), F.lit(True))
+    pairs = stored(sketches.where(near).select("a", "b").distinct(), "pairs")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key"))
+    sets = _side_by_side(pairs, _sets(docs, wanted, width).withColumnRenamed("shingles", "value"))
+    both = F.size(F.array_intersect(a, b))
+    return sets.where(100 * both >= percent * (F.size(a) + F.size(b) - both)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
+
+
+def with_earlier(postings: DataFrame) -> DataFrame:
+    """Postings (shingle, x) from rows (key, n, place, shingle).  Each knows the
+    two shingles before it in the same document."""
+    order = Window.partitionBy("key").orderBy("place")
+    return postings.withColumns({f"before{k}": F.lag("shingle", k).over(order) for k in (1, 2)}).select(
+        "shingle", F.struct("key", "n", "place", "before1", "before2").alias("x"))
+
+
+def met_before(x: Column, y: Column) -> Column:
+    """Whether two postings of one shingle share one just before it.  The pair
+    then comes up there; the first shingle that two documents share stays."""
+    same = [x[f"before{i}"].eqNullSafe(y[f"before{j}"]) & x[f"before{i}"].isNotNull() for i in (1, 2) for j in (1, 2)]
+    return same[0] | same[1] | same[2] | same[3]
 
 
 def pivot_pairs(postings: DataFrame, salts: range) -> DataFrame:
@@ -181,21 +228,24 @@ def open_postings(postings: DataFrame, stars: DataFrame) -> DataFrame:
     return stored(parts.join(main.where("parts > 1").drop("parts"), "shingle"), "parts")
 
 
-def open_pairs(parts: DataFrame) -> DataFrame:
+def open_pairs(parts: DataFrame, met: Callable[[Column, Column], Column]) -> DataFrame:
     """Pairs of postings of a shingle whose documents are in different
     components.  One side leaves out the shingle's most frequent component, so
-    the members of a large component never meet each other."""
+    the members of a large component never meet each other.  ``met`` says of two
+    postings that the pair comes up at another shingle too and can go here."""
     rare = parts.where(F.col("part") != F.col("main")).select("shingle", "x", F.col("part").alias("x_part"))
-    return rare.join(parts.select("shingle", F.col("x").alias("y"), F.col("part").alias("y_part")), "shingle").where("x_part != y_part")
+    return rare.join(parts.select("shingle", F.col("x").alias("y"), F.col("part").alias("y_part")), "shingle").where(
+        (F.col("x_part") != F.col("y_part")) & ~met(F.col("x"), F.col("y")))
 
 
-def link_all(postings: DataFrame, verified: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def link_all(postings: DataFrame, verified: Callable[[DataFrame], DataFrame],
+             met: Callable[[Column, Column], Column] = lambda x, y: F.lit(False)) -> DataFrame:
     """Edges (src, dst) that join all documents linked through ``postings``
     (shingle, x).  ``verified`` turns pairs of postings (x, y) into edges.
     Pivots join most members of large groups; then every pair still in
-    different components is compared."""
+    different components is compared, but for those that have ``met``."""
     links = stored(verified(pivot_pairs(postings, range(3))), "links")
-    return links.unionByName(verified(open_pairs(open_postings(postings, component_stars(links)))))
+    return links.unionByName(verified(open_pairs(open_postings(postings, component_stars(links)), met)))
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -207,12 +257,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     filled = signed.where("n > 0 and key is not null")
     classes = stored(filled.groupBy("mark").agg(F.min("key").alias("first")), "classes")
     first = filled.join(classes.select("mark", F.col("first").alias("key")), ["mark", "key"], "left_semi")
-    postings = first.select("key", "n", F.posexplode("prefix").alias("place", "shingle")).select(
-        "shingle", F.struct("key", "n", "place").alias("x"))
+    postings = first.select("key", "n", F.posexplode("prefix").alias("place", "shingle"))
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    postings = stored(postings.join(common, "shingle", "left_semi"), "postings")
+    postings = stored(with_earlier(postings.join(common, "shingle", "left_semi")), "postings")
 
-    links = link_all(postings, lambda pairs: _verified(_candidates(pairs, percent), signed, docs, width, percent))
+    links = link_all(postings, lambda pairs: _verified(_candidates(pairs, percent), signed, docs, width, percent), met_before)
     copies = filled.join(classes, "mark").where(F.col("key") != F.col("first")).select(
         F.col("key").alias("src"), F.col("first").alias("dst"))
     stars = component_stars(links.unionByName(copies))
