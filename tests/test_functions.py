@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.noise import normal_draw
 from tidewatch.functions.scoring import score
-from tidewatch.functions.similarity import gestalt_ratio, gestalt_score
+from tidewatch.functions.similarity import character_places, common_subsequence, gestalt_ratio, gestalt_score
 from tidewatch.functions.timeparse import parse_iso_timestamp, parse_report_date, report_date_form
 
 
@@ -98,3 +98,16 @@ def test_text_after_a_date_gives_null(spark):
     row = spark.range(1).select(parse_iso_timestamp(F.lit("2024-03-01 10:00:00\n")).alias("a"),
                                 parse_iso_timestamp(F.lit("2024-03-01\n")).alias("b")).first()
     assert row["a"] is None and row["b"] is None
+
+
+def test_common_subsequence_bounds_the_matched_characters():
+    texts = ["", "a", "abcabba", "cbabac", "Cork Harbour", "Harbour of Cork", "aaaa", "é" * 70 + "b"]
+    for a in texts:
+        for b in texts:
+            rows = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+            for i, x in enumerate(a):
+                for j, y in enumerate(b):
+                    rows[i + 1][j + 1] = rows[i][j] + 1 if x == y else max(rows[i][j + 1], rows[i + 1][j])
+            found = common_subsequence(character_places(b), len(b), a)
+            assert found == rows[-1][-1]
+            assert gestalt_ratio(a, b) * (len(a) + len(b)) <= 2 * found + 1e-9 or not a + b

@@ -61,6 +61,15 @@ def test_incidents_latin1_round_trip(spark):
     assert [tuple(r) for r in back] == [tuple(r) for r in sorted(rows)]
 
 
+def test_incident_files_absent_or_with_missing_values(spark):
+    folder = fresh()
+    assert read_incidents_csv(spark, os.path.join(folder, "none"), missing_ok=True).count() == 0
+    with open(os.path.join(folder, "i.csv"), "w", encoding="latin-1") as file:  # made up for the test
+        file.write("incident_id,locationText,syndrome\n1,N/A,NaN\n2, NA,PSP\n")
+    rows = read_incidents_csv(spark, folder).orderBy("incident_id").collect()
+    assert [(r["locationText"], r["syndrome"]) for r in rows] == [(None, None), (" NA", "PSP")]
+
+
 def test_json_records_keep_nulls(spark):
     df = spark.createDataFrame([(1, None, 2.5), (2, "x", None)], "a long, b string, c double")
     out = os.path.join(fresh(), "j")

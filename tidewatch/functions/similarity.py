@@ -25,6 +25,26 @@ def gestalt_ratio(a: str, b: str) -> float:
     return SequenceMatcher(None, a, b, autojunk=False).ratio()
 
 
+def common_subsequence(places: dict[str, int], length: int, a: str) -> int:
+    """Length of the longest common subsequence of ``a`` and a text of
+    ``length`` characters, whose places are given as one bit set for each
+    character.  Each character of ``a`` takes a few steps on whole numbers."""
+    full = (1 << length) - 1
+    free = full
+    for ch in a:
+        hit = free & places.get(ch, 0)
+        free = ((free + hit) | (free - hit)) & full
+    return length - free.bit_count()
+
+
+def character_places(text: str) -> dict[str, int]:
+    """For each character of ``text``, the set of its places as bits."""
+    places: dict[str, int] = {}
+    for k, ch in enumerate(text):
+        places[ch] = places.get(ch, 0) | 1 << k
+    return places
+
+
 def length_bound(len_a, len_b, cutoff: float) -> Column:
     """Necessary condition for score >= cutoff: M <= min(len), so
     2 * min(len_a, len_b) / (len_a + len_b) must reach the cutoff.  Used as a
@@ -35,20 +55,23 @@ def length_bound(len_a, len_b, cutoff: float) -> Column:
 
 def _scores(a: pd.Series, b: pd.Series, cutoff: float) -> pd.Series:
     out = []
-    matchers: dict[str, SequenceMatcher] = {}
+    matchers: dict[str, tuple[SequenceMatcher, dict[str, int]]] = {}
     for x, y in zip(a, b):
         if x is None or y is None:
             out.append(None)
             continue
-        sm = matchers.get(y)
-        if sm is None:
-            sm = SequenceMatcher(None, "", y, autojunk=False)
-            matchers[y] = sm
+        if y not in matchers:
+            matchers[y] = SequenceMatcher(None, "", y, autojunk=False), character_places(y)
+        sm, places = matchers[y]
         sm.set_seq1(x)
         # cheap upper bounds first, as difflib's own close-match search does
         if (sm.real_quick_ratio() < cutoff or sm.quick_ratio() < cutoff):
             out.append(None)
             continue
+        # matched characters keep their order, so they form a common subsequence
+        if cutoff > 0 and 2.0 * common_subsequence(places, len(y), x) / (len(x) + len(y)) < cutoff:
+            out.append(None)
+            continue
         r = sm.ratio()
         out.append(r if r >= cutoff else None)
     return pd.Series(out, dtype="float64")
@@ -57,9 +80,9 @@ def _scores(a: pd.Series, b: pd.Series, cutoff: float) -> pd.Series:
 def gestalt_score(a, b, cutoff: float = 0.0) -> Column:
     """Vectorised score column; NULL where the score is below ``cutoff``.
 
-    The matcher for each distinct ``b`` is built once per Arrow batch, and the
-    character-count upper bounds skip the full recursion for pairs that cannot
-    reach the cutoff."""
+    The matcher for each distinct ``b`` is built once per Arrow batch.  Upper
+    bounds from character counts and from the longest common subsequence skip
+    the full recursion for pairs that cannot reach the cutoff."""
 
     @pandas_udf("double")
     def _udf(x: pd.Series, y: pd.Series) -> pd.Series:

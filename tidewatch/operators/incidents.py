@@ -98,8 +98,7 @@ def fuzzy_location_match(sites: DataFrame, incidents: DataFrame,
 def _matched_incidents(sites: DataFrame, incidents: DataFrame, typed: DataFrame,
                        cutoff: float) -> DataFrame:
     matched = site_matches(sites, incidents, cutoff).where(F.col("matched_location").isNotNull())
-    # at most one row per site: small by construction
-    return typed.join(F.broadcast(matched.select("site_name", "matched_location")),
+    return typed.join(matched.select("site_name", "matched_location"),
                       typed["location_text"] == F.col("matched_location"))
 
 
@@ -122,3 +121,24 @@ def site_incident_summary(sites: DataFrame, incidents: DataFrame, typed: DataFra
                  F.min("initial_date").alias("first_report"),
                  F.max("initial_date").alias("last_report"),
                  F.sort_array(F.collect_set("syndrome")).alias("syndromes")))
+
+
+def bloom_warning_skill(sites: DataFrame, incidents: DataFrame, typed: DataFrame, m: DataFrame,
+                        cutoff: float = DEFAULT_CUTOFF, horizon: int = 7) -> DataFrame:
+    """Per matched site, its observed days counted by whether the day had a
+    bloom-labelled row (a warning) and whether an incident was reported on it
+    or within ``horizon`` days, that day included: hits, false_alarms, misses
+    and quiet.  Days without observations are not counted."""
+    reported = (_matched_incidents(sites, incidents, typed, cutoff).where(F.col("initial_date").isNotNull())
+                .select("site_name", F.to_date("initial_date").alias("day")).distinct())
+    followed = (reported.select("site_name", F.explode(F.sequence(F.date_sub("day", horizon - 1), "day")).alias("day"))
+                .distinct().withColumn("followed", F.lit(True)))
+    matched = site_matches(sites, incidents, cutoff).where(F.col("matched_location").isNotNull()).select("site_name").distinct()
+    days = (m.where(F.col("site_name").isNotNull() & F.col("timestamp").isNotNull())
+            .groupBy("site_name", F.to_date("timestamp").alias("day"))
+            .agg(F.coalesce(F.max(F.col("bloom_label") == 1), F.lit(False)).alias("warned"))
+            .join(matched, "site_name", "left_semi").join(followed, ["site_name", "day"], "left"))
+    warned, seen = F.col("warned"), F.col("followed").isNotNull()
+    return days.groupBy("site_name").agg(
+        F.count_if(warned & seen).alias("hits"), F.count_if(warned & ~seen).alias("false_alarms"),
+        F.count_if(~warned & seen).alias("misses"), F.count_if(~warned & ~seen).alias("quiet"))

@@ -90,9 +90,12 @@ def default_request_range(requests: DataFrame, m: DataFrame) -> DataFrame:
     return j.select("request_id", s.alias("start_date"), e.alias("end_date"), filled.alias("filled"))
 
 
-def repair_request_range(requests: DataFrame, m: DataFrame) -> DataFrame:
-    """Clamp parseable bounds into the site's coverage by calendar date,
-    anchored on the start: a crossed end moves to the start."""
+def repair_request_range(requests: DataFrame, m: DataFrame, anchor: str = "start") -> DataFrame:
+    """Clamp parseable bounds into the site's coverage by calendar date.  Of
+    crossed bounds the ``anchor`` ("start" or "end") stays and the other moves
+    to it."""
+    if anchor not in ("start", "end"):
+        raise ValueError("anchor must be 'start' or 'end'")
     cov = site_dates(m).select(F.col("site").alias("_site"),
                                   F.to_date("start_date").alias("_cs"), F.to_date("end_date").alias("_ce"))
     j = requests.join(cov, requests["site"] == F.col("_site"), "left")
@@ -101,12 +104,39 @@ def repair_request_range(requests: DataFrame, m: DataFrame) -> DataFrame:
     ok = F.col("_cs").isNotNull() & F.col("_ce").isNotNull() & s0.isNotNull() & e0.isNotNull()
     s1 = F.least(F.greatest(s0, F.col("_cs")), F.col("_ce"))
     e1 = F.least(F.greatest(e0, F.col("_cs")), F.col("_ce"))
-    e2 = F.when(s1 > e1, s1).otherwise(e1)
+    s2, e2 = (s1, F.greatest(s1, e1)) if anchor == "start" else (F.least(s1, e1), e1)
     return j.select(
         "request_id",
-        F.when(ok, F.date_format(s1, "yyyy-MM-dd")).otherwise(F.col("start_date")).alias("start_date"),
+        F.when(ok, F.date_format(s2, "yyyy-MM-dd")).otherwise(F.col("start_date")).alias("start_date"),
         F.when(ok, F.date_format(e2, "yyyy-MM-dd")).otherwise(F.col("end_date")).alias("end_date"),
-        F.when(ok, (s1 != s0) | (e2 != e0)).otherwise(F.lit(False)).alias("changed"))
+        F.when(ok, (s2 != s0) | (e2 != e0)).otherwise(F.lit(False)).alias("changed"))
+
+
+def repaired_request_readings(requests: DataFrame, m: DataFrame) -> DataFrame:
+    """Requests for measured sites, each with a usable period and what was
+    measured in it, both end days whole.
+
+    Missing or unreadable bounds come from the site's coverage, others move
+    into it, and a start after the end moves to the end.  ``rows`` counts the
+    measurements; the reading is the last of them in file order.  Measurements
+    are reduced to one row per site and day, and each distinct period is
+    answered once, however many requests ask for it."""
+    cov = site_dates(m).where(F.col("start_date").isNotNull()).select(
+        F.col("site").alias("site_name"), F.to_date("start_date").alias("_first"), F.to_date("end_date").alias("_last"))
+    bounds = [F.least(F.greatest(F.coalesce(F.to_date(parse_iso_timestamp(c)), edge), F.col("_first")), F.col("_last"))
+              for c, edge in (("start_date", F.col("_first")), ("end_date", F.col("_last")))]
+    asked = requests.join(cov, requests["site"] == cov["site_name"]).select(
+        "request_id", "site_name", F.least(*bounds).alias("start_day"), bounds[1].alias("end_day"))
+    daily = (m.where(F.col("site_name").isNotNull() & F.col("timestamp").isNotNull())
+             .groupBy("site_name", F.to_date("timestamp").alias("_day"))
+             .agg(F.count(F.lit(1)).alias("_n"), F.max(F.struct(
+                 "obs_seq", "timestamp", "chlorophyll_a", "bloom_probability")).alias("_r")))
+    period = ["site_name", "start_day", "end_day"]
+    found = (asked.select(*period).distinct().join(daily, "site_name")
+             .where(F.col("_day").between(F.col("start_day"), F.col("end_day")))
+             .groupBy(*period).agg(F.sum("_n").alias("_n"), F.max("_r").alias("_r")))
+    return asked.join(found, period, "left").select(
+        "request_id", "start_day", "end_day", F.coalesce("_n", F.lit(0)).cast("bigint").alias("rows"), "_r.*")
 
 
 def request_site_resolution(requests: DataFrame, m: DataFrame) -> DataFrame:
@@ -300,12 +330,16 @@ MEASUREMENT_VIEW = ["timestamp", "latitude", "longitude", "chlorophyll_a", "sea_
                     "turbidity", "bloom_label", "bloom_probability"]
 
 
-def site_period_filter(m: DataFrame, site: str, start: str, end: str) -> DataFrame:
+def site_period_filter(m: DataFrame, site: str, start: str, end: str, whole_end_day: bool = False) -> DataFrame:
     """Rows of one exact site name in a closed period, for a single request.
     Bounds are parsed by the request rule; the literal filter reaches the
-    scan, and a date-only end means midnight."""
+    scan.  A date-only end means midnight, or with ``whole_end_day`` the end of
+    that day."""
     bounds = m.sparkSession.createDataFrame([(start, end)], "s string, e string").select(
         parse_iso_timestamp("s").alias("s"), parse_iso_timestamp("e").alias("e"))
     lo, hi = bounds.select("s").scalar(), bounds.select("e").scalar()
-    return (m.where((F.col("site_name") == F.lit(site)) & F.col("timestamp").between(lo, hi))
+    inside = F.col("timestamp").between(lo, hi)
+    if whole_end_day and len(end.strip()) == len("2024-03-01"):
+        inside = (F.col("timestamp") >= lo) & (F.to_date("timestamp") <= F.to_date(hi))
+    return (m.where((F.col("site_name") == F.lit(site)) & inside)
             .select("obs_seq", *MEASUREMENT_VIEW))

@@ -243,6 +243,12 @@ def top_incident_locations(spark, data_dir):
     return incidents.top_incident_locations(_inc(spark, data_dir))
 
 
+def bloom_warning_skill(spark, data_dir):
+    """Per matched site, how well bloom days warned of incidents in the week that followed."""
+    return incidents.bloom_warning_skill(_t(spark, data_dir, "monitoring_sites"), _inc(spark, data_dir),
+                                         _typed(spark, data_dir), _m(spark, data_dir))
+
+
 def site_incident_summary(spark, data_dir):
     """Per matched site: reports, dated reports, first and last report and syndromes."""
     return incidents.site_incident_summary(_t(spark, data_dir, "monitoring_sites"),
@@ -275,6 +281,11 @@ def repair_request_range(spark, data_dir):
     return requests.repair_request_range(_req(spark, data_dir), _m(spark, data_dir))
 
 
+def repaired_request_readings(spark, data_dir):
+    """Every request for a measured site with its period repaired, the rows in it and the last reading."""
+    return requests.repaired_request_readings(_req(spark, data_dir), _m(spark, data_dir))
+
+
 def request_measurements(spark, data_dir):
     """All measurement rows of each valid request's exact site and period."""
     return requests.request_measurements(_req(spark, data_dir), _m(spark, data_dir))

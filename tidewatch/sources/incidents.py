@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewatch.functions.timeparse import parse_report_date
-from tidewatch.sources.measurements import KEEP_SPACES
+from tidewatch.sources.measurements import KEEP_SPACES, NA_TOKENS
+from tidewatch.sources.sinks import path_exists
 
 INCIDENT_COLUMNS = [
     ("incident_id", "bigint"), ("locationText", "string"), ("initialDate", "string"),
@@ -28,19 +29,22 @@ def load_incidents(raw: DataFrame) -> DataFrame:
     )
 
 
-def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_incidents_csv(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read a Latin-1 incident CSV with quoted commas, quotes and line breaks.
 
     ``multiLine`` keeps quoted line breaks inside a field; it also stops a
     single file from being split, which is acceptable for an export of this
     kind (many files still read in parallel).  Columns are selected by header
-    name and cast afterwards."""
+    name and cast afterwards; text that stands for a missing value becomes
+    NULL.  With ``missing_ok`` an absent file gives an empty table."""
+    if missing_ok and not path_exists(spark, path):
+        return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in INCIDENT_COLUMNS))
     raw = (spark.read.option("header", True).option("encoding", "ISO-8859-1")
            .option("multiLine", True).option("escape", '"').option("inferSchema", False)
            .options(**KEEP_SPACES).csv(path))
     cols = []
     for name, typ in INCIDENT_COLUMNS:
-        c = F.col(name) if name in raw.columns else F.lit(None).cast("string")
+        c = F.when(~F.col(name).isin(NA_TOKENS), F.col(name)) if name in raw.columns else F.lit(None).cast("string")
         cols.append((c if typ == "string" else c.try_cast(typ)).alias(name))
     return raw.select(*cols)
 
