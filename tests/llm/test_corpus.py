@@ -198,8 +198,9 @@ def test_near_duplicates(docs, by_id, empty):
 
 
 def test_repeated_lines(docs, by_id, empty):
-    lines = {(k, j): x for k, t in by_id.items() for j, x in enumerate(t.split("\n")) if len(x) >= line_dedup.LEAST_CHARS}
-    want = jaccard_components({at: {x[i:i + 5] for i in range(len(x) - 4)} for at, x in lines.items()})
+    lines = {(k, j): x for k, t in by_id.items() for j, x in enumerate(t.split("\n")) if len(x) >= line_dedup.LEAST_CHARS or x.strip()}
+    want = jaccard_components({at: {x[i:i + 5] for i in range(len(x) - 4)} if len(x) >= line_dedup.LEAST_CHARS else {(x,)}
+                               for at, x in lines.items()})
     found = {(r["doc_id"], j) for r in line_dedup.repeated_lines(docs).collect() for j in r["removed"]}
     gone = {at for at, first in want.items() if at != first}
     # candidates come from hashes that miss few similar lines; what is removed is verified
@@ -207,6 +208,12 @@ def test_repeated_lines(docs, by_id, empty):
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_exactly(spark):
+    rows = [(1, "Share\n\nabba\n \n}"), (2, "share\nShare\n\nbaab\n \nShare"), (3, "é\nShare \n}\né"), (4, None)]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: r["removed"] for r in found.collect()} == {1: [], 2: [1, 5], 3: [2, 3], 4: []}
+
+
 def test_repeats_removed(docs, by_id, empty):
     seen, want = set(), {}
     for k in sorted(by_id):

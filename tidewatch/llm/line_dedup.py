@@ -2,12 +2,15 @@
 
 Each line of some length gets a MinHash signature of its character shingles.
 Lines that agree in a band of the signature are candidates; exact Jaccard
-similarity decides.  Similar lines form components, and of each component the
-first line stays: the one with the least key, then the highest in its text.
+similarity decides.  Shorter lines have too few shingles for that and are only
+alike if they are equal.  Lines that are alike form components, and of each
+component the first line stays: the one with the least key, then the highest in
+its text.
 
 Results for unusual rows: a null or empty text has no lines to remove; short
-and blank lines always stay; rows with the same key and text count as one
-document; an empty table gives an empty result.
+lines of nothing but white space always stay, as they part paragraphs; rows with
+the same key and text count as one document; an empty table gives an empty
+result.
 """
 
 from __future__ import annotations
@@ -25,7 +28,7 @@ from tidewatch.llm.near_duplicates import link_all, marked_slots, similar
 from tidewatch.operators.graph import component_stars
 from tidewatch.session import stored
 
-#: Shorter lines are never removed.
+#: Shorter lines are removed only if they equal another one.
 LEAST_CHARS = 20
 #: Characters of a shingle.
 WIDTH = 5
@@ -37,13 +40,14 @@ _RNG = np.random.default_rng(11)
 _CHAR = _RNG.integers(1, 2**63, WIDTH, dtype=np.uint64) | np.uint64(1)
 _TIMES = _RNG.integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLUS = _RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_WHITE = np.array([c for c in range(0x3001) if chr(c).isspace()], dtype=np.uint32)
 #: Texts taken up at once, which bounds the memory of a step.
 TEXTS = 500
 
 
-def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Over all long enough lines: the shingle hashes, where each line's
-    begin, the line's text and its number there (from 0)."""
+def _lines(texts: list[str | None]) -> tuple[np.ndarray, ...]:
+    """The characters of all texts, where each line begins and ends, the line's
+    text and its number there (from 0)."""
     joined = "\n".join(t or "" for t in texts)
     chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     breaks = np.flatnonzero(chars == 10)
@@ -51,19 +55,45 @@ def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     counts = np.array([(t or "").count("\n") + 1 for t in texts], dtype=np.int64)
     owner = np.repeat(np.arange(len(texts)), counts)
     number = np.arange(len(begins)) - np.repeat(np.cumsum(counts) - counts, counts)
-    long = ends - begins >= LEAST_CHARS
-    begins, ends, owner, number = begins[long], ends[long], owner[long], number[long]
-    sizes = ends - begins - WIDTH + 1
+    return chars, begins, ends, owner, number
+
+
+def _places(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``sizes`` places in a row from each of ``begins``, and where each row begins."""
     first = np.cumsum(sizes) - sizes
-    place = np.arange(int(sizes.sum())) + np.repeat(begins - first, sizes)
+    return np.arange(int(sizes.sum())) + np.repeat(begins - first, sizes), first
+
+
+def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Over all long enough lines: the shingle hashes, where each line's
+    begin, the line's text and its number there (from 0)."""
+    chars, begins, ends, owner, number = _lines(texts)
+    long = ends - begins >= LEAST_CHARS
+    place, first = _places(begins[long], (ends - begins)[long] - WIDTH + 1)
     hashes = np.zeros(len(place), dtype=np.uint64)
     for k in range(WIDTH):
         hashes += chars[place + k] * _CHAR[k]
-    return textscan.mix(hashes), first, owner, number
+    return textscan.mix(hashes), first, owner[long], number[long]
+
+
+def _short_lines(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Over all shorter lines that are not blank: a 128-bit fingerprint of the
+    whole line, the line's text and its number there (from 0)."""
+    chars, begins, ends, owner, number = _lines(texts)
+    sizes = ends - begins
+    short = np.flatnonzero((sizes > 0) & (sizes < LEAST_CHARS))
+    place, first = _places(begins[short], sizes[short])
+    if not len(first):
+        return np.zeros((0, 2), dtype=np.uint64), owner[short], number[short]
+    own = chars[place]
+    at = (place - np.repeat(begins[short], sizes[short])).astype(np.uint64)
+    some = np.logical_or.reduceat(~np.isin(own, _WHITE), first)
+    marks = _marks(textscan.mix(own + (at << np.uint64(32))), first)
+    return marks[some], owner[short][some], number[short][some]
 
 
 def _marks(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A 128-bit fingerprint of each line, in order of its shingles."""
+    """A 128-bit fingerprint of each line from its hashes in order."""
     place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(first, np.diff(np.append(first, len(hashes)))).astype(np.uint64)
     rolled = hashes * (place * np.uint64(2) + np.uint64(1))
     return np.stack([np.add.reduceat(rolled, first), np.add.reduceat(textscan.mix(rolled), first)], axis=1)
@@ -73,15 +103,22 @@ def _binary(marks: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(marks), [None, pa.py_buffer(np.ascontiguousarray(marks))]).cast(pa.binary())
 
 
+def _rows(keys: pa.Array, owner: np.ndarray, number: np.ndarray, marks: np.ndarray, bands: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([keys.take(pa.array(owner)), pa.array(number), _binary(marks), bands], ["key", "line", "mark", "bands"])
+
+
 def _signed(docs: DataFrame) -> DataFrame:
-    """A row for each long enough line: key, line number, mark, its number of
-    shingles and the bands of its signature."""
+    """A row for each line that is not short and blank: key, line number, mark
+    and the bands of its signature, none for a short line."""
     key_type = docs.schema["key"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(k, TEXTS) for k in range(0, whole.num_rows, TEXTS)):
-                hashes, first, owner, number = _shingles(batch.column(1).to_pylist())
+                texts = batch.column(1).to_pylist()
+                marks, owner, number = _short_lines(texts)
+                yield _rows(batch.column(0), owner, number, marks, pa.array([[]] * len(marks), pa.list_(pa.int64())))
+                hashes, first, owner, number = _shingles(texts)
                 if not len(first):
                     continue
                 short = (hashes >> np.uint64(32)).astype(np.uint32)
@@ -89,10 +126,8 @@ def _signed(docs: DataFrame) -> DataFrame:
                 bands = np.zeros((len(first), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
                 for k, values in enumerate(least):
                     bands[:, k // ROWS] = textscan.mix(bands[:, k // ROWS] + np.uint64(1)) + values
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(owner)), pa.array(number), _binary(_marks(hashes, first)),
-                     pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64()))],
-                    ["key", "line", "mark", "bands"])
+                yield _rows(batch.column(0), owner, number, _marks(hashes, first),
+                            pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())))
 
     return docs.select("key", "text").mapInArrow(sign, f"key {key_type}, line long, mark binary, bands array<long>")
 
@@ -133,7 +168,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
     numbers (from 0) of those that another line stands for."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     lines = stored(_signed(docs), "lines")
-    kinds = lines.groupBy("mark").agg(F.first("bands").alias("bands"))
+    kinds = lines.where(F.size("bands") > 0).groupBy("mark").agg(F.first("bands").alias("bands"))
     postings = kinds.select(F.struct(F.col("mark").alias("key")).alias("x"), F.explode("bands").alias("shingle"))
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
     postings = stored(postings.join(common, "shingle", "left_semi"), "postings")
