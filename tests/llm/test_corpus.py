@@ -259,3 +259,13 @@ def test_held_out_quality():
     assert (good >= 0.3).mean() > 0.95 and (bad < 0.3).mean() > 0.95
     assert 0 <= model.score([None, ""])[0] <= 1
     assert compression_score.fit([], ["x"]).score(["anything"])[0] == 0.5
+
+
+def test_score_keeps_the_ratio_of_labels(spark):
+    # made-up texts that do not tell their label, so the score is the share of good ones
+    rng = random.Random(4)
+    rows = [(k, " ".join("".join(rng.choices("aeionrst", k=5)) for _ in range(60)), int(k % 7 > 0)) for k in range(420)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    for sample in (60, 1000):
+        model = compression_score.fit_on_table(table, table, F.lit(True), sample=sample)
+        assert abs(model.score([text for _, text, _ in rows]).mean() - 6 / 7) < 0.08

@@ -4,7 +4,8 @@ Two zstandard dictionaries are made of labelled texts, one of good and one of
 bad ones.  A text that looks like the good ones gets shorter with the good
 dictionary.  The difference of the two compressed sizes, as a share of their
 sum, becomes a probability by logistic calibration on labelled texts that went
-into neither dictionary.
+into neither dictionary.  These weigh as much as all labelled texts of their
+kind, so a score means the same however small a part of them the sample is.
 
 Results for unusual rows: a null or empty text has no difference and gets the
 score that the calibration gives to 0; repeated rows score alike; without
@@ -77,8 +78,10 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"\n".join(pieces)[:DICTIONARY_BYTES]
 
 
-def fit(good: list[str], bad: list[str]) -> Model:
-    """Every third text calibrates, the others make the dictionaries."""
+def fit(good: list[str], bad: list[str], counts: tuple[int, int] | None = None) -> Model:
+    """Every third text calibrates, the others make the dictionaries.
+    ``counts`` says how many good and bad texts there are in all, if these are
+    samples."""
     good, bad = [t for t in good if t], [t for t in bad if t]
     if min(len(good), len(bad)) < 3:
         return Model(b"good text ", b"bad text ")
@@ -86,13 +89,16 @@ def fit(good: list[str], bad: list[str]) -> Model:
     model = Model(_dictionary(part(good, False)), _dictionary(part(bad, False)))
     x = model.difference(part(good, True) + part(bad, True))
     y = np.r_[np.ones(len(part(good, True))), np.zeros(len(part(bad, True)))]
+    # each kind weighs as much as it has texts in all; the weights average 1, or the penalty would lose its hold
+    share = np.array(counts or (len(good), len(bad))) / sum(counts or (len(good), len(bad)))
+    weight = np.where(y == 1, share[0] / y.mean(), share[1] / (1 - y.mean()))
     scale = x.std() or 1.0
     features = np.stack([x / scale, np.ones(len(x))], axis=1)
     weights = np.zeros(2)
     for _ in range(50):  # Newton steps; the small penalty keeps separable data finite
         p = 1 / (1 + np.exp(-features @ weights))
-        gradient = features.T @ (y - p) - 0.01 * weights
-        weights += np.linalg.solve((features * (p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(2), gradient)
+        gradient = features.T @ (weight * (y - p)) - 0.01 * weights
+        weights += np.linalg.solve((features * (weight * p * (1 - p))[:, None]).T @ features + 0.01 * np.eye(2), gradient)
     model.slope, model.offset = float(weights[0] / scale), float(weights[1])
     return model
 
@@ -100,7 +106,11 @@ def fit(good: list[str], bad: list[str]) -> Model:
 def fit_on_table(docs: DataFrame, labels: DataFrame, may_use: Column, key: str = "doc_id", text: str = "text",
                  label: str = "quality", sample: int = SAMPLE) -> Model:
     """Fit on at most ``sample`` labelled documents of each kind, chosen by a
-    hash of the key among the rows of ``labels`` for which ``may_use`` holds."""
+    hash of the key among the rows of ``labels`` for which ``may_use`` holds.
+    All of these that have a text are counted for the calibration."""
+    usable = labels.where(may_use & F.col(label).isin(0, 1)).select(key, label).distinct()
+    with_text = usable.join(docs.where(F.length(text) > 0).select(key), key, "left_semi")
+    counts = {row[label]: row["n"] for row in with_text.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     texts: dict[int, list[str]] = {}
     for kind in (1, 0):
         own = labels.where(may_use & (F.col(label) == kind)).select(key).distinct()
@@ -108,7 +118,7 @@ def fit_on_table(docs: DataFrame, labels: DataFrame, may_use: Column, key: str =
         # at most ``sample`` keys
         rows = docs.select(key, text).join(F.broadcast(chosen), key, "left_semi").orderBy(F.xxhash64(key), key).collect()
         texts[kind] = [row[text] for row in rows]
-    return fit(texts[1], texts[0])
+    return fit(texts[1], texts[0], (counts.get(1, 0), counts.get(0, 0)))
 
 
 def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
