@@ -203,11 +203,18 @@ def test_repeated_lines(docs, by_id, empty):
                                for at, x in lines.items()})
     found = {(r["doc_id"], j) for r in line_dedup.repeated_lines(docs).collect() for j in r["removed"]}
     gone = {at for at, first in want.items() if at != first}
-    # candidates come from hashes that miss few similar lines; what is removed is verified
-    assert found <= gone and len(found) >= 0.95 * len(gone)
+    assert found == gone
     assert line_dedup.repeated_lines(empty).count() == 0
 
 
+def test_hardly_a_similar_line_is_missed(spark):
+    rng = random.Random(12)
+    some = lambda count: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+    pairs = [(begin + some(9), begin + some(9)) for begin in (some(85) for _ in range(4000))]  # similarity 0.82
+    found = line_dedup.repeated_lines(spark.createDataFrame([(0, "\n".join(x for pair in pairs for x in pair))], "doc_id long, text string"))
+    assert len(found.first()["removed"]) >= 0.999 * len(pairs)
+
+
 def test_short_lines_repeat_exactly(spark):
     rows = [(1, "Share\n\nabba\n \n}"), (2, "share\nShare\n\nbaab\n \nShare"), (3, "é\nShare \n}\né"), (4, None)]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))

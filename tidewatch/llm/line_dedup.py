@@ -32,8 +32,8 @@ from tidewatch.session import stored
 LEAST_CHARS = 20
 #: Characters of a shingle.
 WIDTH = 5
-#: Two lines of similarity 0.8 agree in one of the bands with a chance of 99.3 %.
-BANDS, ROWS = 7, 3
+#: Two lines of similarity 0.8 agree in one of the bands with a chance of 99.98 %.
+BANDS, ROWS = 12, 3
 FILTER_BITS = 20
 
 _RNG = np.random.default_rng(11)
