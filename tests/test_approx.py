@@ -31,10 +31,15 @@ def test_top_locations_many_partitions(spark, data_root):
     exact = dict(duckdb.sql(f"SELECT locationText, count(*) FROM '{d}/hab_incidents.parquet' "
                             "WHERE locationText IS NOT NULL GROUP BY 1").fetchall())
     n = sum(exact.values())
-    got = {r[0]: r[1] for r in approx_top_locations(inc, counters=100).collect()}
-    assert {t for t, c in exact.items() if c >= 0.01 * n} <= set(got)
-    for text, est in got.items():
-        assert exact[text] <= est <= exact[text] + n / 100
+    got = {r[0]: r[1] for r in approx_top_locations(inc).collect()}
+    assert got == {t: c for t, c in exact.items() if c >= 0.01 * n}
+
+
+def test_top_locations_among_many_rare_ones(spark):
+    from tidewatch.operators.approx import approx_top_locations
+    rows = [("Bay",)] * 100 + [(f"Pier {k}",) for k in range(5000)] + [(None,)] * 9000
+    found = approx_top_locations(spark.createDataFrame(rows, "locationText string").repartitionByRange(4, "locationText"))
+    assert [tuple(r) for r in found.collect()] == [("Bay", 100)]
 
 
 def test_site_quantiles_rank_bounds(spark, data_root):

@@ -1,17 +1,12 @@
-"""Approximate aggregates with stated error bounds, for dashboards that
-refresh often.  Each keeps a bounded sketch per group or per partition
-instead of exact per-value state."""
+"""Aggregates with stated error bounds, for dashboards that refresh often.
+Quantiles and distinct cells come from a bounded sketch per group; the most
+frequent locations are counted exactly."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewatch.session import ship_package
-
 QUANTILES = [0.5, 0.9, 0.99]
 
 
@@ -38,42 +33,10 @@ def approx_daily_cells(m: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct(F.struct("latitude", "longitude"), rsd).alias("est_cells")))
 
 
-def _partition_summary(k: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = None
-        total = 0
-        for b in batches:
-            vc = b["v"].value_counts()
-            total += int(vc.sum())
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or total == 0:
-            return
-        counts = counts.sort_values(ascending=False, kind="stable")
-        floor = int(counts.iloc[k]) if len(counts) > k else 0
-        top = counts.iloc[:k]
-        yield pd.DataFrame({"v": top.index.astype(object), "c": top.values.astype("int64"),
-                            "floor": floor, "n": total, "first": [True] + [False] * (len(top) - 1)})
-    return summarise
-
-
-def approx_top_locations(incidents: DataFrame, support: float = 0.01,
-                         counters: int = 400) -> DataFrame:
-    """Heavy-hitter location texts with over-estimated counts.
-
-    Every partition keeps its ``counters`` most frequent texts and the
-    count of the next one (an upper bound for any text it dropped).  The
-    merged estimate of a text adds its kept counts and, for partitions that
-    dropped it, their bound: it is never below the exact count and exceeds
-    it by at most n / ``counters``.  Texts estimated at ``support`` of the
-    non-null rows or more are reported; a text absent from every summary
-    has at most n / ``counters`` rows, so no heavy text is missed."""
-    ship_package(incidents.sparkSession)
-    vals = incidents.select(F.col("locationText").alias("v")).where(F.col("v").isNotNull())
-    summ = vals.mapInPandas(_partition_summary(counters),
-                            "v string, c bigint, floor bigint, n bigint, first boolean")
-    totals = summ.where("first").agg(F.sum("n").alias("_n"), F.sum("floor").alias("_floors"))
-    per = summ.groupBy("v").agg(F.sum("c").alias("_c"), F.sum("floor").alias("_seen_floor"))
-    est = per.select("v", (F.col("_c") + totals.select("_floors").scalar() - F.col("_seen_floor"))
-                     .alias("est_incidents"), totals.select("_n").scalar().alias("_n"))
-    return (est.where(F.col("est_incidents") >= F.lit(support) * F.col("_n"))
-            .select(F.col("v").alias("location_text"), F.col("est_incidents").cast("bigint")))
+def approx_top_locations(incidents: DataFrame, support: float = 0.01) -> DataFrame:
+    """Location texts that ``support`` of the non-null rows or more have, with
+    their counts.  These are exact: rows are counted before the shuffle, so
+    only one row per text and partition is sent."""
+    rows = incidents.select(F.col("locationText").alias("location_text")).where(F.col("location_text").isNotNull())
+    counts = rows.groupBy("location_text").agg(F.count(F.lit(1)).alias("est_incidents"))
+    return counts.where(F.col("est_incidents") >= F.lit(support) * rows.agg(F.count(F.lit(1))).scalar())
