@@ -8,7 +8,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.llm import compression_score, decontaminate, line_dedup, mixing, near_duplicates, quality_rules, repeat_removal, token_files
+from tidewatch.llm import (compression_score, decontaminate, line_dedup, mixing, near_duplicates, quality_rules, repeat_removal, token_files,
+                           url_filter, whitening)
 from tidewatch.llm import personal_data as personal_data_model
 from tidewatch.session import scratch_path
 from tidewatch.sources.tables import read_table
@@ -16,6 +17,9 @@ from tidewatch.sources.tables import read_table
 #: Sources weigh 5, 2 and 1 in turn; the mix holds half as many words again as all sources.
 MIX_WEIGHTS, MIX_SHARE = (5, 2, 1), 1.5
 
+#: Which parts of the web are wanted; the longest rule that fits a page decides.
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"), ("com/fr/", "allow"), ("com/de/", "block"))
+
 
 def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict for every document."""
@@ -87,3 +91,13 @@ def repeats_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without passages that occurred before."""
     found = repeat_removal.remove_repeats(read_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The first eight uncorrelated components of every embedding."""
+    return whitening.whiten(read_table(spark, sf_dir, "embeddings"))
+
+
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or as learned from the rules."""
+    return url_filter.judge_urls(read_table(spark, sf_dir, "pages"), URL_RULES)

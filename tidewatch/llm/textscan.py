@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _RNG = np.random.default_rng(20240301)
 BYTE_VALUES = _RNG.integers(1, 2**63, 256, dtype=np.uint64) | np.uint64(1)
@@ -47,6 +48,19 @@ def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterat
             yield batch.slice(start, rows)
 
 
+def bounded_batches(batches: Iterator[pa.RecordBatch], column: int, rows: int = 1000, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows, at most ``rows`` and about ``size`` bytes of the text
+    ``column`` at a time, so that many long texts do not meet in one step.  A
+    single longer text comes alone."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start, done = 0, 0
+        while start < batch.num_rows:
+            until = min(start + rows, max(start + 1, int(np.searchsorted(ends, done + size, side="right"))))
+            yield batch.slice(start, until - start)
+            start, done = until, ends[until - 1]
+
+
 def flat_bytes(column: pa.Array, translate: bytes | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and where each text starts (one more
     entry for the end)."""
