@@ -44,7 +44,7 @@ def path_of(url: Column) -> Column:
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """The longest of the ``rules`` (host and path, verdict) that fits, as a
     struct (rule, verdict), or null.  A rule fits its host and all below it."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule: string, verdict: string>")
     for rule, verdict in sorted(rules, key=lambda r: len(r[0])):
         own_host, slash, rest = rule.partition("/")
         fits = ((host == own_host) | host.endswith(f".{own_host}")) & path.startswith(slash + rest)

@@ -62,7 +62,8 @@ def fixed_point(rows: DataFrame, vector: str = "embedding") -> DataFrame:
     numbers of steps."""
     usable = rows.where(_usable(F.col(vector)))
     usual = usable.groupBy(F.size(vector).alias("size")).count().agg(F.max_by("size", F.struct("count", "size"))).first()[0]
-    entry = lambda c: F.floor(c.cast("double") * STEPS).cast("long") + F.lit(OFFSET)
+    # Spark may do this before it drops a vector with entries too large for it
+    entry = lambda c: F.try_add(F.floor(c.cast("double") * STEPS).cast("long"), F.lit(OFFSET))
     return usable.where(F.size(vector) == usual).withColumn(vector, F.transform(vector, entry))
 
 
