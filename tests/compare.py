@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLE_NAMES = ("monitoring_sites", "source_products", "chl_tiles", "bloom_measurements",
+TABLE_NAMES = ("monitoring_sites", "source_products", "chl_tiles", "monthly_uncertainty_tiles", "bloom_measurements",
                "hab_incidents", "risk_requests", "model_replies")
 
 

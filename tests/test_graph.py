@@ -1,5 +1,6 @@
 """Connected-component jobs against union-find over brute-force edges."""
 
+import datetime as dt
 import os
 import random
 from difflib import SequenceMatcher
@@ -7,7 +8,7 @@ from difflib import SequenceMatcher
 import duckdb
 
 from tests.compare import duck_rows
-from tidewatch.operators.graph import connected_components
+from tidewatch.operators.graph import bloom_tracks, connected_components
 from tidewatch.plans import jobs
 from tidewatch.plans.reference import reference_sql
 
@@ -64,6 +65,29 @@ def test_bloom_patches(spark, data_root):
     assert any(v[0] > 1 for v in want.values())
 
 
+def test_bloom_tracks(spark):
+    # made-up daily cells on a small grid, often above the threshold
+    rng = random.Random(7)
+    start = dt.datetime(2024, 3, 1)
+    places = [(day, i, j) for day in range(9) for i in range(9) for j in range(9) if rng.random() < 0.2]
+    hot = {k: (*place, 11.0 + rng.random()) for k, place in enumerate(places)}
+    rows = [(k, start + dt.timedelta(days=d), 51 + i / 32, -9 + j / 32, c) for k, (d, i, j, c) in hot.items()]
+    rows += [(9000 + i, start, 51 + i / 32, -9.0, 3.0) for i in range(9)]
+    near = [(a, b) for a in hot for b in hot if a < b and hot[a][0] == hot[b][0]
+            and abs(hot[a][1] - hot[b][1]) <= 1 and abs(hot[a][2] - hot[b][2]) <= 1]
+    patch = components(hot, near)
+    follow = [(patch[a], patch[b]) for a in hot for b in hot if hot[b][0] == hot[a][0] + 1 and hot[a][1:3] == hot[b][1:3]]
+    event = components(set(patch.values()), follow)
+    want = {}
+    for key in set(event.values()):
+        cells = [k for k in hot if event[patch[k]] == key]
+        days = [hot[k][0] for k in cells]
+        want[key] = (min(days), max(days), len({patch[k] for k in cells}), len(cells), max(map(days.count, days)), max(hot[k][3] for k in cells))
+    table = spark.createDataFrame(rows, "obs_seq long, time timestamp_ntz, latitude double, longitude double, chl double")
+    got = {r[0]: ((r[1] - start.date()).days, (r[2] - start.date()).days, *r[3:]) for r in bloom_tracks(table, reach=1 / 32).collect()}
+    assert got == want and max(v[2] for v in want.values()) > 3
+
+
 def test_location_groups(spark, data_root):
     d = os.path.join(data_root, "odd")
     locs = sorted({r[0] for r in duckdb.sql(

@@ -6,12 +6,14 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tidewatch.sources.files import scan_grid_files
-from tidewatch.sources.incidents import read_incidents_csv, write_incidents_csv
+from tidewatch.sources.incidents import import_incidents, read_incidents_csv, write_incidents_csv
 from tidewatch.sources.measurements import (MEASUREMENT_COLUMNS, read_measurements_csv,
                                             write_measurements_csv)
+from tidewatch.sources.published import current_folder, publish, put_in_force, read_published, write_version
 from tidewatch.sources.sinks import write_json_records
 
 
@@ -31,7 +33,7 @@ def test_measurements_csv_round_trip(spark, data_root):
     for k, r in a.items():
         for c in ("timestamp", "site_name", "risk_level", "bloom_label"):
             want = r[c]
-            if c == "timestamp" and want in ("", "NaT", "n/a"):
+            if c == "timestamp" and want in ("", "n/a"):
                 want = None
             # the CSV reader keeps text exactly, except NA-like tokens
             if isinstance(want, str) and want.strip() == "" and c != "timestamp":
@@ -73,7 +75,9 @@ def test_incident_files_absent_or_with_missing_values(spark):
 def test_json_records_keep_nulls(spark):
     df = spark.createDataFrame([(1, None, 2.5), (2, "x", None)], "a long, b string, c double")
     out = os.path.join(fresh(), "j")
+    write_json_records(df.where("a = 1"), out)
     write_json_records(df, out)
+    out = current_folder(spark, out)
     lines = [json.loads(x) for f in os.listdir(out) if f.endswith(".json")
              for x in open(os.path.join(out, f))]
     assert sorted(lines, key=lambda r: r["a"]) == [{"a": 1, "b": None, "c": 2.5},
@@ -105,7 +109,7 @@ def test_measurement_table_by_day_round_trip(spark, small):
     m = jobs.build_measurements(spark, small)
     out = os.path.join(fresh(), "m")
     write_measurement_table(m, out, by_day=True)
-    back = spark.read.parquet(out)
+    back = read_published(spark, out)
     assert sorted(back.drop("day").select(*m.columns).collect()) == sorted(m.collect())
     one_day = back.where(F.col("day") == back.select(F.min("day")).first()[0])
     assert "PartitionFilters: [isnotnull(day" in one_day._jdf.queryExecution().executedPlan().toString() \
@@ -126,3 +130,34 @@ def test_csv_without_position_numbers_rows_in_file_order(spark):
     df = read_measurements_csv(spark, folder)
     got = sorted((r["obs_seq"], r["site_name"]) for r in df.collect())
     assert got == [(i, f"Site {i}") for i in rows]
+
+
+def test_table_is_replaced_as_a_whole(spark):
+    path = os.path.join(fresh(), "table")
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, path)
+    publish(spark.range(3), path)
+    reader = read_published(spark, path)
+    version = write_version(spark.range(5), path)  # a run that stops before its version is in force
+    assert read_published(spark, path).count() == 3
+    publish(read_published(spark, path).selectExpr("id + 10 AS id"), path)  # from the table itself
+    assert {r["id"] for r in read_published(spark, path).collect()} == {10, 11, 12}
+    assert reader.count() == 3  # readers of the old version can finish
+    put_in_force(spark, path, version)
+    assert read_published(spark, path).count() == 5
+
+
+def test_incident_files_by_header_and_layout(spark):
+    # made-up exports with every text that stands for a missing value
+    missing = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+               "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
+    folder = fresh()
+    with open(os.path.join(folder, "a.csv"), "w", encoding="latin-1") as file:
+        file.write("incident_id,locationText,initialDate\n" + "".join(f"{k},{text},2024-01-02\n" for k, text in enumerate(missing)))
+    with open(os.path.join(folder, "b.csv"), "w", encoding="latin-1") as file:
+        file.write('initialDate,extra,locationText,incident_id\n20240203,x,NaT,100\n2024,x," Ría, \\""N\n""",101\n20240230,x,na,102\n')
+    paths = [os.path.join(folder, name) for name in ("a.csv", "none.csv", "b.csv")]
+    rows = {r["incident_id"]: (r["location_text"], r["initial_date"] and str(r["initial_date"])[:10])
+            for r in import_incidents(spark, paths, ["YYYYMMDD"]).collect()}
+    assert rows == {k: (None, "2024-01-02") for k in range(len(missing))} | {
+        100: ("NaT", "2024-02-03"), 101: (' Ría, \\"N\n"', None), 102: ("na", None)}

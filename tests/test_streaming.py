@@ -1,6 +1,7 @@
 """Streaming jobs over files that arrive in two rounds, with a restart from
 the checkpoint in between: nothing is lost and nothing is repeated."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -103,3 +104,33 @@ def test_streams_continue_after_an_empty_first_batch(spark, data_root):
     replayed(raw, F.coalesce(F.col("risk_level") == "critical", F.lit(False)),
              lambda s: sjobs.critical_alerts_stream(s, log, ck, alerts))
     assert spark.read.parquet(alerts).count() > 0
+
+
+def digest_by_hand(alerts, coasts):
+    """Sites and new sites per coast and day from all (site_name, day)."""
+    known = {(coasts[n.strip().lower()], n.strip().title(), d) for n, d in alerts if n.strip().lower() in coasts}
+    first = {}
+    for _, site, day in known:
+        first[site] = min(day, first.get(site, day))
+    return {(c, d): (sorted(s for c2, s, d2 in known if (c, d) == (c2, d2)),
+                     sorted(s for c2, s, d2 in known if (c, d) == (c2, d2) and first[s] == d)) for c, _, d in known}
+
+
+def test_alert_digest_is_revised_by_late_alerts_and_survives_a_restart(spark):
+    # made-up sites and alerts; the second round holds a late alert, a repeat and unknown sites
+    sites = spark.createDataFrame([(1, "Abba", "west"), (2, "Bell", "west"), (3, "Cove", "east"), (4, "abba ", "east")],
+                                  "site_ord int, site_name string, coast string")
+    day = lambda k: dt.date(2024, 3, k)
+    rounds = [[("Abba", day(5)), ("Bell", day(5)), ("Cove", day(7)), ("Open Water", day(5))],
+              [(" abba ", day(3)), ("Abba", day(5)), ("Bell", day(9)), ("Nowhere", day(1))],
+              [("Cove", day(7)), ("BELL", day(4))]]
+    source, out, ck = os.path.join(fresh(), "in"), os.path.join(fresh(), "out"), os.path.join(fresh(), "ck")
+    told, coasts = [], {"abba": "west", "bell": "west", "cove": "east"}
+    for rows in rounds:  # each round is a new start from the checkpoint
+        spark.createDataFrame(rows, "site_name string, day date").coalesce(1).write.mode("append").parquet(source)
+        stream = spark.readStream.schema("site_name string, day date").parquet(source)
+        sjobs.alert_digest_stream(stream, sites, out, ck).awaitTermination()
+        told += rows
+        got = current(spark.read.schema(sjobs.DIGEST_LOG).parquet(f"{out}/digest"), ["coast", "day"]).collect()
+        assert {(r["coast"], r["day"]): (r["sites"], r["new_sites"]) for r in got} == digest_by_hand(told, coasts)
+        assert len(got) == len(digest_by_hand(told, coasts))

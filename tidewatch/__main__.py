@@ -3,8 +3,9 @@
     python -m tidewatch list
     python -m tidewatch run JOB --data DIR --out PATH [--format parquet|json|csv] [--cluster]
 
-Parquet output replaces the table at PATH (the measurement table keeps
-obs_seq so file order survives); ``json`` writes JSON Lines with NULL
+The result replaces the table at PATH as a whole: it is a new folder there,
+whose name is printed (the measurement table keeps obs_seq so file order
+survives); ``json`` writes JSON Lines with NULL
 fields kept; ``csv`` writes a header CSV with text kept exactly.
 """
 
@@ -16,7 +17,9 @@ import sys
 
 from tidewatch.plans import jobs
 from tidewatch.session import build_session
-from tidewatch.sources.sinks import replace_table, write_json_records
+from tidewatch.sources.measurements import write_measurements_csv
+from tidewatch.sources.published import current_folder, publish
+from tidewatch.sources.sinks import write_json_records
 
 # Jobs whose natural output is JSON records (the site listing and the
 # per-request measurement rows are served as JSON).
@@ -55,10 +58,10 @@ def main(argv: list[str] | None = None) -> int:
     if fmt == "json":
         write_json_records(df, args.out)
     elif fmt == "csv":
-        from tidewatch.sources.measurements import KEEP_SPACES
-        df.write.mode("overwrite").option("header", True).options(**KEEP_SPACES).csv(args.out)
+        write_measurements_csv(df, args.out)
     else:
-        replace_table(df, args.out, sort_within=SORT_KEYS.get(args.job))
+        publish(df, args.out, sort_within=SORT_KEYS.get(args.job))
+    print(current_folder(spark, args.out))
     return 0
 
 

@@ -9,6 +9,9 @@ expression stays inside whole-stage codegen.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,11 @@ ISO_WITH_TIME = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):([0-5]\d)\z"
 DAY_MONTH_YEAR = r"^(\d{2})/(\d{2})/(\d{4})\z"
 BARE_YEAR = r"^(\d{4})\z"
 
+# The digits that each field of a layout stands for.
+LAYOUT_FIELDS = {"YYYY": r"\d{4}", "MM": r"\d{2}", "DD": r"\d{2}", "hh": r"\d{2}", "mm": r"\d{2}", "ss": r"[0-5]\d"}
+# Further layouts in which incident reports are dated.
+REPORT_LAYOUTS = ("DD/MM/YYYY", "YYYY")
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -55,16 +63,29 @@ def parse_iso_timestamp(c) -> Column:
     return F.when(t.rlike(ISO_DATE_TIME), _iso(t))
 
 
-def parse_report_date(c) -> Column:
-    """Incident report dates, after trimming surrounding spaces:
-    ``YYYY-MM-DD``, ``YYYY-MM-DD HH:MM:SS``, ``DD/MM/YYYY`` or a bare year
-    (January 1).  Unreal dates and any other text give NULL."""
-    t = F.trim(_col(c))
-    dmy = _make(_num(t, 7, 4), _num(t, 4, 2), _num(t, 1, 2))
-    year = _make(_num(t, 1, 4), F.lit(1), F.lit(1))
-    return (F.when(t.rlike(ISO_DATE_TIME), _iso(t))
-            .when(t.rlike(DAY_MONTH_YEAR), dmy)
-            .when(t.rlike(BARE_YEAR), year))
+def parse_layout(c, layout: str) -> Column:
+    """Text in a fixed layout such as ``DD/MM/YYYY`` or ``YYYYMMDD hh:mm:ss``
+    that names a real date and time; anything else gives NULL.  A month or day
+    that the layout lacks is the first, a missing time is midnight."""
+    t = _col(c)
+    pattern = re.escape(layout)
+    for field, digits in LAYOUT_FIELDS.items():
+        pattern = pattern.replace(field, digits)
+    field = lambda name, default: _num(t, layout.index(name) + 1, len(name)) if name in layout else F.lit(default)
+    made = _make(field("YYYY", 1), field("MM", 1), field("DD", 1), field("hh", 0), field("mm", 0), field("ss", 0))
+    return F.when(t.rlike(rf"^{pattern}\z"), made)
+
+
+def parse_dates(c, layouts: Sequence[str] = ()) -> Column:
+    """``parse_iso_timestamp``, or else the first of the ``layouts`` that fits."""
+    return F.coalesce(parse_iso_timestamp(c), *[parse_layout(c, layout) for layout in layouts])
+
+
+def parse_report_date(c, layouts: Sequence[str] = REPORT_LAYOUTS) -> Column:
+    """Incident report dates, after trimming surrounding spaces: ISO dates with
+    or without a time, and the ``layouts`` (by default ``DD/MM/YYYY`` or a bare
+    year).  Unreal dates and any other text give NULL."""
+    return parse_dates(F.trim(_col(c)), layouts)
 
 
 def report_date_form(c) -> Column:
@@ -90,3 +111,10 @@ def present(c) -> Column:
     """True for a double that is neither NULL nor NaN."""
     x = _col(c)
     return x.isNotNull() & ~F.isnan(x)
+
+
+def micros(c) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp,
+    independent of the session time zone."""
+    x = _col(c)
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), x)

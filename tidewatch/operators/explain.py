@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.text import fixed, whole
 from tidewatch.session import checkpoint_root, ship_package
-from tidewatch.sources.sinks import path_exists
+from tidewatch.sources.published import path_exists
 from tidewatch.operators.replies import reply_text
 
 MAX_TOKENS = 1000

@@ -62,10 +62,10 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             .select("id", F.coalesce("label", "id").alias("label")))
 
 
-def bloom_patches(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
-    """Connected areas of cells above ``threshold`` on the same time step,
-    adjacent when within ``reach`` degrees in both latitude and longitude
-    (diagonals included).  Candidate neighbours come from an equi-join on
+def patch_cells(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
+    """The cells above ``threshold`` with the ``patch_key`` of the connected area
+    they are in: cells of the same time step are adjacent when within ``reach``
+    degrees in both latitude and longitude (diagonals included).  Candidate neighbours come from an equi-join on
     (time, bucket) with buckets at least ``reach`` wide, never all pairs."""
     hot = stored(cells.where(F.col("chl") > F.lit(threshold)).select(
         "obs_seq", "time", "latitude", "longitude", "chl"), "hot-cells")
@@ -85,13 +85,34 @@ def bloom_patches(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05
                     & (F.abs(F.col("lo") - F.col("lob")) <= F.lit(reach)))
              .select("src", "dst"))
     comp = connected_components(hot.select(F.col("obs_seq").alias("id")), edges)
-    return (hot.join(comp.withColumnRenamed("id", "obs_seq"), "obs_seq")
-            .groupBy(F.col("label").alias("patch_key"))
+    return hot.join(comp.withColumnsRenamed({"id": "obs_seq", "label": "patch_key"}), "obs_seq")
+
+
+def bloom_patches(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
+    """One row per connected area of ``patch_cells``."""
+    return (patch_cells(cells, threshold, reach).groupBy("patch_key")
             .agg(F.first("time").alias("time"), F.count(F.lit(1)).alias("cells"),
                  F.max("chl").alias("chl_max"), F.avg("latitude").alias("centre_lat"),
                  F.avg("longitude").alias("centre_lon")))
 
 
+def bloom_tracks(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
+    """Blooms followed through time.  Patches of consecutive dates that share a
+    cell position belong to one event, through merges and splits; a date without
+    a patch ends it.  One row per event, named by its least ``patch_key``."""
+    hot = stored(patch_cells(cells, threshold, reach).withColumn("day", F.to_date("time")), "patches")
+    here = hot.select("latitude", "longitude", "day", F.col("patch_key").alias("src")).distinct()
+    next_day = here.select("latitude", "longitude", F.date_sub("day", 1).alias("day"), F.col("src").alias("dst"))
+    links = here.join(next_day, ["latitude", "longitude", "day"]).select("src", "dst")
+    events = connected_components(hot.select(F.col("patch_key").alias("id")), links)
+    patches = hot.groupBy("patch_key", "day").agg(F.count(F.lit(1)).alias("cells"), F.max("chl").alias("chl_max"))
+    days = (patches.join(events.withColumnsRenamed({"id": "patch_key", "label": "event_key"}), "patch_key")
+            .groupBy("event_key", "day").agg(F.count(F.lit(1)).alias("patches"), F.sum("cells").alias("cells"), F.max("chl_max").alias("chl_max")))
+    return days.groupBy("event_key").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("patches").alias("patches"),
+        F.sum("cells").alias("cell_days"), F.max("cells").alias("max_cells"), F.max("chl_max").alias("chl_max"))
+
+
 def incident_location_groups(incidents: DataFrame, cutoff: float = 0.8) -> DataFrame:
     """Spelling groups: distinct location texts linked when either direction
     of their similarity reaches ``cutoff``, grouped transitively.  group_key

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.functions.timeparse import micros
 from tidewatch.operators.catalog import maybe_broadcast
 from tidewatch.sources.grid import (BOX, CHLOROPHYLL_NAMES, DEFAULT_AS_OF, PERIOD_END_DAYS,
                                     PERIOD_START_DAYS, flatten_tiles, tile_overlaps)
@@ -203,3 +204,48 @@ def monthly_daily_agreement(tiles: DataFrame, products: DataFrame,
     return joined.select(
         "product_id", "time", "latitude", "longitude", "monthly_chl", "daily_mean", "daily_count",
         F.when(F.col("daily_mean") != 0, F.col("monthly_chl") / F.col("daily_mean")).alias("ratio"))
+
+
+def cloud_gap_fill(tiles: DataFrame, product: str = DAILY_PRODUCT, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every cell of a daily product in box and period; one without a value gets
+    a linear interpolation between the nearest values before and after it at the
+    same position.  Nothing is extrapolated, and ``gap_days`` tells how far apart
+    the two values are.
+
+    One shuffle by position serves both directions: each is a running maximum
+    over the position's own times, so a longer record costs no more per cell."""
+    cells = subset_cells(tiles, as_of, products=[product]).withColumn("_us", micros("time"))
+    # of several values at one position and time the earliest in file order counts
+    value = F.when(F.col("chl").isNotNull(), F.struct(F.col("_us").alias("us"), (-F.col("obs_seq")).alias("first"), "chl"))
+    backwards = F.when(F.col("chl").isNotNull(), F.struct((-F.col("_us")).alias("us"), (-F.col("obs_seq")).alias("first"), "chl"))
+    position = Window.partitionBy("latitude", "longitude")
+    earlier = position.orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    later = position.orderBy((-F.col("_us"))).rangeBetween(Window.unboundedPreceding, -1)
+    found = cells.withColumns({"_before": F.max(value).over(earlier), "_after": F.max(backwards).over(later)})
+    start, end = F.col("_before.chl"), F.col("_after.chl")
+    gap = -F.col("_after.us") - F.col("_before.us")
+    between = start + (end - start) * ((F.col("_us") - F.col("_before.us")) / gap)
+    filled = F.col("chl").isNull() & F.col("_before").isNotNull() & F.col("_after").isNotNull()
+    return found.select(
+        "obs_seq", "time", "latitude", "longitude",
+        F.when(filled, F.greatest(F.least(start, end), F.least(F.greatest(start, end), between))).otherwise(F.col("chl")).alias("chl"),
+        filled.alias("filled"), F.when(filled, gap / F.lit(86_400_000_000.0)).alias("gap_days"))
+
+
+def monthly_product_bias(tiles: DataFrame, products: DataFrame, uncertainty_tiles: DataFrame,
+                         daily_product: str = DAILY_PRODUCT, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Per monthly product and month: how its cells compare with the daily
+    record, each weighted by the inverse square of its stated uncertainty
+    (percent), and the share that agrees within it.  Cells without a usable
+    uncertainty are only counted."""
+    compared = monthly_daily_agreement(tiles, products, daily_product, as_of).where(F.col("ratio").isNotNull())
+    place = ["product_id", "time", "latitude", "longitude"]
+    stated = (flatten_tiles(uncertainty_tiles).where(F.col("value") > 0)
+              .withColumn("time", F.col("time").cast("timestamp_ntz"))
+              .groupBy(*place).agg(F.min_by("value", "obs_seq").alias("u")))
+    rows = compared.join(stated, place, "left")
+    weight = 1 / (F.col("u") * F.col("u"))
+    within = F.when(F.col("u").isNotNull(), (F.abs(F.col("ratio") - 1) <= F.col("u") / 100).cast("double"))
+    return rows.groupBy("product_id", "time").agg(
+        F.count("u").alias("cells"), F.count(F.when(F.col("u").isNull(), 1)).alias("cells_without"),
+        F.try_divide(F.sum(F.col("ratio") * weight), F.sum(weight)).alias("weighted_ratio"), F.avg(within).alias("within_share"))

@@ -15,20 +15,13 @@ from tidewatch.functions.noise import covariate_draws
 from tidewatch.functions.scoring import (RISK_LEVELS, bloom_label, bloom_probability,
                                          level_table, risk_level)
 from tidewatch.functions.text import fixed
-from tidewatch.functions.timeparse import present
+from tidewatch.functions.timeparse import micros, present
 from tidewatch.operators.ranking import rank_rows
 from tidewatch.operators.spatial import OPEN_WATER_NAME
 
 DEFAULT_SEED = 42
 
 
-def micros(c) -> Column:
-    """Microseconds since 1970-01-01 00:00:00 of a zoneless timestamp,
-    independent of the session time zone."""
-    x = F.col(c) if isinstance(c, str) else c
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), x)
-
-
 def dataset_summary(m: DataFrame) -> DataFrame:
     """One row: rows, distinct (lat, lon) pairs (a NULL is a value of its
     own), named sites other than open water, time extent and chlorophyll

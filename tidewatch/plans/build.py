@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 from tidewatch.functions.noise import covariate_draws
 from tidewatch.functions.scoring import score
 from tidewatch.operators.grid import chlorophyll_cells, preferred_product
+from tidewatch.operators.ranking import rank_rows
 from tidewatch.operators.spatial import DEFAULT_RADIUS, assign_nearest_site
 from tidewatch.sources.grid import CHLOROPHYLL_NAMES, DEFAULT_AS_OF, flatten_tiles
+from tidewatch.sources.measurements import RENAMES
+from tidewatch.sources.published import current_folder, publish, read_published
 
 DATA_SOURCE = "copernicus_satellite"
+# Sources whose rows newly delivered tiles replace.
+SATELLITE_SOURCES = ("satellite_l4", DATA_SOURCE)
 DEFAULT_SEED = 42
 
 OUTPUT_COLUMNS = ["obs_seq", "timestamp", "latitude", "longitude", "chlorophyll_a", "site_id",
@@ -52,15 +57,41 @@ def build_measurements(tiles: DataFrame, products: DataFrame, sites: DataFrame,
     return measurements_from_cells(cells, sites, radius, seed)
 
 
-def write_measurement_table(measurements: DataFrame, path: str, by_day: bool = False) -> None:
-    """Replace the measurement table at ``path``.  Rows are sorted by
-    ``obs_seq`` within each output file so file order survives a reader
-    that ignores the column.  ``by_day`` partitions the files by calendar
-    day (a ``day`` column), so period filters and joins on the day prune
-    whole partitions."""
-    from tidewatch.sources.sinks import replace_table
+def write_measurement_table(measurements: DataFrame, path: str, by_day: bool = False) -> DataFrame:
+    """Replace the measurement table at ``path`` as a whole (see
+    ``sources.published``) and return it as read back.  Rows are sorted by
+    ``obs_seq`` within each output file so file order survives a reader that
+    ignores the column.  ``by_day`` partitions the files by calendar day (a
+    ``day`` column), so period filters and joins on the day prune whole partitions."""
     if by_day:
-        replace_table(measurements.withColumn("day", F.to_date("timestamp")), path,
-                      sort_within=["obs_seq"], partition_by=["day"])
-    else:
-        replace_table(measurements, path, sort_within=["obs_seq"])
+        measurements = measurements.withColumn("day", F.to_date("timestamp"))
+    return publish(measurements, path, sort_within=["obs_seq"], partition_by=["day"] if by_day else None)
+
+
+def refreshed_measurements(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The measurement file ``old`` brought up to date with rows scored from
+    newly delivered tiles.  A satellite row goes if a new one has its date and
+    position (to 6 decimals); all else stays, buoy rows and incomplete ones
+    included.  Old rows come first, then the new ones, each in their order, and
+    are numbered from 0.  Doing it again with the same tiles changes nothing."""
+    place = lambda df: df.select(F.to_date("timestamp").alias("_day"), F.round("latitude", 6).alias("_lat"), F.round("longitude", 6).alias("_lon"))
+    # only rows that can be replaced take part in the join, so that the many
+    # without a position or source do not meet in one task
+    replaceable = F.coalesce(F.col("data_source").isin(*SATELLITE_SOURCES) & F.col("timestamp").isNotNull()
+                             & F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), F.lit(False))
+    keyed = old.where(replaceable).withColumns({
+        "_day": F.to_date("timestamp"), "_lat": F.round("latitude", 6), "_lon": F.round("longitude", 6)})
+    kept = keyed.join(place(new).distinct(), ["_day", "_lat", "_lon"], "left_anti").select(*old.columns)
+    every = old.where(~replaceable).unionByName(kept).withColumn("_new", F.lit(0)).unionByName(
+        new.withColumnsRenamed(RENAMES).withColumn("_new", F.lit(1)))
+    ranked = rank_rows(every, ["_new", "obs_seq"], "_place")
+    return ranked.withColumn("obs_seq", F.col("_place") - 1).select(*old.columns)
+
+
+def refresh_measurement_table(path: str, new: DataFrame, first: DataFrame) -> DataFrame:
+    """Refresh the published measurement table at ``path`` with ``new`` rows and
+    return the version now in force.  Where there is no table yet, ``first`` is
+    taken as the one before.  A stop at any time leaves the old version."""
+    spark = new.sparkSession
+    old = read_published(spark, path) if current_folder(spark, path) else first
+    return write_measurement_table(refreshed_measurements(old, new), path)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidewatch.operators import (approx, context, graph, grid, incidents, measurements, ml,
+from tidewatch.operators import (approx, context, curation, graph, grid, incidents, measurements, ml,
                                  overview, replies, requests, spatial)
 from tidewatch.operators import explain
 from tidewatch.plans import build
+from tidewatch.session import scratch_path
 from tidewatch.sources.grid import grid_flatten as _grid_flatten
 from tidewatch.sources.incidents import load_incidents as _load_incidents
 from tidewatch.sources.measurements import load_measurements as _load_measurements
@@ -115,8 +116,36 @@ def monthly_daily_agreement(spark, data_dir):
                                         _t(spark, data_dir, "source_products"))
 
 
+def monthly_product_bias(spark, data_dir):
+    """Per monthly product and month: agreement with the daily record, each cell trusted by its stated uncertainty."""
+    return grid.monthly_product_bias(_t(spark, data_dir, "chl_tiles"), _t(spark, data_dir, "source_products"),
+                                     _t(spark, data_dir, "monthly_uncertainty_tiles"))
+
+
+def cloud_gap_fill(spark, data_dir):
+    """The daily chlorophyll grid with cloud gaps filled from the nearest clear days before and after."""
+    return grid.cloud_gap_fill(_t(spark, data_dir, "chl_tiles"))
+
+
 # --- measurement file -----------------------------------------------------
 
+def measurement_refresh(spark, data_dir):
+    """The measurement file brought up to date from newly delivered tiles: a new version of the published table."""
+    new = build_measurements(spark, data_dir)
+    return build.refresh_measurement_table(scratch_path(spark, "measurement-table"), new, first=_m(spark, data_dir))
+
+
+def curate_measurements(spark, data_dir):
+    """The measurement file repaired: names restored, scores recomputed, repeats merged, unusable rows set aside."""
+    return curation.curate_measurements(_t(spark, data_dir, "bloom_measurements"), _t(spark, data_dir, "monitoring_sites"),
+                                        scratch_path(spark, "curated")).clean
+
+
+def satellite_buoy_matchup(spark, data_dir):
+    """Each buoy observation against the satellite cells around it on the same day."""
+    return curation.satellite_buoy_matchup(_t(spark, data_dir, "bloom_measurements"))
+
+
 def load_measurements(spark, data_dir):
     """The measurement file in typed form: strict timestamps, NaN as missing, sst renamed."""
     return _m(spark, data_dir)
@@ -363,6 +392,11 @@ def bloom_patches(spark, data_dir):
     return graph.bloom_patches(grid.daily_cells(_t(spark, data_dir, "chl_tiles")))
 
 
+def bloom_tracks(spark, data_dir):
+    """Blooms followed from day to day: span, patches, size and peak of each event."""
+    return graph.bloom_tracks(grid.daily_cells(_t(spark, data_dir, "chl_tiles")))
+
+
 def incident_location_groups(spark, data_dir):
     """Spelling variants of incident locations grouped by transitive similarity."""
     return graph.incident_location_groups(_inc(spark, data_dir))

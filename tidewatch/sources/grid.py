@@ -30,10 +30,10 @@ def distinct_deliveries(tiles: DataFrame) -> DataFrame:
 
 
 def tile_overlaps(lat_min: float, lat_max: float, lon_min: float, lon_max: float) -> Column:
-    """Tile-level box test on the (ascending) coordinate arrays: tiles that
-    cannot hold an in-box cell are dropped before they are exploded."""
-    return ((F.element_at("lat", 1) <= F.lit(lat_max)) & (F.element_at("lat", -1) >= F.lit(lat_min))
-            & (F.element_at("lon", 1) <= F.lit(lon_max)) & (F.element_at("lon", -1) >= F.lit(lon_min)))
+    """Tile-level box test on the coordinate arrays, rising or falling: tiles
+    that cannot hold an in-box cell are dropped before they are exploded."""
+    return ((F.array_min("lat") <= F.lit(lat_max)) & (F.array_max("lat") >= F.lit(lat_min))
+            & (F.array_min("lon") <= F.lit(lon_max)) & (F.array_max("lon") >= F.lit(lon_min)))
 
 
 def flatten_tiles(tiles: DataFrame, keep: list[str] | None = None, dedup: bool = True) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timeparse import parse_report_date
+from tidewatch.functions.timeparse import REPORT_LAYOUTS, parse_report_date
 from tidewatch.sources.measurements import KEEP_SPACES, NA_TOKENS
-from tidewatch.sources.sinks import path_exists
+from tidewatch.sources.published import path_exists
 
 INCIDENT_COLUMNS = [
     ("incident_id", "bigint"), ("locationText", "string"), ("initialDate", "string"),
@@ -16,13 +19,14 @@ INCIDENT_COLUMNS = [
 ]
 
 
-def load_incidents(raw: DataFrame) -> DataFrame:
-    """Typed incidents: report date parsed (see ``parse_report_date``),
-    location text kept exactly as stored, other columns copied."""
+def load_incidents(raw: DataFrame, layouts: Sequence[str] = REPORT_LAYOUTS) -> DataFrame:
+    """Typed incidents: report date parsed (see ``parse_report_date``, which
+    takes the ``layouts``), location text kept exactly as stored, other columns
+    copied."""
     return raw.select(
         F.col("incident_id").cast("bigint").alias("incident_id"),
         F.col("locationText").alias("location_text"),
-        parse_report_date("initialDate").alias("initial_date"),
+        parse_report_date("initialDate", layouts).alias("initial_date"),
         F.col("country"), F.col("syndrome"), F.col("causative_genus"),
         F.col("cells_per_litre").cast("bigint").alias("cells_per_litre"),
         F.col("notes"),
@@ -49,6 +53,15 @@ def read_incidents_csv(spark: SparkSession, path: str, missing_ok: bool = False)
     return raw.select(*cols)
 
 
+def import_incidents(spark: SparkSession, paths: Sequence[str], layouts: Sequence[str] = ()) -> DataFrame:
+    """Typed incidents of all export files (or folders of such) at ``paths``.
+    Each is read by its own header, so the order of columns may differ; one that
+    is absent adds no rows.  ``layouts`` lists the forms of dates other than ISO."""
+    parts = [read_incidents_csv(spark, path, missing_ok=True) for path in paths]
+    return load_incidents(reduce(DataFrame.unionByName, parts), layouts)
+
+
 def write_incidents_csv(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("header", True).option("encoding", "ISO-8859-1")
+    """A Latin-1 export in a new folder; characters that Latin-1 lacks become ``?``."""
+    (df.write.option("header", True).option("encoding", "ISO-8859-1")
      .option("escape", '"').option("quoteAll", True).options(**KEEP_SPACES).csv(path))

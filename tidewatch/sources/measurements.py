@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewatch.functions.timeparse import nan_to_null, parse_iso_timestamp
-from tidewatch.sources.sinks import path_exists
+from tidewatch.functions.timeparse import nan_to_null, parse_dates
+from tidewatch.sources.published import current_folder, path_exists, publish
 
 # Columns of the measurement table as the scoring run writes it, in order.
 MEASUREMENT_COLUMNS = [
@@ -25,13 +27,15 @@ RENAMES = {"sst": "sea_surface_temperature"}
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 # Text the backend's CSV reader treats as a missing value.
-NA_TOKENS = ["", "NA", "N/A", "n/a", "NaN", "nan", "null", "NULL", "None", "<NA>", "NaT", "-NaN", "-nan"]
+NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
+             "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 
-def load_measurements(raw: DataFrame) -> DataFrame:
+def load_measurements(raw: DataFrame, layouts: Sequence[str] = ()) -> DataFrame:
     """Typed form of the measurement file as the backend loads it.
 
-    The timestamp text is parsed strictly (see ``parse_iso_timestamp``), NaN
+    The timestamp text is parsed strictly (see ``parse_iso_timestamp``; the
+    caller may list further ``layouts``), NaN
     in every double column becomes NULL, ``sst`` is renamed
     ``sea_surface_temperature`` and every other value is kept exactly.  No row
     is dropped; ``obs_seq`` carries file order.
@@ -39,7 +43,7 @@ def load_measurements(raw: DataFrame) -> DataFrame:
     cols = []
     for name, typ in MEASUREMENT_COLUMNS:
         if name == "timestamp":
-            c = parse_iso_timestamp(F.col("timestamp"))
+            c = parse_dates(F.col("timestamp"), layouts)
         elif typ == "double":
             c = nan_to_null(F.col(name).cast("double"))
         else:
@@ -50,12 +54,12 @@ def load_measurements(raw: DataFrame) -> DataFrame:
 
 def read_measurements_csv(spark: SparkSession, path: str, missing_ok: bool = False) -> DataFrame:
     """Read the measurement CSV by header name, every column as text first,
-    then cast.  An explicit schema would bind by position, so it is not used.
+    then cast; of a replaced table the version in force.  An explicit schema would bind by position, so it is not used.
     Without an ``obs_seq`` column, file order is taken from the scan."""
     if missing_ok and not path_exists(spark, path):
         return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in MEASUREMENT_COLUMNS))
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .options(**KEEP_SPACES).csv(path))
+           .options(**KEEP_SPACES).csv(current_folder(spark, path) or path))
     if "obs_seq" not in raw.columns:
         raw = with_file_order(raw)
     out = []
@@ -85,7 +89,7 @@ def with_file_order(raw: DataFrame, name: str = "obs_seq") -> DataFrame:
 
 
 def write_measurements_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a header CSV (a folder of part files).  Text
-    is written exactly: Spark's CSV writer would otherwise trim surrounding
-    spaces, which are part of some site names."""
-    df.write.mode("overwrite").option("header", True).options(**KEEP_SPACES).csv(path)
+    """Replace the header CSV at ``path`` (see ``published``).  Text is written
+    exactly: Spark's CSV writer would otherwise trim surrounding spaces, which
+    are part of some site names."""
+    publish(df, path, format="csv", header=True, **KEEP_SPACES)

@@ -1,28 +1,13 @@
-"""Writers: JSON records, tables replaced whole, and keyed upserts."""
+"""Writing results for others to read."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+from tidewatch.sources.published import publish
 
 
 def write_json_records(df: DataFrame, path: str) -> None:
-    """JSON Lines, one object per row, NULL fields written as null."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
-
-
-def replace_table(df: DataFrame, path: str, sort_within: list[str] | None = None,
-                  partition_by: list[str] | None = None) -> None:
-    """Overwrite the Parquet table at ``path`` with ``df``.  Sorting within
-    partitions (e.g. by obs_seq) keeps file order readable without a global
-    sort; partitioning by a date column lets later period filters prune."""
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
-    w = out.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    """JSON Lines, one object per row, NULL fields written as null; replaces the
+    version that was in force at ``path``."""
+    publish(df, path, format="json", ignoreNullFields=False)

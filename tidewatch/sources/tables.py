@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-TABLES = ("monitoring_sites", "source_products", "chl_tiles", "bloom_measurements",
+TABLES = ("monitoring_sites", "source_products", "chl_tiles", "monthly_uncertainty_tiles", "bloom_measurements",
           "hab_incidents", "risk_requests", "model_replies")
 
 

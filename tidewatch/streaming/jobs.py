@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidewatch.functions.timeparse import parse_iso_timestamp
+from tidewatch.operators.catalog import maybe_broadcast
 from tidewatch.operators.context import prepare_context_inputs, risk_context_from
-from tidewatch.operators.measurements import micros
+from tidewatch.functions.timeparse import micros
 from tidewatch.operators.replies import reply_text
 from tidewatch.plans.build import measurements_from_cells
 from tidewatch.session import checkpoint_root
-from tidewatch.sources.sinks import path_exists
+from tidewatch.sources.published import path_exists
 from tidewatch.streaming.keyed import write_batch
 
 DAILY_PRODUCT = "oc_chl_nrt_daily_4km"
 # Stated because a folder to which only empty batches were written holds no schema.
 ALERT_LOG = "site_name string, day date, first_obs_seq bigint, critical_rows bigint, batch_id bigint"
+ALERTS = "site_name string, day date, first_obs_seq bigint, critical_rows bigint, raised_in_batch bigint, batch_id bigint"
+ALERTED_SITES = "coast string, site string, day date, batch_id bigint"
+DIGEST_LOG = "coast string, day date, sites array<string>, new_sites array<string>, batch_id bigint"
 
 
 def _start(stream: DataFrame, fn, checkpoint: str, available_now: bool, name: str,
@@ -103,16 +107,49 @@ def critical_alerts_stream(measurements: DataFrame, log: str, checkpoint: str,
         spark = df.sparkSession
         if alerts is not None:
             fresh = df
-            if path_exists(spark, log):
-                earlier = (spark.read.schema(ALERT_LOG).parquet(log).where(F.col("batch_id") < batch_id)
+            if path_exists(spark, alerts):
+                # one row for each site-day already raised, however often it was updated since
+                earlier = (spark.read.schema(ALERTS).parquet(alerts).where(F.col("batch_id") < batch_id)
                            .select("site_name", "day"))
                 fresh = df.join(earlier, ["site_name", "day"], "left_anti")
-            write_batch(fresh.withColumn("raised_in_batch", F.lit(batch_id)), alerts, batch_id)
+            write_batch(fresh.withColumn("raised_in_batch", F.lit(batch_id).cast("bigint")), alerts, batch_id)
         write_batch(df, log, batch_id)
 
     return _start(agg, batch, checkpoint, available_now, "critical_alerts", mode="update")
 
 
+def alert_digest_stream(alerts: DataFrame, sites: DataFrame, folder: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
+    """Per coast and day the catalog sites with an alert, and those alerted for
+    the first time, as an upsert log at ``folder``/digest.
+
+    ``alerts`` (site_name, day) is read as a stream; one may come again.  A late
+    alert can make a site new on an earlier day, so besides the days of a batch's
+    alerts those are revised on which its sites counted as new before.  The
+    site-days known so far are kept at ``folder``/alerted, by batch, so a batch
+    that is run again finds exactly what it found the first time."""
+    key = lambda name: F.lower(F.trim(name))
+    catalog = maybe_broadcast(sites.groupBy(key("site_name").alias("_key")).agg(
+        F.min_by(F.struct("coast", F.col("site_name").alias("site")), "site_ord").alias("_site")))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        known = df.withColumn("_key", key("site_name")).join(catalog, "_key").select("_site.coast", "_site.site", "day").distinct()
+        write_batch(known, f"{folder}/alerted", batch_id)
+        seen = spark.read.schema(ALERTED_SITES).parquet(f"{folder}/alerted")
+        fresh, before = seen.where(F.col("batch_id") == batch_id), seen.where(F.col("batch_id") < batch_id)
+        was_new = before.join(fresh.select("coast", "site").distinct(), ["coast", "site"], "left_semi").groupBy("coast", "site").agg(F.min("day").alias("day"))
+        revised = fresh.select("coast", "day").unionByName(was_new.select("coast", "day")).distinct()
+        upto = seen.where(F.col("batch_id") <= batch_id)
+        first = upto.groupBy("coast", "site").agg(F.min("day").alias("_first"))
+        names = lambda c: F.sort_array(F.collect_set(c))
+        digest = upto.join(revised, ["coast", "day"], "left_semi").join(first, ["coast", "site"]).groupBy("coast", "day").agg(
+            names("site").alias("sites"), names(F.when(F.col("day") == F.col("_first"), F.col("site"))).alias("new_sites"))
+        write_batch(digest, f"{folder}/digest", batch_id)
+
+    return _start(alerts, batch, checkpoint, available_now, "alert_digest")
+
+
 def request_contexts_stream(requests: DataFrame, m: DataFrame, incidents: DataFrame,
                             typed: DataFrame, log: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
