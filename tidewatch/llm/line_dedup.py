@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import textscan
 from tidewatch.llm.columns import unused
-from tidewatch.llm.near_duplicates import link_all, marked_slots, similar
+from tidewatch.llm.near_duplicates import hash_order, link_all, similar
 from tidewatch.operators.graph import component_stars
 from tidewatch.session import stored
 
@@ -172,7 +172,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
     postings = kinds.select(F.struct(F.col("mark").alias("key")).alias("x"), F.explode("bands").alias("shingle"))
     common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
     postings = stored(postings.join(common, "shingle", "left_semi"), "postings")
-    stars = component_stars(link_all(postings, lambda pairs: _links(pairs, docs, percent)))
+    stars = component_stars(link_all(postings, lambda pairs: _links(pairs, docs, percent), [hash_order(salt) for salt in range(3)]))
 
     placed = lines.join(stars, lines["mark"] == stars["id"], "left").select(
         F.coalesce("label", "mark").alias("part"), F.struct("key", "line").alias("at"))

@@ -9,7 +9,9 @@ and each pair left is verified once on the whole sets.  The bound comes from
 sketches: a short one of fixed size first, then one that grows with the set.
 
 Only one document of those with equal sets takes part.  Where many documents
-share a prefix shingle, they are first compared with a few pivots among them.
+share a prefix shingle, they are first compared with a pivot among them: the one
+with the fewest rarer shingles before it, which edited copies have more of than
+their original.
 Afterwards only pairs that are not yet in one component are compared, so a
 large group of near copies costs work in proportion to its size and no link
 between components is missed.
@@ -32,6 +34,7 @@ from pyspark.sql.window import Window
 
 from tidewatch.llm import textscan
 from tidewatch.llm.columns import unused
+from tidewatch.llm.slot_filter import slot_filter
 from tidewatch.operators.graph import component_stars
 from tidewatch.session import stored
 
@@ -41,8 +44,6 @@ COUNT_BITS = 17
 #: Bits of the short sketch by which the suffix filter bounds the difference of
 #: two sets.  The long one has four to eight bits for each shingle.
 SKETCH_BITS = 512
-#: Size of the filter for documents whose sets are needed again.
-FILTER_SLOTS = 1 << 22
 
 
 def _windows(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -59,7 +60,7 @@ def _commonness(docs: DataFrame, width: int) -> np.ndarray:
     """How common the shingles of each bucket are, as a class from 0 to 255."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNT_BITS, dtype=np.int64)
-        for batch in batches:
+        for batch in textscan.bounded_batches(batches, 0):
             for shingles in _windows(batch.column(0), width):
                 np.add.at(total, (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         some = np.flatnonzero(total)
@@ -83,7 +84,7 @@ def _signatures(docs: DataFrame, width: int, percent: int, commonness: np.ndarra
     sent = docs.sparkSession.sparkContext.broadcast(commonness)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textscan.bounded_batches(batches, 1):
             sizes, marks, prefixes, sketches, long_sketches = [], [], [], [], []
             for shingles in _windows(batch.column(1), width):
                 own = np.unique(shingles)
@@ -106,31 +107,28 @@ def _signatures(docs: DataFrame, width: int, percent: int, commonness: np.ndarra
         sign, f"key {key_type}, n long, mark binary, prefix array<long>, sketch array<long>, long_sketch array<long>")
 
 
-def marked_slots(slots: DataFrame, count: int) -> np.ndarray:
-    """Which of ``count`` hash slots occur in ``slots``: a filter of a fixed
-    size that executors apply to rows before these are shuffled."""
-    marked = np.zeros(count, dtype=bool)
-    marked[slots.distinct().toPandas().iloc[:, 0].to_numpy(dtype=np.int64)] = True
-    return marked
-
+def wanted_rows(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``key`` is in one of the pairs (a, b), and few others.
+    The rest is dropped where it is read, before any shuffle."""
+    wanted = pairs.select(F.explode(F.array(F.xxhash64("a"), F.xxhash64("b"))).alias("hash"))
+    sent = rows.sparkSession.sparkContext.broadcast(slot_filter(wanted, 2 * pairs.count()))
 
-def _slot(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(FILTER_SLOTS))
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(list(range(1, batch.num_columns))).filter(pa.array(sent.value.has(batch.column(0).to_numpy())))
 
+    return rows.select(F.xxhash64("key").alias("hash"), *rows.columns).mapInArrow(pick, rows.schema)
 
-def _sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
-    """The whole shingle sets of the wanted keys, and few others.  Texts stay
-    where they are; those in none of the wanted keys' slots are not looked at."""
-    sent = docs.sparkSession.sparkContext.broadcast(marked_slots(wanted.select(_slot(F.col("key"))), FILTER_SLOTS))
 
+def _sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """The whole shingle sets of the documents in the pairs, and few others."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pa.array(sent.value[batch.column(2).to_numpy()]))
+        for batch in textscan.bounded_batches(batches, 1):
             sets = [np.unique(s).view(np.int64) for s in _windows(batch.column(1), width)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["key", "value"])
 
     key_type = docs.schema["key"].dataType.simpleString()
-    return docs.select("key", "text", _slot(F.col("key")).alias("slot")).mapInArrow(read, f"key {key_type}, shingles array<long>")
+    return wanted_rows(docs.select("key", "text"), pairs).mapInArrow(read, f"key {key_type}, value array<long>")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -183,22 +181,39 @@ def _verified(pairs: DataFrame, signed: DataFrame, docs: DataFrame, width: int,
     room = F.col("a_set.n") + F.col("b_set.n") - 2 * _need(percent, F.col("a_set.n"), F.col("b_set.n"))
     pairs = stored(pairs.where(_differ(F.col("a_set.sketch"), F.col("b_set.sketch")) <= room).select(
         "a", "b", room.alias("room")), "pairs")
-    sketches = _side_by_side(pairs, signed.select("key", F.col("long_sketch").alias("value")))
+    sketches = _side_by_side(pairs, wanted_rows(signed.select("key", F.col("long_sketch").alias("value")), pairs))
     a, b = F.col("a_value"), F.col("b_value")
     near = F.coalesce(_differ(_folded(a, b), _folded(b, a)) <= F.col("room"), F.lit(True))
     pairs = stored(sketches.where(near).select("a", "b").distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    sets = _side_by_side(pairs, _sets(docs, wanted, width).withColumnRenamed("shingles", "value"))
+    sets = _side_by_side(pairs, _sets(docs, pairs, width))
     both = F.size(F.array_intersect(a, b))
     return sets.where(100 * both >= percent * (F.size(a) + F.size(b) - both)).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
 
-def with_earlier(postings: DataFrame) -> DataFrame:
-    """Postings (shingle, x) from rows (key, n, place, shingle).  Each knows the
-    two shingles before it in the same document."""
-    order = Window.partitionBy("key").orderBy("place")
-    return postings.withColumns({f"before{k}": F.lag("shingle", k).over(order) for k in (1, 2)}).select(
-        "shingle", F.struct("key", "n", "place", "before1", "before2").alias("x"))
+def _postings(first: DataFrame) -> DataFrame:
+    """Postings (shingle, x) of the prefixes (key, n, prefix), but for shingles
+    that only one document has.  Each knows the two before it in the document."""
+    counts = first.select(F.explode("prefix").alias("shingle")).groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    common = stored(counts.where("n > 1").select("shingle"), "common")
+    sent = first.sparkSession.sparkContext.broadcast(slot_filter(common, common.count()))
+    key_type = first.schema["key"].dataType.simpleString()
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prefix = batch.column(2)
+            sizes = prefix.value_lengths().to_numpy()
+            shingles, begins = prefix.flatten().to_numpy(), np.cumsum(sizes) - sizes
+            kept = np.flatnonzero(sent.value.has(shingles))
+            row = np.repeat(np.arange(len(sizes)), sizes)[kept]
+            own, first_of = shingles[kept], np.searchsorted(row, row)
+            before = [pa.array(np.roll(own, k), mask=np.arange(len(own)) - k < first_of) for k in (1, 2)]
+            x = pa.StructArray.from_arrays(
+                [batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)), pa.array(kept - begins[row], pa.int64()), *before],
+                ["key", "n", "place", "before1", "before2"])
+            yield pa.RecordBatch.from_arrays([pa.array(own), x], ["shingle", "x"])
+
+    return first.select("key", "n", "prefix").mapInArrow(
+        post, f"shingle long, x struct<key: {key_type}, n: long, place: long, before1: long, before2: long>")
 
 
 def met_before(x: Column, y: Column) -> Column:
@@ -208,12 +223,16 @@ def met_before(x: Column, y: Column) -> Column:
     return same[0] | same[1] | same[2] | same[3]
 
 
-def pivot_pairs(postings: DataFrame, salts: range) -> DataFrame:
-    """Every posting with a few pivots of its shingle: for each salt, the one
-    whose key has the least hash.  Related shingles mostly get the same pivots."""
-    pivots = postings.groupBy("shingle").agg(F.array_distinct(F.array(
-        *[F.min_by("x", F.xxhash64("x.key", F.lit(salt))) for salt in salts])).alias("pivots"))
-    return postings.join(pivots, "shingle").select("x", F.explode("pivots").alias("y"))
+def pivot_pairs(postings: DataFrame, orders: list[Column]) -> DataFrame:
+    """Every posting with a few pivots of its shingle: for each order, the one
+    that comes first in it."""
+    pivots = postings.groupBy("shingle").agg(F.array_distinct(F.array(*[F.min_by("x", order) for order in orders])).alias("pivots"))
+    return postings.join(pivots, "shingle").select("x", F.explode("pivots").alias("y")).where(F.col("x") != F.col("y"))
+
+
+def hash_order(salt: int) -> Column:
+    """An order of postings in which related shingles mostly start alike."""
+    return F.xxhash64("x.key", F.lit(salt))
 
 
 def open_postings(postings: DataFrame, stars: DataFrame) -> DataFrame:
@@ -238,13 +257,13 @@ def open_pairs(parts: DataFrame, met: Callable[[Column, Column], Column]) -> Dat
         (F.col("x_part") != F.col("y_part")) & ~met(F.col("x"), F.col("y")))
 
 
-def link_all(postings: DataFrame, verified: Callable[[DataFrame], DataFrame],
+def link_all(postings: DataFrame, verified: Callable[[DataFrame], DataFrame], orders: list[Column],
              met: Callable[[Column, Column], Column] = lambda x, y: F.lit(False)) -> DataFrame:
     """Edges (src, dst) that join all documents linked through ``postings``
     (shingle, x).  ``verified`` turns pairs of postings (x, y) into edges.
-    Pivots join most members of large groups; then every pair still in
+    Pivots, the first in each of the ``orders``, join most members of large groups; then every pair still in
     different components is compared, but for those that have ``met``."""
-    links = stored(verified(pivot_pairs(postings, range(3))), "links")
+    links = stored(verified(pivot_pairs(postings, orders)), "links")
     return links.unionByName(verified(open_pairs(open_postings(postings, component_stars(links)), met)))
 
 
@@ -257,11 +276,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, key: str
     filled = signed.where("n > 0 and key is not null")
     classes = stored(filled.groupBy("mark").agg(F.min("key").alias("first")), "classes")
     first = filled.join(classes.select("mark", F.col("first").alias("key")), ["mark", "key"], "left_semi")
-    postings = first.select("key", "n", F.posexplode("prefix").alias("place", "shingle"))
-    common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    postings = stored(with_earlier(postings.join(common, "shingle", "left_semi")), "postings")
-
-    links = link_all(postings, lambda pairs: _verified(_candidates(pairs, percent), signed, docs, width, percent), met_before)
+    postings = stored(_postings(first), "postings")
+    fewest_rarer = [F.struct("x.place", hash_order(salt)) for salt in range(2)]
+    links = link_all(postings, lambda pairs: _verified(_candidates(pairs, percent), signed, docs, width, percent), fewest_rarer, met_before)
     copies = filled.join(classes, "mark").where(F.col("key") != F.col("first")).select(
         F.col("key").alias("src"), F.col("first").alias("dst"))
     stars = component_stars(links.unionByName(copies))
