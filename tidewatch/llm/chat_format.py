@@ -1,10 +1,10 @@
 """Conversations as one text each, with a mask for the training loss.
 
-A turn is written as ``<turn>role<text>text</turn>``.  A deterministic parser
-reads every turn back.  Where it does not recover exactly what went in, because
-the content holds something that looks like a mark, the content is escaped and
-read back again.  A mark inside content gets a backslash before its ``>``
-(and one more if it had some), so escaping can always be undone.
+A turn is written as ``<turn>role<text>text</turn>``.  Content that holds
+something like a mark is escaped: a mark inside content gets a backslash before
+its ``>`` (and one more if it had some), so escaping can always be undone, and
+every mark in the output is one of the format's own.  A deterministic parser
+reads every turn back, and what it recovers must be exactly what went in.
 
 Results for unusual rows: a null role or text is empty; turns come in the
 order of their numbers, nulls first, equal numbers by role and text; repeated
@@ -63,13 +63,11 @@ def format_conversations(rows: DataFrame, learn: str = "assistant", conversation
     ``learn``, else nothing.  Places are characters from 0."""
     df = rows.select(F.col(conversation).alias("conv"), F.col(turn).alias("turn"),
                      F.coalesce(F.col(role), F.lit("")).alias("role"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    plain = _recovered(F.col("role"), F.col("text"), _render(F.col("role"), F.col("text")))
-    df = df.withColumn("plain", plain)
-    safe = {c: F.when(F.col("plain"), F.col(c)).otherwise(escape(F.col(c))) for c in ("role", "text")}
-    df = df.select("conv", "turn", "role", "text", "plain", safe["role"].alias("safe_role"), safe["text"].alias("safe_text"))
+    conflicts = {c: F.col(c).rlike(LIKE_MARK) for c in ("role", "text")}
+    df = df.withColumns({f"safe_{c}": F.when(found, escape(F.col(c))).otherwise(F.col(c)) for c, found in conflicts.items()})
     rendered = _render(F.col("safe_role"), F.col("safe_text"))
-    sure = F.col("plain") | _recovered(F.col("role"), F.col("text"), rendered)
-    df = df.withColumn("rendered", F.when(sure, rendered).otherwise(F.raise_error(F.lit("a turn could not be read back"))))
+    same = _recovered(F.col("role"), F.col("text"), rendered)
+    df = df.withColumn("rendered", F.when(same, rendered).otherwise(F.raise_error(F.lit("a turn could not be read back"))))
     order = Window.partitionBy("conv").orderBy("turn", "role", "text")
     df = df.withColumns({"place": F.row_number().over(order), "end": F.sum(F.char_length("rendered")).over(
         order.rowsBetween(Window.unboundedPreceding, Window.currentRow))})
