@@ -9,7 +9,7 @@ from tidewatch.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[*]", app_name="tidewatch-tests",
-                            conf={"spark.sql.shuffle.partitions": "8"})
+                            conf={"spark.sql.shuffle.partitions": "8", "spark.tidewatch.model": "made-up-model"})
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     session.sparkContext.setLogLevel("ERROR")

@@ -67,12 +67,15 @@ def test_answer_requests_once(spark):
     assert spark.read.parquet(path).groupBy("request_id").count().where(F.col("count") > 1).count() == 0
 
 
-def test_credentials_stay_out_of_columns(spark, monkeypatch):
-    from tidewatch.operators.explain import MessagesClient
-    # made-up key, only for this test
-    monkeypatch.setenv("TIDEWATCH_TEST_KEY", "made-up-secret-123")
-    client = MessagesClient("http://localhost:9/unused", "TIDEWATCH_TEST_KEY")
-    assert client.headers["x-api-key"] == "made-up-secret-123"
-    bodies = model_request_payloads(render_prompts(contexts(spark)), "m1").collect()
-    assert bodies and all("made-up-secret-123" not in r["payload"] for r in bodies)
-    assert all("x-api-key" not in r["payload"] for r in bodies)
+def test_each_group_of_calls_reads_its_own_prompts(spark):
+    # made-up contexts; every request is asked once, whatever the size of the groups
+    rows = [(k, "Bay", 1.0, 2.0, 3.0, 0.1, 0, f"q{k}", None, None, "ok") for k in range(40)]
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "answers")
+
+    class Echo:
+        def send(self, payload, timeout):
+            return stub_reply(json.loads(payload)["messages"][0]["content"])
+    table = spark.createDataFrame(rows, SCHEMA).select(*CONTEXT_COLUMNS)
+    out = answer_requests(table, Echo, "m1", path, save_every=15).collect()
+    assert len(out) == 40 and all(r["answer"] == r["prompt"] for r in out)
+    assert spark.read.parquet(path).count() == 40

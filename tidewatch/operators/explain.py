@@ -5,16 +5,15 @@ executors with ``mapInPandas``: one client per partition, one call per ok
 request, no retry inside a run, and failures recorded as a status.  Answers
 are written once to a table keyed by request_id; a rerun skips requests that
 already have an answer there, so task retries or a restart never call the
-model twice for an answered request.  Credentials stay in the client (read
-from the executor environment), never in a column.
+model twice for an answered request.  A client is any object with a method
+``send(payload, timeout)``; it is built on the executor, so credentials that it
+reads there never enter a column.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import re
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.functions.text import fixed, whole
-from tidewatch.session import checkpoint_root, ship_package
+from tidewatch.session import checkpoint_root, scratch_path, ship_package
 from tidewatch.sources.published import path_exists
 from tidewatch.operators.replies import reply_text
 
@@ -78,28 +77,6 @@ def model_request_payloads(prompts: DataFrame, model: str) -> DataFrame:
     return prompts.select("request_id", payload_column(model).alias("payload"))
 
 
-class MessagesClient:
-    """Minimal HTTP client for a messages-style model endpoint.
-
-    The endpoint and the name of the environment variable holding the key
-    are given by the caller; the key is read on the executor when the client
-    is built, so it never enters a DataFrame."""
-
-    def __init__(self, url: str, key_env: str, headers: dict[str, str] | None = None,
-                 key_header: str = "x-api-key"):
-        self.url = url
-        self.headers = {"content-type": "application/json", **(headers or {})}
-        key = os.environ.get(key_env)
-        if key:
-            self.headers[key_header] = key
-
-    def send(self, payload: str, timeout: float) -> str:
-        req = urllib.request.Request(self.url, data=payload.encode("utf-8"),
-                                     headers=self.headers, method="POST")
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            return resp.read().decode("utf-8")
-
-
 def _caller(client_factory: Callable[[], object], timeout: float):
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -149,10 +126,14 @@ def answer_requests(contexts: DataFrame, client_factory: Callable[[], object], m
     todo = prompts
     if path_exists(spark, answers_path):
         todo = prompts.join(saved.parquet(answers_path), "request_id", "left_anti")
-    todo = todo.checkpoint()
+    # open prompts are written once, a folder for each group, which then reads its own only
     groups = -(-todo.count() // save_every) or 1
+    folder = scratch_path(spark, "open-prompts")
+    (todo.withColumn("call_group", F.pmod(F.xxhash64("request_id"), F.lit(groups)))
+     .repartition("call_group").write.partitionBy("call_group").parquet(folder))
+    open_prompts = spark.read.schema("request_id bigint, prompt string, call_group bigint").parquet(folder)
     for group in range(groups):
-        part = todo.where(F.pmod(F.xxhash64("request_id"), F.lit(groups)) == group)
+        part = open_prompts.where(F.col("call_group") == group)
         results = call_model(model_request_payloads(part, model), client_factory, timeout, concurrency)
         answers = results.where(F.col("error").isNull()).select("request_id", reply_text("body").alias("answer"))
         answers.where(F.col("answer").isNotNull()).write.mode("append").parquet(answers_path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tidewatch.functions.timeparse import micros
 from tidewatch.operators.catalog import maybe_broadcast
 from tidewatch.sources.grid import (BOX, CHLOROPHYLL_NAMES, DEFAULT_AS_OF, PERIOD_END_DAYS,
-                                    PERIOD_START_DAYS, flatten_tiles, tile_overlaps)
+                                    PERIOD_START_DAYS, distinct_deliveries, flatten_tiles, tile_overlaps)
 
 DAILY_PRODUCT = "oc_chl_nrt_daily_4km"
 
@@ -120,14 +120,18 @@ def source_fallback(tiles: DataFrame, products: DataFrame, as_of: str = DEFAULT_
 
 def grid_profile(tiles: DataFrame) -> DataFrame:
     """Per product and variable: distinct times, latitudes and longitudes,
-    cells and missing cells, over the whole delivered grid."""
-    cells = flatten_tiles(tiles)
-    return (cells.groupBy("product_id", "variable")
-            .agg(F.count_distinct("time").alias("n_times"),
-                 F.count_distinct("latitude").alias("n_lat"),
-                 F.count_distinct("longitude").alias("n_lon"),
-                 F.count(F.lit(1)).alias("n_cells"),
-                 F.count(F.when(F.col("value").isNull(), 1)).alias("n_missing")))
+    cells and missing cells, over the whole delivered grid.  Cells are counted
+    within each tile, and dimensions from the coordinates, so none is exploded
+    into a row of its own."""
+    keys = ["product_id", "variable"]
+    missing = lambda row: F.size(F.filter(row, lambda v: v.isNull() | F.isnan(v)))
+    counted = distinct_deliveries(tiles).select(
+        *keys, "time", "lat", "lon", (F.size("lat") * F.size("lon")).cast("long").alias("cells"),
+        F.aggregate("values", F.lit(0), lambda n, row: n + missing(row)).cast("long").alias("missing"))
+    totals = counted.groupBy(*keys).agg(F.count_distinct("time").alias("n_times"), F.sum("cells").alias("n_cells"), F.sum("missing").alias("n_missing"))
+    size = lambda c: (counted.select(*keys, c).distinct().select(*keys, F.explode(c).alias("at")).distinct()
+                      .groupBy(*keys).agg(F.count("at").alias(f"n_{c}")))
+    return totals.join(size("lat"), keys).join(size("lon"), keys).select(*keys, "n_times", "n_lat", "n_lon", "n_cells", "n_missing")
 
 
 def product_daily_coverage(tiles: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:

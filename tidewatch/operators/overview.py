@@ -80,10 +80,9 @@ def critical_to_report_lag(m: DataFrame, sites: DataFrame, incidents: DataFrame,
     match = (fuzzy_location_match(sites, incidents, cutoff)
              .where(F.col("matched_location").isNotNull()).select("site_name", "matched_location"))
     base = sites.select("site_name").join(first_critical, "site_name").join(match, "site_name")
-    # one row per catalog site at most: small by construction
     reports = typed.where(F.col("initial_date").isNotNull()).select(
         F.col("location_text").alias("matched_location"), F.to_date("initial_date").alias("_d"))
-    later = (reports.join(F.broadcast(base), "matched_location")
+    later = (reports.join(maybe_broadcast(base), "matched_location")
              .where(F.col("_d") >= F.col("first_critical_day"))
              .groupBy("site_name").agg(F.min("_d").alias("next_report_day")))
     return (base.join(later, "site_name", "left")

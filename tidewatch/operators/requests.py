@@ -5,14 +5,12 @@ are parsed by the measurement timestamp rule, so a date-only end bound means
 midnight at the start of that day.  Matching measurements need the exact
 site name.
 
-Joins between requests and the measurement or incident tables are
-equi-joins on (name, calendar day): each request is exploded into the days
-of its period, clipped to the days the other table actually covers, and
-the exact timestamp bounds are applied after the join.  The day key spreads
-a busy site over many partitions, the request side stays small enough for
-adaptive execution to broadcast it, and the measurement side is reduced to
-one row per (site, timestamp) wherever a query needs only one reading or a
-sum.
+Where a query needs one reading, a count or a mean for each request, the other
+table is reduced to one row per name and timestamp and then added up in blocks
+of days (see ``periods``), so long periods cost hardly more than short ones.
+Only where every matching row is wanted are requests joined by the days of their
+period, clipped to the days that were measured; the exact bounds apply after the
+join.  The day key spreads a busy site over many partitions.
 """
 
 from __future__ import annotations
@@ -26,6 +24,7 @@ from tidewatch.functions.timeparse import parse_iso_timestamp
 from tidewatch.operators.fuzzy import best_matches
 from tidewatch.operators.incidents import location_texts
 from tidewatch.operators.measurements import site_dates
+from tidewatch.operators.periods import period_parts
 
 REQUEST_FIELDS = ["site", "start_date", "end_date", "user_question"]
 
@@ -213,14 +212,13 @@ def request_measurements(requests: DataFrame, m: DataFrame) -> DataFrame:
 
 def _per_timestamp(m: DataFrame, aggs: list[Column]) -> DataFrame:
     return (m.where(F.col("site_name").isNotNull() & F.col("timestamp").isNotNull())
-            .groupBy("site_name", "timestamp").agg(*aggs)
-            .withColumns({"_key": F.col("site_name"), "_day": F.to_date("timestamp")}))
+            .groupBy(F.col("site_name").alias("name"), "timestamp").agg(*aggs))
 
 
-def _join_requests(per_ts: DataFrame, requests: DataFrame) -> DataFrame:
-    lo, hi = _day_extent(per_ts, "timestamp")
-    reqs = request_days(answerable_requests(requests), "site", lo, hi)
-    return per_ts.join(reqs, ["_key", "_day"]).where(_in_period())
+def _totals(per_ts: DataFrame, requests: DataFrame, merge: list[Column]) -> DataFrame:
+    """The rows of ``per_ts`` in each answerable request's period, merged."""
+    periods = answerable_requests(requests).withColumnRenamed("site", "name")
+    return period_parts(per_ts, periods, merge, "timestamp").groupBy("request_id").agg(*merge)
 
 
 READING = ["obs_seq", "timestamp", "chlorophyll_a", "sea_surface_temperature", "turbidity",
@@ -241,8 +239,7 @@ def latest_readings_from(requests: DataFrame, per_ts: DataFrame,
         raise ValueError("order_by must be 'obs_seq' or 'timestamp'")
     order = (F.col("_r.obs_seq") if order_by == "obs_seq"
              else F.struct(F.col("_r.timestamp"), F.col("_r.obs_seq")))
-    return (_join_requests(per_ts, requests).groupBy("request_id")
-            .agg(F.max_by(F.col("_r"), order).alias("_r")).select("request_id", "_r.*"))
+    return _totals(per_ts, requests, [F.max_by(F.col("_r"), order).alias("_r")]).select("request_id", "_r.*")
 
 
 def latest_readings(requests: DataFrame, m: DataFrame, order_by: str = "obs_seq") -> DataFrame:
@@ -268,14 +265,11 @@ def site_period_averages(requests: DataFrame, m: DataFrame) -> DataFrame:
     for k, c in cols.items():
         aggs += [F.sum(c).alias(f"_s_{k}"), F.count(c).alias(f"_c_{k}")]
     per = _per_timestamp(m, aggs)
-    sums = [F.sum(f"_s_{k}").alias(f"_s_{k}") for k in cols] + \
-           [F.sum(f"_c_{k}").alias(f"_c_{k}") for k in cols]
-    g = (_join_requests(per, requests).groupBy("request_id")
-         .agg(F.sum("_n").alias("n"), F.sum("_lab").alias("_lab"), F.sum("_labn").alias("_labn"),
-              F.max("_lvl").alias("_lvl"), *sums))
+    added = ["_n", "_lab", "_labn", *[f"_{part}_{k}" for k in cols for part in "sc"]]
+    g = _totals(per, requests, [F.max("_lvl").alias("_lvl"), *[F.sum(c).alias(c) for c in added]])
     names = F.array(*[F.lit(x) for x in RISK_LEVELS])
     return g.select(
-        "request_id", "n",
+        "request_id", F.col("_n").alias("n"),
         *[F.try_divide(F.col(f"_s_{k}"), F.col(f"_c_{k}")).alias(out) for k, out in
           [("chl", "chl_mean"), ("sst", "sst_mean"), ("turb", "turbidity_mean"),
            ("prob", "probability_mean")]],
@@ -287,8 +281,7 @@ def incident_points(typed: DataFrame) -> DataFrame:
     """Dated incidents reduced to one row per exact location text and
     timestamp, with their number of reports."""
     return (typed.where(F.col("location_text").isNotNull() & F.col("initial_date").isNotNull())
-            .groupBy("location_text", "initial_date").agg(F.count(F.lit(1)).alias("_n"))
-            .withColumns({"_key": F.col("location_text"), "_day": F.to_date("initial_date")}))
+            .groupBy(F.col("location_text").alias("name"), "initial_date").agg(F.count(F.lit(1)).alias("_n")))
 
 
 def request_incident_counts_from(requests: DataFrame, locations: DataFrame, points: DataFrame,
@@ -302,13 +295,9 @@ def request_incident_counts_from(requests: DataFrame, locations: DataFrame, poin
     end = parse_iso_timestamp("end_date")
     base = (requests.select("request_id", "site", start.alias("start_ts"), end.alias("end_ts"))
             .join(best, F.col("site") == F.col("name"), "left").drop("name"))
-    lo, hi = _day_extent(points, "initial_date")
-    probes = request_days(base.where(F.col("matched_location").isNotNull()
-                                     & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull())
-                          .select("request_id", "matched_location", "start_ts", "end_ts"),
-                          "matched_location", lo, hi)
-    counts = (points.join(probes, ["_key", "_day"]).where(_in_period("initial_date"))
-              .groupBy("request_id").agg(F.sum("_n").alias("_cnt")))
+    periods = base.where(F.col("matched_location").isNotNull() & F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()).select(
+        "request_id", F.col("matched_location").alias("name"), "start_ts", "end_ts")
+    counts = period_parts(points, periods, [F.sum("_n").alias("_n")], "initial_date").groupBy("request_id").agg(F.sum("_n").alias("_cnt"))
     bounds_ok = F.col("start_ts").isNotNull() & F.col("end_ts").isNotNull()
     return (base.join(counts, "request_id", "left")
             .select("request_id", "matched_location", "score",

@@ -16,11 +16,13 @@ from tidewatch.operators import explain
 from tidewatch.plans import build
 from tidewatch.session import scratch_path
 from tidewatch.sources.grid import grid_flatten as _grid_flatten
+from tidewatch.sources.grid import grid_positions
 from tidewatch.sources.incidents import load_incidents as _load_incidents
 from tidewatch.sources.measurements import load_measurements as _load_measurements
 from tidewatch.sources.tables import read_table
 
-DEFAULT_MODEL = "claude-3-7-sonnet-20250219"
+# Session setting that names the language model request bodies are meant for.
+MODEL_SETTING = "spark.tidewatch.model"
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,8 +78,7 @@ def grid_profile(spark, data_dir):
 
 def nearest_site(spark, data_dir):
     """Per grid position: nearest monitoring site within 0.5 degrees (else open water) and the distance."""
-    cells = _grid_flatten(_t(spark, data_dir, "chl_tiles"))
-    return spatial.nearest_site_positions(cells, _t(spark, data_dir, "monitoring_sites"))
+    return spatial.nearest_site_positions(grid_positions(_t(spark, data_dir, "chl_tiles")), _t(spark, data_dir, "monitoring_sites"))
 
 
 def score_cells(spark, data_dir):
@@ -359,9 +360,9 @@ def render_prompts(spark, data_dir):
     return explain.render_prompts(risk_context(spark, data_dir))
 
 
-def model_request_payloads(spark, data_dir, model: str = DEFAULT_MODEL):
-    """The JSON request body for the language model, per ok request."""
-    return explain.model_request_payloads(render_prompts(spark, data_dir), model)
+def model_request_payloads(spark, data_dir, model: str | None = None):
+    """The JSON request body per ok request, for the language model that the caller or spark.tidewatch.model names."""
+    return explain.model_request_payloads(render_prompts(spark, data_dir), model or spark.conf.get(MODEL_SETTING))
 
 
 def model_answers(spark, data_dir):

@@ -68,3 +68,10 @@ def grid_flatten(tiles: DataFrame) -> DataFrame:
     return flatten_tiles(tiles).select(
         "obs_seq", "product_id", "variable", F.col("time").cast("timestamp_ntz").alias("time"),
         "latitude", "longitude", "value")
+
+
+def grid_positions(tiles: DataFrame) -> DataFrame:
+    """Every position (latitude, longitude) of the grid, some of them repeated.
+    Reads the coordinates only; tiles of one block share them and count once."""
+    blocks = tiles.select("lat", "lon").distinct()
+    return blocks.select(F.explode("lat").alias("latitude"), "lon").select("latitude", F.explode("lon").alias("longitude"))
