@@ -212,13 +212,15 @@ def test_near_duplicates(docs, by_id, empty):
 
 
 def test_repeated_lines(docs, by_id, empty):
-    lines = {(k, j): x for k, t in by_id.items() for j, x in enumerate(t.split("\n")) if len(x) >= line_dedup.LEAST_CHARS or x.strip()}
-    want = jaccard_components({at: {x[i:i + 5] for i in range(len(x) - 4)} if len(x) >= line_dedup.LEAST_CHARS else {(x,)}
-                               for at, x in lines.items()})
+    lines = {(k, j): x for k, t in by_id.items() for j, x in enumerate(t.split("\n")) if x.strip()}
+    want = jaccard_components({at: {x[i:i + 5] for i in range(max(1, len(x) - 4))} for at, x in lines.items()})
     found = {(r["doc_id"], j) for r in line_dedup.repeated_lines(docs).collect() for j in r["removed"]}
-    gone = {at for at, first in want.items() if at != first}
-    assert found == gone
+    assert found == {at for at, first in want.items() if at != first}
     assert line_dedup.repeated_lines(empty).count() == 0
+    left = line_dedup.remove_repeated_lines(docs.withColumnRenamed("source", "removed"))
+    assert left.columns == ["doc_id", "text", "removed"]
+    assert {r["doc_id"]: r["text"] or "" for r in left.collect()} == {
+        k: "\n".join(x for j, x in enumerate(t.split("\n")) if (k, j) not in found) for k, t in by_id.items()}
 
 
 def test_hardly_a_similar_line_is_missed(spark):
@@ -229,10 +231,11 @@ def test_hardly_a_similar_line_is_missed(spark):
     assert len(found.first()["removed"]) >= 0.999 * len(pairs)
 
 
-def test_short_lines_repeat_exactly(spark):
-    rows = [(1, "Share\n\nabba\n \n}"), (2, "share\nShare\n\nbaab\n \nShare"), (3, "é\nShare \n}\né"), (4, None)]
+def test_short_lines(spark):
+    similar = ["abcdefghijk", "bcdefghijk", "abcdefghijkl"]  # made up: 7, 6 and 8 shingles, the first like both others
+    rows = [(1, "Share\n\nabba\n \n}"), (2, "share\nShare\n\nbaab\n \nShare"), (3, "é\nShare \n}\né"), (4, None), (5, "\n".join(similar))]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r["doc_id"]: r["removed"] for r in found.collect()} == {1: [], 2: [1, 5], 3: [2, 3], 4: []}
+    assert {r["doc_id"]: r["removed"] for r in found.collect()} == {1: [], 2: [1, 5], 3: [2, 3], 4: [], 5: [1, 2]}
 
 
 def test_repeats_removed(docs, by_id, empty):

@@ -1,16 +1,17 @@
 """Lines that occur again, exactly or nearly, anywhere in the corpus.
 
-Each line of some length gets a MinHash signature of its character shingles.
-Lines that agree in a band of the signature are candidates; exact Jaccard
-similarity decides.  Shorter lines have too few shingles for that and are only
-alike if they are equal.  Lines that are alike form components, and of each
-component the first line stays: the one with the least key, then the highest in
-its text.
-
-Results for unusual rows: a null or empty text has no lines to remove; short
-lines of nothing but white space always stay, as they part paragraphs; rows with
-the same key and text count as one document; an empty table gives an empty
-result.
+Each line gets a MinHash signature of its character shingles.  Lines that agree in
+a band of the signature are candidates; exact Jaccard similarity decides.  Lines
+that are alike form components, and of each component the first line stays: the
+one with the least key, then the highest in its text.
+
+Equal lines take part once.  Bands that only one line has are dropped where they
+are read, and shingle sets are made only for the lines of a candidate pair.
+
+Results for unusual rows: a null or empty text has no lines to remove; lines of
+nothing but white space always stay, as they part paragraphs; a line shorter than
+a shingle is one shingle as a whole; rows with the same key and text count as one
+document; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,77 +20,56 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm import textscan
 from tidewatch.llm.columns import unused
 from tidewatch.llm.near_duplicates import hash_order, link_all, similar
+from tidewatch.llm.slot_filter import slot_filter
 from tidewatch.operators.graph import component_stars
 from tidewatch.session import stored
 
-#: Shorter lines are removed only if they equal another one.
-LEAST_CHARS = 20
 #: Characters of a shingle.
 WIDTH = 5
 #: Two lines of similarity 0.8 agree in one of the bands with a chance of 99.98 %.
 BANDS, ROWS = 12, 3
-FILTER_BITS = 20
+BAND_NAMES = [f"band{k}" for k in range(BANDS)]
+#: Bytes of text taken up at once, which bounds the memory of a step.
+STEP = 1 << 18
 
 _RNG = np.random.default_rng(11)
 _CHAR = _RNG.integers(1, 2**63, WIDTH, dtype=np.uint64) | np.uint64(1)
 _TIMES = _RNG.integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLUS = _RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
 _WHITE = np.array([c for c in range(0x3001) if chr(c).isspace()], dtype=np.uint32)
-#: Texts taken up at once, which bounds the memory of a step.
-TEXTS = 500
+#: Stands for the characters that a short line lacks; no character has this number.
+_BEYOND = np.uint64(0x110000)
 
 
-def _lines(texts: list[str | None]) -> tuple[np.ndarray, ...]:
-    """The characters of all texts, where each line begins and ends, the line's
-    text and its number there (from 0)."""
-    joined = "\n".join(t or "" for t in texts)
-    chars = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
+def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Over all lines that are not blank: the shingle hashes, where each line's
+    begin, the line's text and its number there (from 0)."""
+    chars = np.frombuffer("\n".join(t or "" for t in texts).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
     breaks = np.flatnonzero(chars == 10)
     begins, ends = np.append(0, breaks + 1), np.append(breaks, len(chars))
     counts = np.array([(t or "").count("\n") + 1 for t in texts], dtype=np.int64)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    number = np.arange(len(begins)) - np.repeat(np.cumsum(counts) - counts, counts)
-    return chars, begins, ends, owner, number
-
-
-def _places(begins: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``sizes`` places in a row from each of ``begins``, and where each row begins."""
+    visible = np.append(0, np.cumsum(~np.isin(chars, _WHITE)))
+    some = np.flatnonzero(visible[ends] > visible[begins])
+    owner = np.repeat(np.arange(len(texts)), counts)[some]
+    number = (np.arange(len(begins)) - np.repeat(np.cumsum(counts) - counts, counts))[some]
+    begins, ends = begins[some], ends[some]
+    sizes = np.maximum(ends - begins - WIDTH + 1, 1)
     first = np.cumsum(sizes) - sizes
-    return np.arange(int(sizes.sum())) + np.repeat(begins - first, sizes), first
-
-
-def _shingles(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Over all long enough lines: the shingle hashes, where each line's
-    begin, the line's text and its number there (from 0)."""
-    chars, begins, ends, owner, number = _lines(texts)
-    long = ends - begins >= LEAST_CHARS
-    place, first = _places(begins[long], (ends - begins)[long] - WIDTH + 1)
+    place = np.arange(int(sizes.sum())) + np.repeat(begins - first, sizes)
+    padded = np.append(chars, np.zeros(WIDTH, dtype=np.uint32))
     hashes = np.zeros(len(place), dtype=np.uint64)
     for k in range(WIDTH):
-        hashes += chars[place + k] * _CHAR[k]
-    return textscan.mix(hashes), first, owner[long], number[long]
-
-
-def _short_lines(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Over all shorter lines that are not blank: a 128-bit fingerprint of the
-    whole line, the line's text and its number there (from 0)."""
-    chars, begins, ends, owner, number = _lines(texts)
-    sizes = ends - begins
-    short = np.flatnonzero((sizes > 0) & (sizes < LEAST_CHARS))
-    place, first = _places(begins[short], sizes[short])
-    if not len(first):
-        return np.zeros((0, 2), dtype=np.uint64), owner[short], number[short]
-    own = chars[place]
-    at = (place - np.repeat(begins[short], sizes[short])).astype(np.uint64)
-    some = np.logical_or.reduceat(~np.isin(own, _WHITE), first)
-    marks = _marks(textscan.mix(own + (at << np.uint64(32))), first)
-    return marks[some], owner[short][some], number[short][some]
+        hashes += padded[place + k] * _CHAR[k]
+    for k in np.flatnonzero(ends - begins < WIDTH):
+        own = np.append(chars[begins[k]:ends[k]].astype(np.uint64), np.full(WIDTH, _BEYOND))[:WIDTH]
+        hashes[first[k]] = (own * _CHAR).sum(dtype=np.uint64)
+    return textscan.mix(hashes), first, owner, number
 
 
 def _marks(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -103,55 +83,70 @@ def _binary(marks: np.ndarray) -> pa.Array:
     return pa.FixedSizeBinaryArray.from_buffers(pa.binary(16), len(marks), [None, pa.py_buffer(np.ascontiguousarray(marks))]).cast(pa.binary())
 
 
-def _rows(keys: pa.Array, owner: np.ndarray, number: np.ndarray, marks: np.ndarray, bands: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([keys.take(pa.array(owner)), pa.array(number), _binary(marks), bands], ["key", "line", "mark", "bands"])
+def _bands(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
+    """The bands of each line's signature; equal numbers only in the same band."""
+    short, bands = (hashes >> np.uint64(32)).astype(np.uint32), []
+    for band in range(BANDS):
+        value = np.full(len(first), band, dtype=np.uint64)
+        for k in range(band * ROWS, band * ROWS + ROWS):
+            value = textscan.mix(value + np.uint64(1)) + np.minimum.reduceat(short * _TIMES[k] + _PLUS[k], first)
+        bands.append(textscan.mix(value).view(np.int64))
+    return bands
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """A row for each line that is not short and blank: key, line number, mark
-    and the bands of its signature, none for a short line."""
+    """A row for each line that is not blank: key, line number, mark and the
+    bands of its signature, which are null where a line before has the same."""
     key_type = docs.schema["key"].dataType.simpleString()
+    names = ["key", "line", "mark", *BAND_NAMES]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(k, TEXTS) for k in range(0, whole.num_rows, TEXTS)):
-                texts = batch.column(1).to_pylist()
-                marks, owner, number = _short_lines(texts)
-                yield _rows(batch.column(0), owner, number, marks, pa.array([[]] * len(marks), pa.list_(pa.int64())))
-                hashes, first, owner, number = _shingles(texts)
-                if not len(first):
-                    continue
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                least = [np.minimum.reduceat(short * a + b, first).astype(np.uint64) for a, b in zip(_TIMES, _PLUS)]
-                bands = np.zeros((len(first), BANDS), dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)
-                for k, values in enumerate(least):
-                    bands[:, k // ROWS] = textscan.mix(bands[:, k // ROWS] + np.uint64(1)) + values
-                yield _rows(batch.column(0), owner, number, _marks(hashes, first),
-                            pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).ravel()), BANDS).cast(pa.list_(pa.int64())))
-
-    return docs.select("key", "text").mapInArrow(sign, f"key {key_type}, line long, mark binary, bands array<long>")
-
-
-def _slot(mark: Column) -> Column:
-    return F.shiftright(F.conv(F.hex(F.substring(mark, 1, 3)), 16, 10).cast("long"), 24 - FILTER_BITS)
-
-
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The shingle sets of the lines with the wanted marks."""
-    sent = docs.sparkSession.sparkContext.broadcast(marked_slots(wanted.select(_slot(F.col("key"))), 1 << FILTER_BITS))
+        for batch in textscan.bounded_batches(batches, 1, size=STEP):
+            hashes, first, owner, number = _shingles(batch.column(1).to_pylist())
+            if not len(first):
+                continue
+            marks = _marks(hashes, first)
+            repeated = np.ones(len(first), dtype=bool)
+            repeated[np.unique(marks[:, 0], return_index=True)[1]] = False
+            bands = [pa.array(band, mask=repeated) for band in _bands(hashes, first)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(number), _binary(marks), *bands], names)
+
+    return docs.select("key", "text").mapInArrow(sign, f"key {key_type}, line long, mark binary, " + ", ".join(f"{b} long" for b in BAND_NAMES))
+
+
+def _postings(kinds: DataFrame) -> DataFrame:
+    """Postings (shingle, x) of the bands that more than one kind of line has."""
+    counts = kinds.select(F.explode(F.array(*BAND_NAMES)).alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    common = stored(counts.where("n > 1").select("band"), "bands")
+    sent = kinds.sparkSession.sparkContext.broadcast(slot_filter(common, common.count()))
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(1, BANDS + 1):
+                band = batch.column(k).to_numpy()
+                some = pa.array(sent.value.has(band))
+                x = pa.StructArray.from_arrays([batch.column(0).filter(some)], ["key"])
+                yield pa.RecordBatch.from_arrays([batch.column(k).filter(some), x], ["shingle", "x"])
+
+    return kinds.select("mark", *BAND_NAMES).mapInArrow(post, "shingle long, x struct<key: binary>")
+
+
+def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingle sets (key, shingles) of the lines whose marks are in the pairs."""
+    head = lambda mark: F.conv(F.hex(F.substring(mark, 1, 8)), 16, -10).cast("long")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    sent = docs.sparkSession.sparkContext.broadcast(slot_filter(wanted.select(head("key").alias("hash")), 2 * pairs.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in (whole.slice(k, TEXTS) for k in range(0, whole.num_rows, TEXTS)):
-                hashes, first, _, _ = _shingles(batch.column(0).to_pylist())
-                if not len(first):
-                    continue
-                marks = _marks(hashes, first)
-                head = marks.view(np.uint8).reshape(-1, 16)[:, :3].astype(np.int64)
-                some = np.flatnonzero(sent.value[(head @ [65536, 256, 1]) >> (24 - FILTER_BITS)])
-                ends = np.append(first[1:], len(hashes))
-                sets = [np.unique(hashes[first[k]:ends[k]]).view(np.int64) for k in some]
-                yield pa.RecordBatch.from_arrays([_binary(marks[some]), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
+        for batch in textscan.bounded_batches(batches, 0, size=STEP):
+            hashes, first, _, _ = _shingles(batch.column(0).to_pylist())
+            if not len(first):
+                continue
+            marks, ends = _marks(hashes, first), np.append(first[1:], len(hashes))
+            some = np.unique(marks[:, 0], return_index=True)[1]
+            some = some[sent.value.has(marks[some, 0].byteswap())]  # the number that its bytes spell
+            sets = [np.unique(hashes[first[k]:ends[k]]).view(np.int64) for k in some]
+            yield pa.RecordBatch.from_arrays([_binary(marks[some]), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
 
     return docs.select("text").mapInArrow(read, "key binary, shingles array<long>").join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
@@ -159,8 +154,7 @@ def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     x, y = F.col("x.key"), F.col("y.key")
     pairs = stored(pairs.where(x != y).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    return similar(pairs, stored(_sets(docs, wanted), "sets"), percent)
+    return similar(pairs, _sets(docs, pairs), percent)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -168,13 +162,11 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
     numbers (from 0) of those that another line stands for."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     lines = stored(_signed(docs), "lines")
-    kinds = lines.where(F.size("bands") > 0).groupBy("mark").agg(F.first("bands").alias("bands"))
-    postings = kinds.select(F.struct(F.col("mark").alias("key")).alias("x"), F.explode("bands").alias("shingle"))
-    common = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("shingle")
-    postings = stored(postings.join(common, "shingle", "left_semi"), "postings")
-    stars = component_stars(link_all(postings, lambda pairs: _links(pairs, docs, percent), [hash_order(salt) for salt in range(3)]))
+    kinds = stored(lines.where("band0 IS NOT NULL").groupBy("mark").agg(*[F.first(b).alias(b) for b in BAND_NAMES]), "kinds")
+    postings = stored(_postings(kinds), "postings")
+    stars = component_stars(link_all(postings, lambda pairs: _links(pairs, docs, percent), [hash_order(salt) for salt in range(2)]))
 
-    placed = lines.join(stars, lines["mark"] == stars["id"], "left").select(
+    placed = lines.select("key", "line", "mark").join(stars, F.col("mark") == F.col("id"), "left").select(
         F.coalesce("label", "mark").alias("part"), F.struct("key", "line").alias("at"))
     first = placed.groupBy("part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     gone = (placed.join(first, "part").where(F.col("at") != F.col("first")).groupBy("at.key")

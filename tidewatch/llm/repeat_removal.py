@@ -34,15 +34,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm import textscan
+from tidewatch.llm.slot_filter import SlotFilter, slot_filter
 from tidewatch.session import stored
 
 LENGTH, GRAM = 100, 32
 #: Bytes of text looked at in one step; places in a step fit the low bits of a hash.
-STEP, PLACE_BITS = 4 << 20, 28
-#: Anchor strings are known by one of so many slots when single ones are left out.
-SLOT_BITS = 26
-#: Anchors whose suffixes are merged in one group, about.
-MERGED_AT_ONCE = 100_000
+STEP, PLACE_BITS = 2 << 20, 28
+#: Suffixes that are merged in one group, about.
+MERGED_AT_ONCE = 20_000
 #: Different suffixes of one anchor string that a task compares itself; the
 #: stretches of larger groups are spread over the cluster.
 COMPARED_AT_ONCE = 20_000
@@ -91,25 +90,18 @@ def _anchors(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray,
         doc = until
 
 
-def _repeated_slots(docs: DataFrame) -> tuple[np.ndarray, int]:
-    """Slots of the anchor strings that occur more than once, as bits, and how
-    many anchors there are."""
+def _repeated_anchors(docs: DataFrame) -> tuple[SlotFilter, int]:
+    """A filter for the anchor strings that occur more than once, and how many
+    anchors there are."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in textscan.bounded_batches(batches, 0):
             for grams, *_ in _anchors(*textscan.flat_bytes(batch.column(0))):
                 yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64))], ["gram"])
 
     counts = docs.select("text").mapInArrow(read, "gram long").groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    slot = F.shiftrightunsigned("gram", 64 - SLOT_BITS) + 1
-    # bitmaps of 32,768 slots each, so a known number of them at most
-    maps = stored(counts.groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(
-        F.bitmap_construct_agg(F.when(F.col("n") > 1, F.bitmap_bit_position(slot))).alias("bits"), F.sum("n").alias("n")), "anchors")
-    bits, total = np.zeros(1 << SLOT_BITS, dtype=bool), 0
-    for row in maps.toLocalIterator():
-        found = np.unpackbits(np.frombuffer(row["bits"], dtype=np.uint8), bitorder="little")
-        bits[(row["part"] - 1) * 32768:row["part"] * 32768] = found
-        total += row["n"]
-    return bits, total
+    repeated = stored(counts.where("n > 1"), "anchors")
+    count, total = repeated.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
+    return slot_filter(repeated.select("gram"), count), total
 
 
 def _shared(a: bytes, b: bytes, known: int) -> int:
@@ -197,21 +189,20 @@ def _joined(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.nda
 _RUNS = "part long, shared binary, sizes binary, rest binary, docs binary, starts binary"
 
 
-def _sorted_runs(docs: DataFrame, bits: np.ndarray, parts: int) -> DataFrame:
+def _sorted_runs(docs: DataFrame, repeated: SlotFilter, parts: int) -> DataFrame:
     """Front-coded runs of the suffixes at repeated anchors, by part of the
     anchor strings.  Suffixes that a run has more than once are sent once; the
     spans of the later ones come as runs without strings."""
-    sent = docs.sparkSession.sparkContext.broadcast(np.packbits(bits))
+    sent = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = np.unpackbits(sent.value).astype(bool)
-        for batch in batches:
+        for batch in textscan.bounded_batches(batches, 1, rows=10_000, size=STEP):
             data, bounds = textscan.flat_bytes(batch.column(1))
             keys = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
             raw = data.tobytes()
             columns = []
             for anchors in _anchors(data, bounds):
-                some = kept[(anchors[0] >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]
+                some = sent.value.has(anchors[0])
                 columns.append([column[some] for column in anchors])
             if not columns:
                 continue
@@ -299,8 +290,8 @@ def _merge_part(runs: pd.DataFrame) -> pd.DataFrame:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """The spans of bytes (doc, start, end) to remove from ``docs`` (key, text);
     those of one document may overlap."""
-    bits, anchors = _repeated_slots(docs)
-    runs = _sorted_runs(docs, bits, max(1, anchors // MERGED_AT_ONCE))
+    repeated, anchors = _repeated_anchors(docs)
+    runs = _sorted_runs(docs, repeated, max(1, anchors // MERGED_AT_ONCE))
     merged = stored(runs.groupBy("part").applyInPandas(_merge_part, "doc long, start long, end long, hash binary"), "repeats")
     loose = merged.where("hash is not null")
     first = loose.groupBy("hash").agg(F.min(F.struct("doc", "start")).alias("first"))
