@@ -40,8 +40,11 @@ from tidewatch.session import stored
 LENGTH, GRAM = 100, 32
 #: Bytes of text looked at in one step; places in a step fit the low bits of a hash.
 STEP, PLACE_BITS = 2 << 20, 28
+#: Bytes of text whose suffixes a task sorts into one set of runs.  More at once
+#: merge more repeats before anything is sent, and take more memory.
+SORTED_AT_ONCE = 16 << 20
 #: Suffixes that are merged in one group, about.
-MERGED_AT_ONCE = 20_000
+MERGED_AT_ONCE = 40_000
 #: Different suffixes of one anchor string that a task compares itself; the
 #: stretches of larger groups are spread over the cluster.
 COMPARED_AT_ONCE = 20_000
@@ -196,7 +199,7 @@ def _sorted_runs(docs: DataFrame, repeated: SlotFilter, parts: int) -> DataFrame
     sent = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in textscan.bounded_batches(batches, 1, rows=10_000, size=STEP):
+        for batch in textscan.bounded_batches(batches, 1, rows=10_000, size=SORTED_AT_ONCE):
             data, bounds = textscan.flat_bytes(batch.column(1))
             keys = batch.column(0).fill_null(np.iinfo(np.int64).min).to_numpy()
             raw = data.tobytes()
