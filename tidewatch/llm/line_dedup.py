@@ -6,7 +6,9 @@ that are alike form components, and of each component the first line stays: the
 one with the least key, then the highest in its text.
 
 Equal lines take part once.  Bands that only one line has are dropped where they
-are read, and shingle sets are made only for the lines of a candidate pair.
+are read.  A digest of the signature goes with each band: pairs that agree in a
+band by chance, but hardly elsewhere, end there, and shingle sets are made only for
+the lines of the pairs left.
 
 Results for unusual rows: a null or empty text has no lines to remove; lines of
 nothing but white space always stay, as they part paragraphs; a line shorter than
@@ -20,12 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewatch.llm import textscan
 from tidewatch.llm.columns import unused
-from tidewatch.llm.near_duplicates import hash_order, link_all, similar
+from tidewatch.llm.near_duplicates import hash_order, open_pairs, open_postings, pivot_pairs, similar
 from tidewatch.llm.slot_filter import slot_filter
 from tidewatch.operators.graph import component_stars
 from tidewatch.session import stored
@@ -35,6 +37,9 @@ WIDTH = 5
 #: Two lines of similarity 0.8 agree in one of the bands with a chance of 99.98 %.
 BANDS, ROWS = 12, 3
 BAND_NAMES = [f"band{k}" for k in range(BANDS)]
+#: The digest has four bits of each of 32 hashes, 16 in a column.  Lines of similarity
+#: 0.8 differ in 6 of them on average, and in over 15 with a chance of 0.006 %.
+DIGEST_NAMES, MOST_DIFFERENT = ["digest0", "digest1"], 15
 #: Bytes of text taken up at once, which bounds the memory of a step.
 STEP = 1 << 18
 
@@ -84,21 +89,37 @@ def _binary(marks: np.ndarray) -> pa.Array:
 
 
 def _bands(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """The bands of each line's signature; equal numbers only in the same band."""
+    """The bands of each line's signature, equal numbers only in the same band,
+    and the columns of its digest."""
     short, bands = (hashes >> np.uint64(32)).astype(np.uint32), []
+    digests = np.zeros((len(DIGEST_NAMES), len(first)), dtype=np.uint64)
     for band in range(BANDS):
         value = np.full(len(first), band, dtype=np.uint64)
         for k in range(band * ROWS, band * ROWS + ROWS):
-            value = textscan.mix(value + np.uint64(1)) + np.minimum.reduceat(short * _TIMES[k] + _PLUS[k], first)
+            least = np.minimum.reduceat(short * _TIMES[k] + _PLUS[k], first).astype(np.uint64)
+            value = textscan.mix(value + np.uint64(1)) + least
+            if k < 16 * len(digests):
+                digests[k // 16] |= (textscan.mix(least) >> np.uint64(60)) << np.uint64(k % 16 * 4)
         bands.append(textscan.mix(value).view(np.int64))
-    return bands
+    return [*bands, *digests.view(np.int64)]
+
+
+def _may_be_similar(x: Column, y: Column) -> Column:
+    """Whether the digests of two lines differ in few enough hashes."""
+    def different(name: str) -> Column:
+        bits = x[name].bitwiseXOR(y[name])
+        for shift in (1, 2):  # the last bit of four is set if any was
+            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
+        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+
+    return different("digest0") + different("digest1") <= MOST_DIFFERENT
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """A row for each line that is not blank: key, line number, mark and the
-    bands of its signature, which are null where a line before has the same."""
+    """A row for each line that is not blank: key, line number, mark, the bands
+    of its signature and the digest, which are null where a line before has the same."""
     key_type = docs.schema["key"].dataType.simpleString()
-    names = ["key", "line", "mark", *BAND_NAMES]
+    names = ["key", "line", "mark", *BAND_NAMES, *DIGEST_NAMES]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textscan.bounded_batches(batches, 1, size=STEP):
@@ -111,24 +132,29 @@ def _signed(docs: DataFrame) -> DataFrame:
             bands = [pa.array(band, mask=repeated) for band in _bands(hashes, first)]
             yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(number), _binary(marks), *bands], names)
 
-    return docs.select("key", "text").mapInArrow(sign, f"key {key_type}, line long, mark binary, " + ", ".join(f"{b} long" for b in BAND_NAMES))
+    return docs.select("key", "text").mapInArrow(sign, f"key {key_type}, line long, mark binary, " + ", ".join(f"{b} long" for b in BAND_NAMES + DIGEST_NAMES))
 
 
 def _postings(kinds: DataFrame) -> DataFrame:
-    """Postings (shingle, x) of the bands that more than one kind of line has."""
+    """Postings (shingle, x) of the bands that more than one kind of line has.
+    ``several`` is false where only two have it."""
     counts = kinds.select(F.explode(F.array(*BAND_NAMES)).alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
-    common = stored(counts.where("n > 1").select("band"), "bands")
-    sent = kinds.sparkSession.sparkContext.broadcast(slot_filter(common, common.count()))
+    common = stored(counts.where("n > 1"), "bands")
+    large = common.where("n > 2")
+    sent = kinds.sparkSession.sparkContext.broadcast([slot_filter(some.select("band"), some.count()) for some in (common, large)])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(1, BANDS + 1):
                 band = batch.column(k).to_numpy()
-                some = pa.array(sent.value.has(band))
-                x = pa.StructArray.from_arrays([batch.column(0).filter(some)], ["key"])
-                yield pa.RecordBatch.from_arrays([batch.column(k).filter(some), x], ["shingle", "x"])
+                shared, several = sent.value
+                some = pa.array(shared.has(band))
+                x = pa.StructArray.from_arrays([batch.column(at).filter(some) for at in (0, -2, -1)], ["key", *DIGEST_NAMES])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(k).filter(some), x, pa.array(several.has(band)).filter(some)], ["shingle", "x", "several"])
 
-    return kinds.select("mark", *BAND_NAMES).mapInArrow(post, "shingle long, x struct<key: binary>")
+    return kinds.select("mark", *BAND_NAMES, *DIGEST_NAMES).mapInArrow(
+        post, "shingle long, x struct<key: binary, digest0: long, digest1: long>, several boolean")
 
 
 def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -151,20 +177,30 @@ def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(read, "key binary, shingles array<long>").join(wanted, "key", "left_semi").dropDuplicates(["key"])
 
 
-def _links(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs of postings (x, y) that are similar enough, as edges (src, dst)."""
     x, y = F.col("x.key"), F.col("y.key")
-    pairs = stored(pairs.where(x != y).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct(), "pairs")
+    pairs = stored(pairs.where((x != y) & _may_be_similar(F.col("x"), F.col("y"))).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct(), "pairs")
     return similar(pairs, _sets(docs, pairs), percent)
 
 
+def _links(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Edges (src, dst) that join all similar lines.  Pivots join most members of
+    large groups; then every pair still in different components is compared.
+    Where only two lines have a band, the pivot has met the other."""
+    links = stored(_verified(pivot_pairs(postings, [hash_order(salt) for salt in range(2)]), docs, percent), "links")
+    parts = open_postings(postings.where("several"), component_stars(links))
+    return links.unionByName(_verified(open_pairs(parts, lambda x, y: F.lit(False)), docs, percent))
+
+
 def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: its key, its number of lines, and ``removed``, the
     numbers (from 0) of those that another line stands for."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     lines = stored(_signed(docs), "lines")
-    kinds = stored(lines.where("band0 IS NOT NULL").groupBy("mark").agg(*[F.first(b).alias(b) for b in BAND_NAMES]), "kinds")
+    kinds = stored(lines.where("band0 IS NOT NULL").groupBy("mark").agg(*[F.first(b).alias(b) for b in BAND_NAMES + DIGEST_NAMES]), "kinds")
     postings = stored(_postings(kinds), "postings")
-    stars = component_stars(link_all(postings, lambda pairs: _links(pairs, docs, percent), [hash_order(salt) for salt in range(2)]))
+    stars = component_stars(_links(postings, docs, percent))
 
     placed = lines.select("key", "line", "mark").join(stars, F.col("mark") == F.col("id"), "left").select(
         F.coalesce("label", "mark").alias("part"), F.struct("key", "line").alias("at"))
