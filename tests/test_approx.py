@@ -2,8 +2,10 @@
 
 import math
 import os
+from collections import defaultdict
 
 import duckdb
+import pytest
 
 from tidewatch.plans import jobs
 
@@ -75,3 +77,18 @@ def test_daily_cells_within_tolerance(spark, data_root):
     assert set(got) == set(exact)
     for day, c in exact.items():
         assert abs(got[day] - c) <= (2 if c < 40 else 0.05 * c)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_period_cell_counts(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    places = defaultdict(list)
+    for r in jobs.load_measurements(spark, data).where("timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL").collect():
+        places[r["site_name"]].append((r["timestamp"].date(), (r["latitude"], r["longitude"])))
+    sites = {r["request_id"]: r["site"] for r in spark.read.parquet(f"{data}/risk_requests.parquet").collect()}
+    want = {r["request_id"]: len({at for day, at in places.get(sites[r["request_id"]], []) if r["start_ts"].date() <= day <= r["end_ts"].date()})
+            for r in jobs.validate_requests(spark, data).collect() if sites[r["request_id"]] and r["start_ts"] and r["end_ts"]}
+    got = {r["request_id"]: r["est_cells"] for r in jobs.period_cell_counts(spark, data).collect()}
+    assert got.keys() == want.keys() and 0 in want.values() and max(want.values()) > 40
+    for key, n in want.items():
+        assert abs(got[key] - n) <= (0 if n == 0 else 2 if n < 40 else 0.05 * n)

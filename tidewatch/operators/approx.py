@@ -7,7 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewatch.operators.periods import period_parts
+from tidewatch.operators.requests import validation_columns
+
 QUANTILES = [0.5, 0.9, 0.99]
+#: Size of a cell summary as a power of two: a standard error of 0.8 %.
+SUMMARY_SIZE = 14
 
 
 def approx_site_quantiles(m: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -40,3 +45,27 @@ def approx_top_locations(incidents: DataFrame, support: float = 0.01) -> DataFra
     rows = incidents.select(F.col("locationText").alias("location_text")).where(F.col("location_text").isNotNull())
     counts = rows.groupBy("location_text").agg(F.count(F.lit(1)).alias("est_incidents"))
     return counts.where(F.col("est_incidents") >= F.lit(support) * rows.agg(F.count(F.lit(1))).scalar())
+
+
+def daily_cell_summaries(m: DataFrame) -> DataFrame:
+    """Per site name and day a sketch of the positions observed (``name``, ``day``,
+    ``cells``).  Sketches of any days merge, so a stored table of them answers
+    ``period_cell_counts`` for new periods without the measurements."""
+    rows = m.where("site_name IS NOT NULL AND timestamp IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL")
+    return rows.groupBy(F.col("site_name").alias("name"), F.to_date("timestamp").alias("day")).agg(
+        F.hll_sketch_agg(F.xxhash64("latitude", "longitude"), SUMMARY_SIZE).alias("cells"))
+
+
+def period_cell_counts(requests: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Per request with a site and two readable bounds, about how many distinct
+    positions were observed there from its first to its last day, both whole.
+    ``summaries`` come from ``daily_cell_summaries``; each period merges a few
+    blocks of days."""
+    checks = validation_columns()
+    whole = lambda bound: F.to_date(checks[bound]).cast("timestamp_ntz").alias(bound)
+    asked = requests.where(F.col("site") != "").select("request_id", F.col("site").alias("name"), whole("start_ts"), whole("end_ts")).where(
+        "start_ts IS NOT NULL AND end_ts IS NOT NULL")
+    points = summaries.select("name", F.col("day").cast("timestamp_ntz").alias("at"), "cells")
+    parts = period_parts(points, asked.where("start_ts <= end_ts"), [F.hll_union_agg("cells").alias("cells")], "at")
+    counts = parts.groupBy("request_id").agg(F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("est_cells"))
+    return asked.select("request_id").join(counts, "request_id", "left").select("request_id", F.coalesce("est_cells", F.lit(0)).cast("long").alias("est_cells"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.functions.geo import bucket_of, bucket_width
 from tidewatch.operators.fuzzy import similar_pairs
+from tidewatch.operators.spatial import DEFAULT_RADIUS, sites_in_reach
 from tidewatch.session import stored
 
 
@@ -96,23 +97,41 @@ def bloom_patches(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05
                  F.avg("longitude").alias("centre_lon")))
 
 
-def bloom_tracks(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
-    """Blooms followed through time.  Patches of consecutive dates that share a
-    cell position belong to one event, through merges and splits; a date without
-    a patch ends it.  One row per event, named by its least ``patch_key``."""
+def event_cells(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
+    """The cells of blooms followed through time, with their ``day`` and
+    ``event_key``.  Patches of consecutive dates that share a cell position belong
+    to one event, through merges and splits; a date without a patch ends it.  An
+    event is named by its least ``patch_key``."""
     hot = stored(patch_cells(cells, threshold, reach).withColumn("day", F.to_date("time")), "patches")
     here = hot.select("latitude", "longitude", "day", F.col("patch_key").alias("src")).distinct()
     next_day = here.select("latitude", "longitude", F.date_sub("day", 1).alias("day"), F.col("src").alias("dst"))
     links = here.join(next_day, ["latitude", "longitude", "day"]).select("src", "dst")
     events = connected_components(hot.select(F.col("patch_key").alias("id")), links)
-    patches = hot.groupBy("patch_key", "day").agg(F.count(F.lit(1)).alias("cells"), F.max("chl").alias("chl_max"))
-    days = (patches.join(events.withColumnsRenamed({"id": "patch_key", "label": "event_key"}), "patch_key")
-            .groupBy("event_key", "day").agg(F.count(F.lit(1)).alias("patches"), F.sum("cells").alias("cells"), F.max("chl_max").alias("chl_max")))
+    return hot.join(events.withColumnsRenamed({"id": "patch_key", "label": "event_key"}), "patch_key")
+
+
+def bloom_tracks(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
+    """One row per event of ``event_cells``: its span, patches, size and peak."""
+    patches = event_cells(cells, threshold, reach).groupBy("event_key", "patch_key", "day").agg(
+        F.count(F.lit(1)).alias("cells"), F.max("chl").alias("chl_max"))
+    days = (patches.groupBy("event_key", "day").agg(F.count(F.lit(1)).alias("patches"), F.sum("cells").alias("cells"), F.max("chl_max").alias("chl_max")))
     return days.groupBy("event_key").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.sum("patches").alias("patches"),
         F.sum("cells").alias("cell_days"), F.max("cells").alias("max_cells"), F.max("chl_max").alias("chl_max"))
 
 
+def bloom_landfalls(cells: DataFrame, sites: DataFrame, radius: float = DEFAULT_RADIUS,
+                    threshold: float = 10.0, reach: float = 0.05) -> DataFrame:
+    """Which sites each event of ``event_cells`` came within ``radius`` degrees of:
+    when, on how many days, how strongly, and how long after it was first seen."""
+    blooms = stored(event_cells(cells, threshold, reach).select("event_key", "day", "latitude", "longitude", "chl"), "events")
+    begun = blooms.groupBy("event_key").agg(F.min("day").alias("begun"))
+    landed = sites_in_reach(blooms, sites, radius).groupBy("event_key", "site_id", "day").agg(F.max("chl").alias("chl")).groupBy(
+        "event_key", "site_id").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                                    F.count(F.lit(1)).alias("days"), F.max("chl").alias("chl_max"))
+    return landed.join(begun, "event_key").withColumn("lead_days", F.date_diff("first_day", "begun")).drop("begun")
+
+
 def incident_location_groups(incidents: DataFrame, cutoff: float = 0.8) -> DataFrame:
     """Spelling groups: distinct location texts linked when either direction
     of their similarity reaches ``cutoff``, grouped transitively.  group_key

@@ -80,6 +80,19 @@ def assign_nearest_site(df: DataFrame, sites: DataFrame, radius: float = DEFAULT
             .drop("_cbi", "_cbj", "_cands", "_best"))
 
 
+def sites_in_reach(df: DataFrame, sites: DataFrame, radius: float = DEFAULT_RADIUS,
+                   lat: str = "latitude", lon: str = "longitude") -> DataFrame:
+    """Each row of ``df`` once for every site closer than ``radius``, with its
+    ``site_id``.  Rows meet only the sites of the squares around them."""
+    w = bucket_width(radius)
+    cands = site_candidates(sites, radius)
+    if fits_broadcast(sites, MAX_BROADCAST_ROWS // 9):
+        cands = F.broadcast(cands)
+    keyed = df.withColumns({"_cbi": bucket_of(F.col(lat), w), "_cbj": bucket_of(F.col(lon), w)})
+    near = F.filter("_cands", lambda s: planar_distance(F.col(lat), F.col(lon), s["site_lat"], s["site_lon"]) < F.lit(radius))
+    return keyed.join(cands, ["_cbi", "_cbj"]).select(*[F.col(c) for c in df.columns], F.explode(near["site_id"]).alias("site_id"))
+
+
 def site_array(sites: DataFrame) -> Column:
     """The whole catalog as one array value, evaluated once as a scalar
     subquery and shipped with the plan.  A catalog of monitoring sites does not

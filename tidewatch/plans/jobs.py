@@ -11,10 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewatch.operators import (approx, context, curation, graph, grid, incidents, measurements, ml,
-                                 overview, replies, requests, spatial)
+                                 outbreaks, overview, replies, requests, risk_map, spatial)
 from tidewatch.operators import explain
 from tidewatch.plans import build
-from tidewatch.session import scratch_path
+from tidewatch.session import scratch_path, stored
 from tidewatch.sources.grid import grid_flatten as _grid_flatten
 from tidewatch.sources.grid import grid_positions
 from tidewatch.sources.incidents import load_incidents as _load_incidents
@@ -128,6 +128,12 @@ def cloud_gap_fill(spark, data_dir):
     return grid.cloud_gap_fill(_t(spark, data_dir, "chl_tiles"))
 
 
+def complete_risk_map(spark, data_dir):
+    """The daily risk map with holes closed: observed values first, then interpolated, then monthly ones, each cell scored."""
+    return risk_map.complete_risk_map(_t(spark, data_dir, "chl_tiles"), _t(spark, data_dir, "source_products"),
+                                      _t(spark, data_dir, "monitoring_sites"))
+
+
 # --- measurement file -----------------------------------------------------
 
 def measurement_refresh(spark, data_dir):
@@ -290,6 +296,16 @@ def incident_monthly_syndromes(spark, data_dir):
     return incidents.incident_monthly_syndromes(_typed(spark, data_dir))
 
 
+def incident_site_links(spark, data_dir):
+    """Every incident report with the monitoring site its location text means, in any spelling."""
+    return outbreaks.incident_site_links(_inc(spark, data_dir), _t(spark, data_dir, "monitoring_sites"))
+
+
+def outbreak_history(spark, data_dir):
+    """Outbreaks per monitoring site: reports in any spelling that follow each other within a week."""
+    return outbreaks.outbreak_history(_inc(spark, data_dir), _t(spark, data_dir, "monitoring_sites"))
+
+
 # --- requests -------------------------------------------------------------
 
 def _req(spark, data_dir):
@@ -386,6 +402,11 @@ def answer_report(spark, data_dir):
     return replies.answer_report(risk_context(spark, data_dir), _t(spark, data_dir, "model_replies"))
 
 
+def shared_model_answers(spark, data_dir):
+    """Per ok request the logged answer to an identical prompt, and which requests still need a model call."""
+    return replies.shared_model_answers(risk_context(spark, data_dir), _t(spark, data_dir, "model_replies"))
+
+
 # --- groups, sketches and models -------------------------------------------
 
 def bloom_patches(spark, data_dir):
@@ -398,6 +419,11 @@ def bloom_tracks(spark, data_dir):
     return graph.bloom_tracks(grid.daily_cells(_t(spark, data_dir, "chl_tiles")))
 
 
+def bloom_landfalls(spark, data_dir):
+    """The monitoring sites each bloom reached: when, how strongly and how long after it was first seen."""
+    return graph.bloom_landfalls(grid.daily_cells(_t(spark, data_dir, "chl_tiles")), _t(spark, data_dir, "monitoring_sites"))
+
+
 def incident_location_groups(spark, data_dir):
     """Spelling variants of incident locations grouped by transitive similarity."""
     return graph.incident_location_groups(_inc(spark, data_dir))
@@ -418,6 +444,12 @@ def approx_daily_cells(spark, data_dir):
     return approx.approx_daily_cells(_m(spark, data_dir))
 
 
+def period_cell_counts(spark, data_dir):
+    """Per request, about how many grid positions were observed at its site in its period, from stored daily summaries."""
+    summaries = stored(approx.daily_cell_summaries(_m(spark, data_dir)), "cell-summaries")
+    return approx.period_cell_counts(_req(spark, data_dir), summaries)
+
+
 def bloom_label_classifier(spark, data_dir):
     """Bloom-label predictions for later rows from covariates, position and season."""
     return ml.bloom_label_classifier(_m(spark, data_dir))
