@@ -18,7 +18,7 @@ from tidewatch.sources.tables import read_table
 MIX_WEIGHTS, MIX_SHARE = (5, 2, 1), 1.5
 
 #: Which parts of the web are wanted; the longest rule that fits a page decides.
-URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "allow"), ("com/fr/", "allow"), ("com/de/", "block"))
+URL_RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 
 
 def quality_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
