@@ -8,6 +8,8 @@ from difflib import SequenceMatcher
 import duckdb
 
 from tests.compare import duck_rows
+from tidewatch.functions.similarity import alike
+from tidewatch.operators.fuzzy import linked_texts
 from tidewatch.operators.graph import bloom_tracks, connected_components
 from tidewatch.plans import jobs
 from tidewatch.plans.reference import reference_sql
@@ -102,3 +104,18 @@ def test_location_groups(spark, data_root):
         size[v] = size.get(v, 0) + 1
     got = {r[0]: (r[1], r[2]) for r in jobs.incident_location_groups(spark, d).collect()}
     assert got == {x: (comp[x], size[comp[x]]) for x in locs}
+
+
+def test_long_texts_are_linked_in_blocks(spark):
+    # made-up texts around the sizes at which their places need another number
+    rng = random.Random(8)
+    base = ["".join(rng.choices("abcdé 😀", k=n)) for n in (5, 62, 63, 64, 126, 127, 300) for _ in range(4)]
+    change = lambda t: "".join(c for c in t if rng.random() > 0.1) + rng.choice(["", "x", "yz"])
+    texts = sorted({*base, *map(change, base), *map(change, base), "", "a"})
+    ratio = lambda a, b: SequenceMatcher(None, a, b, autojunk=False).ratio()
+    want = {(a, b) for a in texts for b in texts if a < b and max(ratio(a, b), ratio(b, a)) >= 0.8}
+    assert {tuple(sorted(p)) for p in alike(texts, texts, 0.8)} == want and len(want) > 40
+    more = [f"{k:x}" * 9 for k in range(10**6, 10**6 + 600)]  # unlike the others
+    found = linked_texts(spark.createDataFrame([(t,) for t in [*texts, *more]], "location_text string"), 0.8)
+    assert found.rdd.getNumPartitions() > 1
+    assert {tuple(sorted(p)) for p in found.where("NOT (src RLIKE '^f4' OR dst RLIKE '^f4')").collect()} == want
