@@ -1,5 +1,6 @@
 """Approximate jobs stay within their stated bounds of the exact answers."""
 
+import datetime as dt
 import math
 import os
 from collections import defaultdict
@@ -7,6 +8,7 @@ from collections import defaultdict
 import duckdb
 import pytest
 
+from tidewatch.operators import approx
 from tidewatch.plans import jobs
 
 
@@ -92,3 +94,17 @@ def test_period_cell_counts(spark, data_root, folder):
     assert got.keys() == want.keys() and 0 in want.values() and max(want.values()) > 40
     for key, n in want.items():
         assert abs(got[key] - n) <= (0 if n == 0 else 2 if n < 40 else 0.05 * n)
+
+
+def test_any_period_merges_two_runs_of_days(spark):
+    # made-up days of one site, some without observations
+    days = [0, 1, 2, 4, 5, 9, 10, 11, 12, 20, 21]
+    start, seen = dt.date(2024, 3, 1), {d: {(d % 4, k) for k in range(d % 3 + 1)} for d in days}
+    rows = [("A", dt.datetime.combine(start + dt.timedelta(d), dt.time(7)), float(x), float(y)) for d in days for x, y in seen[d]]
+    summaries = approx.daily_cell_summaries(spark.createDataFrame(rows, "site_name string, timestamp timestamp_ntz, latitude double, longitude double"))
+    periods = [(a, b) for a in range(-1, 23) for b in range(-1, 23)]
+    asked = [(k, "A", str(start + dt.timedelta(a)), str(start + dt.timedelta(b)), "?") for k, (a, b) in enumerate(periods)]
+    found = approx.period_cell_counts(spark.createDataFrame(asked, "request_id long, site string, start_date string, end_date string, user_question string"), summaries)
+    assert "hll_union_agg" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert {r[0]: r[1] for r in found.collect()} == {
+        k: len(set().union(*[seen[d] for d in days if a <= d <= b])) for k, (a, b) in enumerate(periods)}

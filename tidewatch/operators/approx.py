@@ -4,11 +4,11 @@ frequent locations are counted exactly."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewatch.operators.periods import period_parts
 from tidewatch.operators.requests import validation_columns
+from tidewatch.session import stored
 
 QUANTILES = [0.5, 0.9, 0.99]
 #: Size of a cell summary as a power of two: a standard error of 0.8 %.
@@ -56,16 +56,38 @@ def daily_cell_summaries(m: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("latitude", "longitude"), SUMMARY_SIZE).alias("cells"))
 
 
+def _runs(days: DataFrame) -> DataFrame:
+    """For each observed day of a name (``at``, counted from 0) and each level the
+    sketch of a run of days.  At level k the days are cut into stretches of 2**k:
+    a run leads from its day to the end of an even stretch, or from the start of an
+    odd one to its day.  So two runs that meet make up any period."""
+    level = F.explode(F.sequence(F.lit(0), F.floor(F.log2("n")).cast("int"))).alias("level")
+    cut = days.select("name", "at", "cells", level).withColumn("stretch", F.expr("shiftright(at, level)"))
+    from_edge = F.when(F.col("stretch") % 2 == 0, -F.col("at")).otherwise(F.col("at"))
+    so_far = Window.partitionBy("name", "level", "stretch").orderBy(from_edge).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cut.select("name", "level", "at", F.hll_union_agg("cells").over(so_far).alias("cells"))
+
+
 def period_cell_counts(requests: DataFrame, summaries: DataFrame) -> DataFrame:
     """Per request with a site and two readable bounds, about how many distinct
     positions were observed there from its first to its last day, both whole.
-    ``summaries`` come from ``daily_cell_summaries``; each period merges a few
-    blocks of days."""
+    ``summaries`` come from ``daily_cell_summaries``.  Each distinct period merges
+    two sketches, however long it is and however many requests ask for it."""
     checks = validation_columns()
-    whole = lambda bound: F.to_date(checks[bound]).cast("timestamp_ntz").alias(bound)
-    asked = requests.where(F.col("site") != "").select("request_id", F.col("site").alias("name"), whole("start_ts"), whole("end_ts")).where(
+    asked = requests.where(F.col("site") != "").select(
+        "request_id", F.col("site").alias("name"), *[F.to_date(checks[bound]).alias(bound) for bound in ("start_ts", "end_ts")]).where(
         "start_ts IS NOT NULL AND end_ts IS NOT NULL")
-    points = summaries.select("name", F.col("day").cast("timestamp_ntz").alias("at"), "cells")
-    parts = period_parts(points, asked.where("start_ts <= end_ts"), [F.hll_union_agg("cells").alias("cells")], "at")
-    counts = parts.groupBy("request_id").agg(F.hll_sketch_estimate(F.hll_union_agg("cells")).alias("est_cells"))
-    return asked.select("request_id").join(counts, "request_id", "left").select("request_id", F.coalesce("est_cells", F.lit(0)).cast("long").alias("est_cells"))
+    observed = summaries.groupBy("name").agg(F.array_sort(F.collect_set("day")).alias("days"))
+    before = lambda limit: F.size(F.filter("days", limit))
+    placed = asked.join(observed, "name", "left").select(
+        "request_id", "name", before(lambda day: day < F.col("start_ts")).alias("first"), (before(lambda day: day <= F.col("end_ts")) - 1).alias("last"))
+
+    names = observed.select("name", F.size("days").alias("n"), F.posexplode("days").alias("at", "day"))
+    runs = stored(_runs(summaries.join(names, ["name", "day"])), "cell-runs")
+    apart = F.col("first").bitwiseXOR(F.col("last"))
+    periods = placed.where("first <= last").select("name", "first", "last").distinct().withColumn(
+        "level", F.when(apart == 0, 0).otherwise(F.floor(F.log2(apart))).cast("int"))
+    found = (periods.join(runs.withColumnsRenamed({"at": "first", "cells": "early"}), ["name", "level", "first"])
+             .join(runs.withColumnsRenamed({"at": "last", "cells": "late"}), ["name", "level", "last"])
+             .select("name", "first", "last", F.hll_sketch_estimate(F.hll_union("early", "late")).alias("est_cells")))
+    return placed.join(found, ["name", "first", "last"], "left").select("request_id", F.coalesce("est_cells", F.lit(0)).cast("long").alias("est_cells"))
