@@ -6,6 +6,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tidewatch.plans import jobs
+from tidewatch.session import dealt
 from tidewatch.sources.measurements import load_measurements
 
 
@@ -33,3 +34,10 @@ def test_next_day_forecast_shape(spark, data_root):
     assert all(r["predicted_bloom"] in (0, 1) for r in rows)
     keys = [(r["site_name"], r["forecast_day"]) for r in rows]
     assert len(keys) == len(set(keys))
+
+
+def test_training_rows_are_dealt_out(spark):
+    one = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "obs_seq")
+    assert dealt(one, "obs_seq", 1000).rdd.getNumPartitions() == 1
+    parts = dealt(one, "obs_seq", 100).rdd.glom().collect()
+    assert len(parts) == 10 and max(map(len, parts)) < 200 and all(p == sorted(p) for p in parts)

@@ -13,13 +13,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewatch.session import dealt
+
 COVARIATE_FEATURES = ["sea_surface_temperature", "turbidity", "salinity", "latitude", "longitude",
                       "day_of_year"]
 DEFAULT_SPLIT = "2024-05-16"
+#: Training rows that one task keeps in memory, on average.
+TASK_ROWS = 250_000
 
 
 def bloom_label_classifier(m: DataFrame, split_day: str = DEFAULT_SPLIT, seed: int = 42,
-                           max_iter: int = 20, max_depth: int = 5) -> DataFrame:
+                           max_iter: int = 20, max_depth: int = 5, task_rows: int = TASK_ROWS) -> DataFrame:
     """Gradient-boosted trees predicting the bloom label from water
     covariates, position and season (never from chlorophyll or its scores).
     Trains on rows before ``split_day`` and scores every row from it on:
@@ -36,7 +40,7 @@ def bloom_label_classifier(m: DataFrame, split_day: str = DEFAULT_SPLIT, seed: i
         VectorAssembler(inputCols=COVARIATE_FEATURES, outputCol="features"),
         GBTClassifier(featuresCol="features", labelCol="label", maxIter=max_iter,
                       maxDepth=max_depth, seed=seed)])
-    model = pipe.fit(train)
+    model = pipe.fit(dealt(train.select("obs_seq", "label", *COVARIATE_FEATURES), "obs_seq", task_rows))
     scored = model.transform(test)
     p1 = vector_to_array("probability")[1]
     return scored.select("obs_seq", p1.alias("score"),
