@@ -9,10 +9,12 @@ import duckdb
 
 from tests.compare import duck_rows
 from tidewatch.functions.similarity import alike
+from tidewatch.operators import graph
 from tidewatch.operators.fuzzy import linked_texts
 from tidewatch.operators.graph import bloom_tracks, connected_components
 from tidewatch.plans import jobs
 from tidewatch.plans.reference import reference_sql
+from tidewatch.session import dealt
 
 
 def components(nodes, edges):
@@ -119,3 +121,16 @@ def test_long_texts_are_linked_in_blocks(spark):
     found = linked_texts(spark.createDataFrame([(t,) for t in [*texts, *more]], "location_text string"), 0.8)
     assert found.rdd.getNumPartitions() > 1
     assert {tuple(sorted(p)) for p in found.where("NOT (src RLIKE '^f4' OR dst RLIKE '^f4')").collect()} == want
+
+
+def test_neighbours_of_many_cells_are_found_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(graph, "TASK_CELLS", 50)
+    rng = random.Random(4)
+    hot = {k: place for k, place in enumerate((i, j) for i in range(-12, 12) for j in range(-12, 12) if rng.random() < 0.35)}
+    rows = [(k, dt.datetime(2024, 3, 1), i / 32, j / 32, 11.0) for k, (i, j) in hot.items()]
+    table = spark.createDataFrame(rows, "obs_seq long, time timestamp_ntz, latitude double, longitude double, chl double").coalesce(1)
+    near = [(a, b) for a in hot for b in hot if a < b and max(abs(x - y) for x, y in zip(hot[a], hot[b])) <= 1]
+    parts = []
+    monkeypatch.setattr(graph, "dealt", lambda *args: parts.append(dealt(*args)) or parts[-1])
+    assert {r["obs_seq"]: r["patch_key"] for r in graph.patch_cells(table, reach=1 / 32).collect()} == components(hot, near)
+    assert parts[0].rdd.getNumPartitions() == max(-(-len(hot) // 50), spark.sparkContext.defaultParallelism)

@@ -40,4 +40,4 @@ def test_training_rows_are_dealt_out(spark):
     one = spark.range(0, 1000, 1, 1).withColumnRenamed("id", "obs_seq")
     assert dealt(one, "obs_seq", 1000).rdd.getNumPartitions() == 1
     parts = dealt(one, "obs_seq", 100).rdd.glom().collect()
-    assert len(parts) == 10 and max(map(len, parts)) < 200 and all(p == sorted(p) for p in parts)
+    assert len(parts) == max(10, spark.sparkContext.defaultParallelism) and max(map(len, parts)) < 200 and all(p == sorted(p) for p in parts)

@@ -18,7 +18,10 @@ from pyspark.sql import functions as F
 from tidewatch.functions.geo import bucket_of, bucket_width
 from tidewatch.operators.fuzzy import linked_texts
 from tidewatch.operators.spatial import DEFAULT_RADIUS, sites_in_reach
-from tidewatch.session import stored
+from tidewatch.session import dealt, stored
+
+#: Bloom cells that one task sends to the squares around them, on average.
+TASK_CELLS = 100_000
 
 
 def _least(edges: DataFrame) -> DataFrame:
@@ -71,18 +74,17 @@ def patch_cells(cells: DataFrame, threshold: float = 10.0, reach: float = 0.05)
     hot = stored(cells.where(F.col("chl") > F.lit(threshold)).select(
         "obs_seq", "time", "latitude", "longitude", "chl"), "hot-cells")
     w = bucket_width(reach)
-    offs = F.array(*[F.lit(k) for k in (-1, 0, 1)])
+    square = [bucket_of(F.col("latitude"), w), bucket_of(F.col("longitude"), w)]
     a = hot.select(F.col("obs_seq").alias("src"), "time", F.col("latitude").alias("la"),
-                   F.col("longitude").alias("lo"),
-                   bucket_of(F.col("latitude"), w).alias("bi"), bucket_of(F.col("longitude"), w).alias("bj"))
-    b = (hot.select(F.col("obs_seq").alias("dst"), "time", F.col("latitude").alias("lb"),
-                    F.col("longitude").alias("lob"),
-                    bucket_of(F.col("latitude"), w).alias("bi0"), bucket_of(F.col("longitude"), w).alias("bj0"),
-                    F.explode(offs).alias("di"))
-         .select("*", F.explode(offs).alias("dj"))
-         .withColumns({"bi": F.col("bi0") + F.col("di"), "bj": F.col("bj0") + F.col("dj")}))
+                   F.col("longitude").alias("lo"), square[0].alias("bi"), square[1].alias("bj"))
+    # half of the squares around, as the other half would find the same pairs again
+    ahead = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in ((0, 0), (0, 1), (1, -1), (1, 0), (1, 1))]))
+    b = dealt(hot, "obs_seq", TASK_CELLS).select("*", ahead.alias("step")).select(
+        F.col("obs_seq").alias("dst"), "time", F.col("latitude").alias("lb"), F.col("longitude").alias("lob"),
+        (square[0] + F.col("step.i")).alias("bi"), (square[1] + F.col("step.j")).alias("bj"),
+        ((F.col("step.i") == 0) & (F.col("step.j") == 0)).alias("same"))
     edges = (a.join(b, ["time", "bi", "bj"])
-             .where((F.col("src") < F.col("dst")) & (F.abs(F.col("la") - F.col("lb")) <= F.lit(reach))
+             .where((~F.col("same") | (F.col("src") < F.col("dst"))) & (F.abs(F.col("la") - F.col("lb")) <= F.lit(reach))
                     & (F.abs(F.col("lo") - F.col("lob")) <= F.lit(reach)))
              .select("src", "dst"))
     comp = connected_components(hot.select(F.col("obs_seq").alias("id")), edges)
