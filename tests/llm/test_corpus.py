@@ -231,6 +231,14 @@ def test_hardly_a_similar_line_is_missed(spark):
     assert len(found.first()["removed"]) >= 0.999 * len(pairs)
 
 
+def test_unrelated_lines_hardly_share_bands(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aehnorst", k=rng.randint(2, 6))) for _ in range(150)]  # made up, so that lines have many shingles in common
+    rows = [(k, " ".join(rng.choices(words, k=20))) for k in range(5000)]
+    kinds = line_dedup._signed(spark.createDataFrame(rows, "key long, text string"))
+    assert line_dedup._postings(kinds).count() < len(rows)
+
+
 def test_short_lines(spark):
     similar = ["abcdefghijk", "bcdefghijk", "abcdefghijkl"]  # made up: 7, 6 and 8 shingles, the first like both others
     rows = [(1, "Share\n\nabba\n \n}"), (2, "share\nShare\n\nbaab\n \nShare"), (3, "é\nShare \n}\né"), (4, None), (5, "\n".join(similar))]

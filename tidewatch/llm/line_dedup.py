@@ -7,8 +7,8 @@ one with the least key, then the highest in its text.
 
 Equal lines take part once.  Bands that only one line has are dropped where they
 are read.  A digest of the signature goes with each band: pairs that agree in a
-band by chance, but hardly elsewhere, end there, and shingle sets are made only for
-the lines of the pairs left.
+band by chance, but hardly elsewhere, end there, and only the lines of the pairs left
+are read again and compared.
 
 Results for unusual rows: a null or empty text has no lines to remove; lines of
 nothing but white space always stay, as they part paragraphs; a line shorter than
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidewatch.llm import textscan
 from tidewatch.llm.columns import unused
-from tidewatch.llm.near_duplicates import hash_order, open_pairs, open_postings, pivot_pairs, similar
+from tidewatch.llm.near_duplicates import hash_order, open_pairs, open_postings, pivot_pairs
 from tidewatch.llm.slot_filter import slot_filter
 from tidewatch.operators.graph import component_stars
 from tidewatch.session import stored
@@ -35,18 +35,21 @@ from tidewatch.session import stored
 #: Characters of a shingle.
 WIDTH = 5
 #: Two lines of similarity 0.8 agree in one of the bands with a chance of 99.98 %.
-BANDS, ROWS = 12, 3
-BAND_NAMES = [f"band{k}" for k in range(BANDS)]
+#: With fewer rows in a band, most bands would join unrelated lines of a large table.
+BANDS, ROWS = 22, 5
+#: A column has two bands of 32 bits.
+BAND_NAMES = [f"bands{k}" for k in range(BANDS // 2)]
 #: The digest has four bits of each of 32 hashes, 16 in a column.  Lines of similarity
 #: 0.8 differ in 6 of them on average, and in over 15 with a chance of 0.006 %.
 DIGEST_NAMES, MOST_DIFFERENT = ["digest0", "digest1"], 15
 #: Bytes of text taken up at once, which bounds the memory of a step.
-STEP = 1 << 18
+STEP = 1 << 16
 
 _RNG = np.random.default_rng(11)
 _CHAR = _RNG.integers(1, 2**63, WIDTH, dtype=np.uint64) | np.uint64(1)
 _TIMES = _RNG.integers(1, 2**31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _PLUS = _RNG.integers(0, 2**32, BANDS * ROWS, dtype=np.uint32)
+_HIGH = np.uint64(0xFFFFFFFF00000000)
 _WHITE = np.array([c for c in range(0x3001) if chr(c).isspace()], dtype=np.uint32)
 #: Stands for the characters that a short line lacks; no character has this number.
 _BEYOND = np.uint64(0x110000)
@@ -89,19 +92,20 @@ def _binary(marks: np.ndarray) -> pa.Array:
 
 
 def _bands(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
-    """The bands of each line's signature, equal numbers only in the same band,
-    and the columns of its digest."""
-    short, bands = (hashes >> np.uint64(32)).astype(np.uint32), []
+    """The columns of each line's signature, two bands in each, and of its digest."""
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    mixed, bands = np.empty_like(short), np.zeros((len(BAND_NAMES), len(first)), dtype=np.uint64)
     digests = np.zeros((len(DIGEST_NAMES), len(first)), dtype=np.uint64)
     for band in range(BANDS):
         value = np.full(len(first), band, dtype=np.uint64)
         for k in range(band * ROWS, band * ROWS + ROWS):
-            least = np.minimum.reduceat(short * _TIMES[k] + _PLUS[k], first).astype(np.uint64)
+            np.add(np.multiply(short, _TIMES[k], out=mixed), _PLUS[k], out=mixed)
+            least = np.minimum.reduceat(mixed, first).astype(np.uint64)
             value = textscan.mix(value + np.uint64(1)) + least
             if k < 16 * len(digests):
                 digests[k // 16] |= (textscan.mix(least) >> np.uint64(60)) << np.uint64(k % 16 * 4)
-        bands.append(textscan.mix(value).view(np.int64))
-    return [*bands, *digests.view(np.int64)]
+        bands[band // 2] |= textscan.mix(value) >> np.uint64(32) if band % 2 else textscan.mix(value) & _HIGH
+    return [*bands.view(np.int64), *digests.view(np.int64)]
 
 
 def _may_be_similar(x: Column, y: Column) -> Column:
@@ -138,50 +142,81 @@ def _signed(docs: DataFrame) -> DataFrame:
 def _postings(kinds: DataFrame) -> DataFrame:
     """Postings (shingle, x) of the bands that more than one kind of line has.
     ``several`` is false where only two have it."""
-    counts = kinds.select(F.explode(F.array(*BAND_NAMES)).alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
+    # 32 bits of a band, then its number, so that only values of the same band are equal
+    bands = [value + k for i, name in enumerate(BAND_NAMES) for k, value in (
+        (2 * i, F.col(name).bitwiseAND(F.lit(_HIGH.astype(np.int64).item()))), (2 * i + 1, F.shiftleft(name, 32)))]
+    counts = kinds.select(F.explode(F.array(*bands)).alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
     common = stored(counts.where("n > 1"), "bands")
     large = common.where("n > 2")
     sent = kinds.sparkSession.sparkContext.broadcast([slot_filter(some.select("band"), some.count()) for some in (common, large)])
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(1, BANDS + 1):
-                band = batch.column(k).to_numpy()
+            for k in range(BANDS):
+                both = batch.column(1 + k // 2).to_numpy().view(np.uint64)
+                band = ((both << np.uint64(32) if k % 2 else both & _HIGH) + np.uint64(k)).view(np.int64)
                 shared, several = sent.value
                 some = pa.array(shared.has(band))
                 x = pa.StructArray.from_arrays([batch.column(at).filter(some) for at in (0, -2, -1)], ["key", *DIGEST_NAMES])
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(k).filter(some), x, pa.array(several.has(band)).filter(some)], ["shingle", "x", "several"])
+                    [pa.array(band).filter(some), x, pa.array(several.has(band)).filter(some)], ["shingle", "x", "several"])
 
     return kinds.select("mark", *BAND_NAMES, *DIGEST_NAMES).mapInArrow(
         post, "shingle long, x struct<key: binary, digest0: long, digest1: long>, several boolean")
 
 
-def _sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The shingle sets (key, shingles) of the lines whose marks are in the pairs."""
+def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The text of the lines whose marks are in the pairs (key, value), and few others."""
     head = lambda mark: F.conv(F.hex(F.substring(mark, 1, 8)), 16, -10).cast("long")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key"))
     sent = docs.sparkSession.sparkContext.broadcast(slot_filter(wanted.select(head("key").alias("hash")), 2 * pairs.count()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textscan.bounded_batches(batches, 0, size=STEP):
-            hashes, first, _, _ = _shingles(batch.column(0).to_pylist())
+            texts = [t or "" for t in batch.column(0).to_pylist()]
+            hashes, first, owner, number = _shingles(texts)
             if not len(first):
                 continue
-            marks, ends = _marks(hashes, first), np.append(first[1:], len(hashes))
+            marks, lines = _marks(hashes, first), [t.split("\n") for t in texts]
             some = np.unique(marks[:, 0], return_index=True)[1]
             some = some[sent.value.has(marks[some, 0].byteswap())]  # the number that its bytes spell
-            sets = [np.unique(hashes[first[k]:ends[k]]).view(np.int64) for k in some]
-            yield pa.RecordBatch.from_arrays([_binary(marks[some]), pa.array(sets, pa.list_(pa.int64()))], ["key", "shingles"])
+            yield pa.RecordBatch.from_arrays(
+                [_binary(marks[some]), pa.array([lines[owner[k]][number[k]] for k in some], pa.string())], ["key", "value"])
 
-    return docs.select("text").mapInArrow(read, "key binary, shingles array<long>").join(wanted, "key", "left_semi").dropDuplicates(["key"])
+    return docs.select("text").mapInArrow(read, "key binary, value string").dropDuplicates(["key"])
+
+
+def _numbered_shingles(lines: pa.Array) -> np.ndarray:
+    """The distinct shingles of each line, in order: ten bits for the line's
+    number, as a batch has 1,000 at most, then 54 of the hash."""
+    hashes, first, _, _ = _shingles(lines.to_pylist())
+    number = np.repeat(np.arange(len(first), dtype=np.uint64), np.diff(np.append(first, len(hashes))))
+    return np.unique(number << np.uint64(54) | hashes >> np.uint64(10))
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of lines whose shingle sets have a Jaccard similarity of
+    ``percent`` per cent or more, as edges (src, dst).  The sets are made here, as
+    they are many times larger than the lines."""
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("key").alias(side), F.col("value").alias(f"{side}_text")), side)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in textscan.bounded_batches(batches, 2, size=STEP):
+            x, y = _numbered_shingles(batch.column(2)), _numbered_shingles(batch.column(3))
+            n_x, n_y, both = (np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=batch.num_rows)
+                              for found in (x, y, np.intersect1d(x, y, assume_unique=True)))
+            near = 100 * both >= percent * (n_x + n_y - both)
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["src", "dst"]).filter(pa.array(near))
+
+    return pairs.select("a", "b", "a_text", "b_text").mapInArrow(compare, "src binary, dst binary")
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of postings (x, y) that are similar enough, as edges (src, dst)."""
     x, y = F.col("x.key"), F.col("y.key")
     pairs = stored(pairs.where((x != y) & _may_be_similar(F.col("x"), F.col("y"))).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct(), "pairs")
-    return similar(pairs, _sets(docs, pairs), percent)
+    return _similar(pairs, _texts(docs, pairs), percent)
 
 
 def _links(postings: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -198,13 +233,15 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
     numbers (from 0) of those that another line stands for."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     lines = stored(_signed(docs), "lines")
-    kinds = stored(lines.where("band0 IS NOT NULL").groupBy("mark").agg(*[F.first(b).alias(b) for b in BAND_NAMES + DIGEST_NAMES]), "kinds")
+    kinds = stored(lines.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), *[F.max(b).alias(b) for b in BAND_NAMES + DIGEST_NAMES]), "kinds")
     postings = stored(_postings(kinds), "postings")
     stars = component_stars(_links(postings, docs, percent))
 
-    placed = lines.select("key", "line", "mark").join(stars, F.col("mark") == F.col("id"), "left").select(
-        F.coalesce("label", "mark").alias("part"), F.struct("key", "line").alias("at"))
-    first = placed.groupBy("part").agg(F.min("at").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    # only lines that occur again or are like others need a place in a group
+    grouped = stars.unionByName(stars.select(F.col("label").alias("id"), "label")).unionByName(
+        kinds.where("n > 1").select(F.col("mark").alias("id"), F.col("mark").alias("label"))).groupBy("id").agg(F.min("label").alias("part"))
+    placed = lines.select("key", "line", "mark").join(grouped, F.col("mark") == F.col("id")).select("part", F.struct("key", "line").alias("at"))
+    first = placed.groupBy("part").agg(F.min("at").alias("first"))
     gone = (placed.join(first, "part").where(F.col("at") != F.col("first")).groupBy("at.key")
             .agg(F.array_sort(F.collect_set("at.line")).alias("removed")))
     counted = docs.select("key", F.when(F.length("text") > 0, F.regexp_count("text", F.lit("\n")) + 1).otherwise(0).cast("long").alias("n_lines"))

@@ -131,16 +131,6 @@ def _sets(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     return wanted_rows(docs.select("key", "text"), pairs).mapInArrow(read, f"key {key_type}, value array<long>")
 
 
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets (key, shingles) have a Jaccard similarity of
-    ``percent`` per cent or more, as edges (src, dst)."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("key").alias(side), F.col("shingles").alias(f"{side}_set")), side)
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.where(100 * both >= percent * (F.size("a_set") + F.size("b_set") - both)).select(
-        F.col("a").alias("src"), F.col("b").alias("dst"))
-
-
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs a < b of postings ``x`` and ``y`` that share a prefix
     shingle and pass the length and the position filter.  The latter holds for
