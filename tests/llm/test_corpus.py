@@ -239,6 +239,21 @@ def test_unrelated_lines_hardly_share_bands(spark):
     assert line_dedup._postings(kinds).count() < len(rows)
 
 
+def test_only_similar_lines_are_compared(spark):
+    rng = random.Random(8)
+    some = lambda count: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=count))
+
+    def passed(changed: int) -> int:
+        """How many of 500 pairs of made-up lines with other last characters have similar digests."""
+        begins = [some(200 - changed) for _ in range(500)]
+        x, y = (line_dedup._signed(spark.createDataFrame([(0, "\n".join(b + some(changed) for b in begins))], "key long, text string"))
+                .select("line", F.struct(*line_dedup.DIGEST_NAMES).alias(side)) for side in "xy")
+        return x.join(y, "line").where(line_dedup._may_be_similar(F.col("x"), F.col("y"))).count()
+
+    assert passed(20) >= 499  # similarity 0.81
+    assert passed(66) <= 50  # similarity 0.5
+
+
 def test_short_lines(spark):
     similar = ["abcdefghijk", "bcdefghijk", "abcdefghijkl"]  # made up: 7, 6 and 8 shingles, the first like both others
     rows = [(1, "Share\n\nabba\n \n}"), (2, "share\nShare\n\nbaab\n \nShare"), (3, "é\nShare \n}\né"), (4, None), (5, "\n".join(similar))]

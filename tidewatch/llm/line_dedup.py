@@ -19,6 +19,8 @@ document; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -39,9 +41,12 @@ WIDTH = 5
 BANDS, ROWS = 22, 5
 #: A column has two bands of 32 bits.
 BAND_NAMES = [f"bands{k}" for k in range(BANDS // 2)]
-#: The digest has four bits of each of 32 hashes, 16 in a column.  Lines of similarity
-#: 0.8 differ in 6 of them on average, and in over 15 with a chance of 0.006 %.
-DIGEST_NAMES, MOST_DIFFERENT = ["digest0", "digest1"], 15
+#: The digest has two bits of each hash, 32 hashes in a column.  Lines of similarity 0.8
+#: differ in 17 of them on average, and in over 32 with a chance of 0.005 %.  Of lines of
+#: similarity 0.5 only one pair in 25 differs in so few.
+DIGEST_NAMES, MOST_DIFFERENT = [f"digest{k}" for k in range(-(-BANDS * ROWS // 32))], 32
+#: What postings know of a line: its mark, the hash of a document that has it, its digest.
+KNOWN = ["mark", "home", *DIGEST_NAMES]
 #: Bytes of text taken up at once, which bounds the memory of a step.
 STEP = 1 << 16
 
@@ -102,8 +107,7 @@ def _bands(hashes: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
             np.add(np.multiply(short, _TIMES[k], out=mixed), _PLUS[k], out=mixed)
             least = np.minimum.reduceat(mixed, first).astype(np.uint64)
             value = textscan.mix(value + np.uint64(1)) + least
-            if k < 16 * len(digests):
-                digests[k // 16] |= (textscan.mix(least) >> np.uint64(60)) << np.uint64(k % 16 * 4)
+            digests[k // 32] |= (textscan.mix(least) >> np.uint64(62)) << np.uint64(k % 32 * 2)
         bands[band // 2] |= textscan.mix(value) >> np.uint64(32) if band % 2 else textscan.mix(value) & _HIGH
     return [*bands.view(np.int64), *digests.view(np.int64)]
 
@@ -112,18 +116,18 @@ def _may_be_similar(x: Column, y: Column) -> Column:
     """Whether the digests of two lines differ in few enough hashes."""
     def different(name: str) -> Column:
         bits = x[name].bitwiseXOR(y[name])
-        for shift in (1, 2):  # the last bit of four is set if any was
-            bits = bits.bitwiseOR(F.shiftrightunsigned(bits, shift))
-        return F.bit_count(bits.bitwiseAND(F.lit(0x1111111111111111)))
+        # the last bit of two is set if any was
+        return F.bit_count(bits.bitwiseOR(F.shiftrightunsigned(bits, 1)).bitwiseAND(F.lit(0x5555555555555555)))
 
-    return different("digest0") + different("digest1") <= MOST_DIFFERENT
+    return reduce(add, map(different, DIGEST_NAMES)) <= MOST_DIFFERENT
 
 
 def _signed(docs: DataFrame) -> DataFrame:
-    """A row for each line that is not blank: key, line number, mark, the bands
-    of its signature and the digest, which are null where a line before has the same."""
+    """A row for each line that is not blank: key, line number, mark, the hash of the
+    key, the bands of its signature and the digest, which are null where a line before
+    has the same."""
     key_type = docs.schema["key"].dataType.simpleString()
-    names = ["key", "line", "mark", *BAND_NAMES, *DIGEST_NAMES]
+    names = ["key", "line", "mark", "home", *BAND_NAMES, *DIGEST_NAMES]
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in textscan.bounded_batches(batches, 1, size=STEP):
@@ -134,9 +138,10 @@ def _signed(docs: DataFrame) -> DataFrame:
             repeated = np.ones(len(first), dtype=bool)
             repeated[np.unique(marks[:, 0], return_index=True)[1]] = False
             bands = [pa.array(band, mask=repeated) for band in _bands(hashes, first)]
-            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owner)), pa.array(number), _binary(marks), *bands], names)
+            key, home = (batch.column(k).take(pa.array(owner)) for k in (0, 2))
+            yield pa.RecordBatch.from_arrays([key, pa.array(number), _binary(marks), home, *bands], names)
 
-    return docs.select("key", "text").mapInArrow(sign, f"key {key_type}, line long, mark binary, " + ", ".join(f"{b} long" for b in BAND_NAMES + DIGEST_NAMES))
+    return docs.select("key", "text", F.xxhash64("key")).mapInArrow(sign, f"key {key_type}, line long, mark binary, home long, " + ", ".join(f"{b} long" for b in BAND_NAMES + DIGEST_NAMES))
 
 
 def _postings(kinds: DataFrame) -> DataFrame:
@@ -153,37 +158,41 @@ def _postings(kinds: DataFrame) -> DataFrame:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(BANDS):
-                both = batch.column(1 + k // 2).to_numpy().view(np.uint64)
+                both = batch.column(len(KNOWN) + k // 2).to_numpy().view(np.uint64)
                 band = ((both << np.uint64(32) if k % 2 else both & _HIGH) + np.uint64(k)).view(np.int64)
                 shared, several = sent.value
                 some = pa.array(shared.has(band))
-                x = pa.StructArray.from_arrays([batch.column(at).filter(some) for at in (0, -2, -1)], ["key", *DIGEST_NAMES])
+                x = pa.StructArray.from_arrays([batch.column(at).filter(some) for at in range(len(KNOWN))], ["key", *KNOWN[1:]])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(band).filter(some), x, pa.array(several.has(band)).filter(some)], ["shingle", "x", "several"])
 
-    return kinds.select("mark", *BAND_NAMES, *DIGEST_NAMES).mapInArrow(
-        post, "shingle long, x struct<key: binary, digest0: long, digest1: long>, several boolean")
+    return kinds.select(*KNOWN, *BAND_NAMES).mapInArrow(
+        post, "shingle long, x struct<key: binary, " + ", ".join(f"{name}: long" for name in KNOWN[1:]) + ">, several boolean")
 
 
 def _texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The text of the lines whose marks are in the pairs (key, value), and few others."""
+    """The text of the lines whose marks are in the pairs (key, value), and few others.
+    Only the documents that the pairs name are looked at."""
     head = lambda mark: F.conv(F.hex(F.substring(mark, 1, 8)), 16, -10).cast("long")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("key"))
-    sent = docs.sparkSession.sparkContext.broadcast(slot_filter(wanted.select(head("key").alias("hash")), 2 * pairs.count()))
+    homes, count = pairs.select(F.explode(F.array("a_home", "b_home")).alias("hash")), 2 * pairs.count()
+    sent = docs.sparkSession.sparkContext.broadcast([slot_filter(some, count) for some in (wanted.select(head("key").alias("hash")), homes)])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in textscan.bounded_batches(batches, 0, size=STEP):
+        lines_wanted, homes_wanted = sent.value
+        named = (batch.filter(pa.array(homes_wanted.has(batch.column(1).to_numpy()))) for batch in batches)
+        for batch in textscan.bounded_batches(named, 0, size=STEP):
             texts = [t or "" for t in batch.column(0).to_pylist()]
             hashes, first, owner, number = _shingles(texts)
             if not len(first):
                 continue
             marks, lines = _marks(hashes, first), [t.split("\n") for t in texts]
             some = np.unique(marks[:, 0], return_index=True)[1]
-            some = some[sent.value.has(marks[some, 0].byteswap())]  # the number that its bytes spell
+            some = some[lines_wanted.has(marks[some, 0].byteswap())]  # the number that its bytes spell
             yield pa.RecordBatch.from_arrays(
                 [_binary(marks[some]), pa.array([lines[owner[k]][number[k]] for k in some], pa.string())], ["key", "value"])
 
-    return docs.select("text").mapInArrow(read, "key binary, value string").dropDuplicates(["key"])
+    return docs.select("text", F.xxhash64("key")).mapInArrow(read, "key binary, value string").dropDuplicates(["key"])
 
 
 def _numbered_shingles(lines: pa.Array) -> np.ndarray:
@@ -214,8 +223,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
 
 def _verified(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The pairs of postings (x, y) that are similar enough, as edges (src, dst)."""
-    x, y = F.col("x.key"), F.col("y.key")
-    pairs = stored(pairs.where((x != y) & _may_be_similar(F.col("x"), F.col("y"))).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct(), "pairs")
+    x, y = (F.struct(f"{side}.key", f"{side}.home") for side in ("x", "y"))
+    found = pairs.where((F.col("x.key") != F.col("y.key")) & _may_be_similar(F.col("x"), F.col("y"))).select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
+    pairs = stored(found.select("a.key", "a.home", "b.key", "b.home").toDF("a", "a_home", "b", "b_home").distinct(), "pairs")
     return _similar(pairs, _texts(docs, pairs), percent)
 
 
@@ -233,7 +243,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80, key: str = "doc_id", text
     numbers (from 0) of those that another line stands for."""
     docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     lines = stored(_signed(docs), "lines")
-    kinds = stored(lines.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), *[F.max(b).alias(b) for b in BAND_NAMES + DIGEST_NAMES]), "kinds")
+    kinds = stored(lines.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), *[F.max(b).alias(b) for b in ["home", *BAND_NAMES, *DIGEST_NAMES]]), "kinds")
     postings = stored(_postings(kinds), "postings")
     stars = component_stars(_links(postings, docs, percent))
 
